@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.operators.enrich import agent_labels, enrich_tld
+from clickstar.operators.enrich import agent_labels, host_labels
 from clickstar.functions.agents import AgentRules
 
 
@@ -47,7 +47,7 @@ def dim_os(decoded: DataFrame, rules: AgentRules) -> DataFrame:
 
 def dim_tld(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per domain label seen, '' and NULL included, with its country."""
-    labelled = enrich_tld(decoded.select("current_url"), catalog, with_country=True)
+    labelled = host_labels(decoded, catalog)  # one row per distinct host
     return dedup_by_key(labelled.select("tld", "country_name"), "tld", ["country_name"])
 
 
