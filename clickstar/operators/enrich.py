@@ -119,4 +119,4 @@ def agent_labels(decoded: DataFrame, rules: AgentRules) -> DataFrame:
 def host_labels(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per distinct page host (NULL URL gives a NULL host row)."""
     counts = decoded.groupBy(page_host_of("current_url").alias("host")).agg(F.count(F.lit(1)).alias("events"))
-    return label_hosts(counts, catalog, "host")
+    return label_hosts(counts, catalog, "host").select("host", "tld", "country_name", "events")
