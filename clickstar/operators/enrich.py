@@ -61,16 +61,27 @@ def enrich_user_agent(df: DataFrame, rules: AgentRules, ua: str = "user_agent")
     )
 
 
-def _catalog_lookup(catalog: DataFrame) -> DataFrame:
-    known = (
-        catalog.select(F.lower("tld").alias(_CAT_TLD), F.col("country_name").alias(_CAT_COUNTRY))
-        .where(F.col(_CAT_TLD).isNotNull())
-        .dropDuplicates([_CAT_TLD])
-    )
-    return bounded_broadcast(known)
+class DomainCatalog:
+    """The domain catalog prepared for joins: one row per lower-case label.
+
+    Its size is checked once, when it is prepared; a loader reuses the
+    prepared catalog for every micro-batch.
+    """
+
+    def __init__(self, catalog: DataFrame):
+        known = (
+            catalog.select(F.lower("tld").alias(_CAT_TLD), F.col("country_name").alias(_CAT_COUNTRY))
+            .where(F.col(_CAT_TLD).isNotNull())
+            .dropDuplicates([_CAT_TLD])
+        )
+        self.lookup = bounded_broadcast(known)
+
+    @classmethod
+    def of(cls, catalog: "DataFrame | DomainCatalog") -> "DomainCatalog":
+        return catalog if isinstance(catalog, DomainCatalog) else cls(catalog)
 
 
-def label_hosts(df: DataFrame, catalog: DataFrame, host: str, with_country: bool = True) -> DataFrame:
+def label_hosts(df: DataFrame, catalog: "DataFrame | DomainCatalog", host: str, with_country: bool = True) -> DataFrame:
     """Add ``tld`` (and ``country_name``) for a column of page hosts.
 
     ``tld`` is the host's last label when the catalog knows it, ``''`` when it
@@ -78,7 +89,7 @@ def label_hosts(df: DataFrame, catalog: DataFrame, host: str, with_country: bool
     NULL for generic labels such as com and eu.
     """
     with_label = df.withColumn(_LABEL, host_label_of(host))
-    joined = with_label.join(_catalog_lookup(catalog), F.col(_LABEL) == F.col(_CAT_TLD), "left")
+    joined = with_label.join(DomainCatalog.of(catalog).lookup, F.col(_LABEL) == F.col(_CAT_TLD), "left")
     tld = F.when(F.col(host).isNull(), F.lit(None)).when(F.col(_CAT_TLD).isNotNull(), F.col(_LABEL)).otherwise(F.lit(""))
     out = joined.withColumn("tld", tld.cast("string"))
     if with_country:

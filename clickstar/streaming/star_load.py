@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from clickstar.functions.agents import AgentRules
 from clickstar.operators import dims as dim_ops
 from clickstar.operators.decode import ACCEPTED, RAW_TEXT, accepted_events, parse_records, rejected_records
-from clickstar.operators.enrich import enrich_user_agent, enrich_tld
+from clickstar.operators.enrich import DomainCatalog, enrich_tld, enrich_user_agent
 from clickstar.operators.facts import fact_event
-from clickstar.schema import EVENT_FIELDS
+from clickstar.schema import DIMENSIONS, EVENT_FIELDS
 
 DIMENSION_ORDER = ("browser", "os", "tld")
 
@@ -52,7 +52,7 @@ class StarLoader:
     ):
         self.warehouse = warehouse
         self.rules = rules
-        self.catalog = catalog
+        self.catalog = DomainCatalog.of(catalog)
         self.load_prefix = load_prefix
         self.after_dimensions = after_dimensions
         self.dimensions_only = dimensions_only
@@ -60,17 +60,44 @@ class StarLoader:
     def load_id(self, batch_id: int) -> str:
         return f"{self.load_prefix}-{batch_id:012d}"
 
-    def new_dimension_rows(self, events: DataFrame) -> dict[str, DataFrame]:
-        """Rows each stored dimension lacks, from the batch's decoded events."""
+    def new_dimension_rows(self, events: DataFrame) -> DataFrame:
+        """Rows the stored dimensions lack, all three in one long frame.
+
+        Columns: dimension, key, label, version.  Candidates come from the
+        batch's distinct agents and hosts, so this is small however large
+        the batch is.
+        """
         candidates = {
             "browser": dim_ops.dim_browser(events, self.rules),
             "os": dim_ops.dim_os(events, self.rules),
             "tld": dim_ops.dim_tld(events, self.catalog),
         }
-        return {
-            name: dim_ops.new_members(candidates[name], self.warehouse.dimension(name), _key(name))
-            for name in DIMENSION_ORDER
-        }
+        out = None
+        for name in DIMENSION_ORDER:
+            key, labels, _ = DIMENSIONS[name]
+            new = dim_ops.new_members(candidates[name], self.warehouse.dimension(name), key)
+            version = F.col(labels[1]) if len(labels) > 1 else F.lit(None).cast("string")
+            tagged = new.select(
+                F.lit(name).alias("dimension"), F.col(key).alias("key"), F.col(labels[0]).alias("label"), version.alias("version")
+            )
+            out = tagged if out is None else out.unionByName(tagged)
+        return out
+
+    def _append_dimensions(self, events: DataFrame) -> None:
+        new_rows = self.new_dimension_rows(events).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # At most three rows come back: the number of new rows per dimension.
+            counts = {r["dimension"]: r["n"] for r in new_rows.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+            for name in DIMENSION_ORDER:
+                if counts.get(name, 0) == 0:
+                    continue  # nothing new: no write at all
+                key, labels, _ = DIMENSIONS[name]
+                cols = [F.col("key").alias(key), F.col("label").alias(labels[0])]
+                if len(labels) > 1:
+                    cols.append(F.col("version").alias(labels[1]))
+                self.warehouse.append_dimension(name, new_rows.where(F.col("dimension") == name).select(*cols))
+        finally:
+            new_rows.unpersist()
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         self.load(records, batch_id)
@@ -92,15 +119,7 @@ class StarLoader:
             events = accepted_events(parsed)
             if not self.dimensions_only:
                 self.warehouse.write_quarantine(rejected_records(parsed), load_id)
-            for name, rows in self.new_dimension_rows(events).items():
-                # Dimension batches are small; cache the new rows so the
-                # emptiness check and the write do not both recompute them.
-                rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-                try:
-                    if not rows.isEmpty():
-                        self.warehouse.append_dimension(name, rows)
-                finally:
-                    rows.unpersist()
+            self._append_dimensions(events)
             if self.after_dimensions is not None:
                 self.after_dimensions(batch_id)
             if not self.dimensions_only:
@@ -110,10 +129,6 @@ class StarLoader:
             parsed.unpersist()
 
 
-def _key(name: str) -> str:
-    return {"browser": "browser_key", "os": "os_key", "tld": "tld"}[name]
-
-
 def load_batch(warehouse, records: DataFrame, rules: AgentRules, catalog: DataFrame, load_name: str) -> None:
     """Backfill: load a bounded set of records as one load named ``load_name``.
 
