@@ -377,6 +377,14 @@ def fact_with_agent_labels_job(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def collection_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.collection_daily_counts(stored_facts(spark, tables_dir))
+
+
+def daily_active_devices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_active_devices(stored_facts(spark, tables_dir), stored_dim(spark, tables_dir, "tld"))
+
+
 def option_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return option_items_op(stored_facts(spark, tables_dir))
 

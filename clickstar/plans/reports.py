@@ -140,3 +140,24 @@ def fact_with_agent_labels(facts: DataFrame, dim_browser: DataFrame, dim_os: Dat
     """Every fact plus browser and OS family and version from the dimensions."""
     labelled = _with_agent_labels(facts, dim_browser, dim_os)
     return labelled.select(*facts.columns, "browser_family", "browser_version", "os_family", "os_version")
+
+
+def collection_daily_counts(facts: DataFrame) -> DataFrame:
+    """Events per (date_key, collection): the event mix behind the view counts.
+
+    Reports count every event as a view; this shows which event types they
+    are made of, day by day.  NULL day and NULL collection are kept.
+    """
+    return facts.groupBy("date_key", "collection").agg(F.count(F.lit(1)).alias("events"))
+
+
+def daily_active_devices(facts: DataFrame, dim_tld: DataFrame) -> DataFrame:
+    """Distinct devices and events per (date_key, country_name) of the site.
+
+    The distinct count is exact and spreads over (day, country, device)
+    before counting, so a busy day or country is not gathered in one task.
+    """
+    labelled = _with_country(facts.select("date_key", "tld", "device_id"), dim_tld)
+    return labelled.groupBy("date_key", "country_name").agg(
+        F.count_distinct("device_id").alias("devices"), F.count(F.lit(1)).alias("events")
+    )

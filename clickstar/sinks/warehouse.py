@@ -81,11 +81,21 @@ class ParquetWarehouse:
     def append_dimension(self, name: str, rows: DataFrame) -> None:
         rows.select(*DIMENSIONS[name][2].fieldNames()).write.mode("append").parquet(self.path(f"dim_{name}"))
 
-    def write_facts(self, facts: DataFrame, load_id: str) -> None:
-        """Write one load's facts, replacing that load's earlier files if any."""
+    def write_facts(self, facts: DataFrame, load_id: str, cluster_by_day: bool = False) -> None:
+        """Write one load's facts, replacing that load's earlier files if any.
+
+        ``cluster_by_day`` range-partitions the rows by (date_key, id) first.
+        A backfill spans many days, and without it every task would write a
+        small file into every day it holds; with it each day's rows land in a
+        few tasks - a busy day is split on ``id``, so it never falls to one
+        task - and adaptive execution sizes the files.  A micro-batch covers
+        a day or two and is written as it is.
+        """
+        rows = facts.select(*FACT_COLUMNS)
+        if cluster_by_day:
+            rows = rows.repartitionByRange("date_key", "id")
         (
-            facts.select(*FACT_COLUMNS)
-            .withColumn(LOAD_ID, F.lit(load_id))
+            rows.withColumn(LOAD_ID, F.lit(load_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date_key", LOAD_ID)
@@ -108,7 +118,7 @@ class ParquetWarehouse:
         Facts become load ``load_id``; dimension rows are copied unchanged,
         repeated all-NULL rows included.
         """
-        self.write_facts(facts, load_id)
+        self.write_facts(facts, load_id, cluster_by_day=True)
         for name, rows in dims.items():
             rows.select(*DIMENSIONS[name][2].fieldNames()).write.mode("overwrite").parquet(self.path(f"dim_{name}"))
 
@@ -142,7 +152,7 @@ class JdbcWarehouse:
     def append_dimension(self, name: str, rows: DataFrame) -> None:
         append_jdbc(rows.select(*DIMENSIONS[name][2].fieldNames()), self.url, self.table(f"dim_{name}"), self.properties)
 
-    def write_facts(self, facts: DataFrame, load_id: str) -> None:
+    def write_facts(self, facts: DataFrame, load_id: str, cluster_by_day: bool = False) -> None:
         append_jdbc(facts.select(*FACT_COLUMNS), self.url, self.table("fact_event"), self.properties)
 
     def write_quarantine(self, rejected: DataFrame, load_id: str) -> None:

@@ -49,7 +49,9 @@ class StarLoader:
         load_prefix: str,
         after_dimensions: Callable[[int], None] | None = None,
         dimensions_only: bool = False,
+        cluster_by_day: bool = False,
     ):
+        self.cluster_by_day = cluster_by_day
         self.warehouse = warehouse
         self.rules = rules
         self.catalog = DomainCatalog.of(catalog)
@@ -124,7 +126,7 @@ class StarLoader:
                 self.after_dimensions(batch_id)
             if not self.dimensions_only:
                 enriched = enrich_tld(enrich_user_agent(events, self.rules), self.catalog)
-                self.warehouse.write_facts(fact_event(enriched), load_id)
+                self.warehouse.write_facts(fact_event(enriched), load_id, self.cluster_by_day)
         finally:
             parsed.unpersist()
 
@@ -133,9 +135,12 @@ def load_batch(warehouse, records: DataFrame, rules: AgentRules, catalog: DataFr
     """Backfill: load a bounded set of records as one load named ``load_name``.
 
     Running it again with the same name rewrites the same facts and adds no
-    dimension rows, so the warehouse does not change.
+    dimension rows, so the warehouse does not change.  The decoded records are
+    cached (memory, spilling to disk) while the four tables are written; a log
+    too large for that is better loaded by ``start_star_load`` over the stored
+    records with ``available_now=True``, which cuts it into bounded batches.
     """
-    StarLoader(warehouse, rules, catalog, load_name).load(records, 0)
+    StarLoader(warehouse, rules, catalog, load_name, cluster_by_day=True).load(records, 0)
 
 
 def start_star_load(

@@ -1,6 +1,6 @@
 """Star-schema loads: stream equals batch, replays and restarts change nothing."""
 
-import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,12 +21,24 @@ def tables():
     return data_dir("odd")
 
 
+def slices(log):
+    """The log cut by broker partition into three parts."""
+    part = F.col("partition")
+    return [log.where(part < 3), log.where((part >= 3) & (part < 6)), log.where(part >= 6)]
+
+
 @pytest.fixture(scope="module")
 def split_log(spark, tables, tmp_path_factory):
-    """The odd broker log cut into three files, so a stream sees three batches."""
+    """The odd broker log as three files written one after another.
+
+    The file source takes the oldest file first, so with one file per
+    trigger micro-batch ``i`` holds slice ``i``.
+    """
     folder = str(tmp_path_factory.mktemp("split") / "log")
     log = read_broker_log(spark, table_path(tables, "event_log"))
-    log.repartitionByRange(3, "partition", "offset").write.parquet(folder)
+    for part in slices(log):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
     return folder
 
 
@@ -112,10 +124,8 @@ def test_replayed_batch_changes_no_table(spark, tables, split_log, tmp_path):
     run_stream(spark, warehouse, split_log, tables, checkpoint)
     before = snapshot(warehouse)
     rules, catalog = lookups(spark, tables)
-    first_file = sorted(f for f in os.listdir(split_log) if f.endswith(".parquet"))[0]
-    batch = spark.read.parquet(os.path.join(split_log, first_file))
-    for batch_id in range(3):
-        StarLoader(warehouse, rules, catalog, stream_name_for(checkpoint)).load(batch, batch_id) if batch_id == 0 else None
+    first_batch = slices(read_broker_log(spark, table_path(tables, "event_log")))[0]
+    StarLoader(warehouse, rules, catalog, stream_name_for(checkpoint)).load(first_batch, 0)
     assert snapshot(warehouse) == before
 
 
