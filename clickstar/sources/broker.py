@@ -40,6 +40,22 @@ def read_event_stream(
     return stream.select(*RECORD_COLUMNS)
 
 
-def read_broker_log(spark: SparkSession, path: str) -> DataFrame:
+def spread_records(records: DataFrame) -> DataFrame:
+    """Spread a bounded set of records over all cores before decoding.
+
+    Decoding and labelling are CPU work per record.  A log held in a few
+    large row groups arrives in fewer partitions than there are cores; then
+    the records are dealt round-robin to ``defaultParallelism`` partitions.
+    A large log already has far more partitions than cores and is left as is,
+    with no shuffle.
+    """
+    target = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < target:
+        return records.repartition(target)
+    return records
+
+
+def read_broker_log(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """Stored broker records as a bounded DataFrame."""
-    return spark.read.parquet(path).select(*RECORD_COLUMNS)
+    records = spark.read.parquet(path).select(*RECORD_COLUMNS)
+    return spread_records(records) if spread else records

@@ -29,6 +29,7 @@ from clickstar.operators.decode import ACCEPTED, RAW_TEXT, accepted_events, pars
 from clickstar.operators.enrich import DomainCatalog, enrich_tld, enrich_user_agent
 from clickstar.operators.facts import fact_event
 from clickstar.schema import DIMENSIONS, EVENT_FIELDS
+from clickstar.sources.broker import spread_records
 
 DIMENSION_ORDER = ("browser", "os", "tld")
 
@@ -107,7 +108,7 @@ class StarLoader:
     def load(self, records: DataFrame, batch_id: int) -> None:
         # Keep only what the writes need: raw text for rejected records, the
         # decoded fields for accepted ones.
-        parsed = parse_records(records).select(
+        parsed = parse_records(spread_records(records)).select(
             "partition",
             "offset",
             "timestamp",
