@@ -57,6 +57,7 @@ def _run(query) -> None:
 
 
 def append_fact_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after appending the log's facts, partitioned by day."""
     work = new_work_dir(spark, "append-facts")
     warehouse = seeded_warehouse(spark, tables_dir, work, with_dims=False)
     warehouse.write_facts(jobs.new_facts(spark, tables_dir), "append-000000000000")
@@ -64,6 +65,7 @@ def append_fact_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_star_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill: the fact table after loading the whole log in one batch."""
     work = new_work_dir(spark, "batch-load")
     warehouse = seeded_warehouse(spark, tables_dir, work)
     rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
@@ -77,6 +79,7 @@ def _stream_into(spark: SparkSession, tables_dir: str, warehouse, checkpoint: st
 
 
 def stream_star_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after streaming the log through the star load."""
     work = new_work_dir(spark, "stream-load")
     warehouse = seeded_warehouse(spark, tables_dir, work)
     _stream_into(spark, tables_dir, warehouse, f"{work}/checkpoint")
@@ -140,6 +143,7 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str) -> None:
 
 
 def read_event_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broker log read as a stream of raw records, nothing dropped."""
     work = new_work_dir(spark, "raw-stream")
     stream = log_stream(spark, tables_dir)
     _file_sink(stream, f"{work}/records", f"{work}/checkpoint")
@@ -147,6 +151,7 @@ def read_event_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded, labelled events emitted by a stateless stream."""
     work = new_work_dir(spark, "enrich-stream")
     rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
     enriched = enrich_events(decode_events(log_stream(spark, tables_dir)), rules, catalog)
@@ -155,6 +160,7 @@ def stream_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dim_accumulate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three dimensions after streaming the log, with stored tables as the only state."""
     work = new_work_dir(spark, "dim-stream")
     warehouse = ParquetWarehouse(spark, f"{work}/warehouse")
     warehouse.initialize(
@@ -173,12 +179,14 @@ def _fact_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live view counts per day, hour and product from a stream, late events included."""
     work = new_work_dir(spark, "hourly-stream")
     _run(live.start_hourly_views(_fact_stream(spark, tables_dir), f"{work}/changelog", f"{work}/checkpoint", True))
     return live.read_hourly_views(spark, f"{work}/changelog")
 
 
 def stream_daily_top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's ten most viewed products, kept current by a stream."""
     work = new_work_dir(spark, "top-stream")
     query = live.start_daily_top_products(
         _fact_stream(spark, tables_dir), f"{work}/changelog", f"{work}/top", f"{work}/checkpoint", 10, True
