@@ -1,5 +1,7 @@
 """Physical plans: pushed-down day filters, broadcast lookups, no Python."""
 
+import re
+
 from clickstar.plans import jobs
 from tests.compare import data_dir
 
@@ -30,3 +32,13 @@ def test_enrichment_has_no_python_step_and_one_parse(spark):
 def test_reports_read_only_the_columns_they_use(spark):
     plan = plan_of(jobs.top_referrers_job(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<referrer_url:string,date_key:date>" in plan
+
+
+def test_reports_on_a_loaded_warehouse_read_one_day_partition(spark, tmp_path):
+    from clickstar.plans import reports
+    from clickstar.sinks.warehouse import ParquetWarehouse
+
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "wh"))
+    warehouse.initialize(jobs.stored_facts(spark, data_dir("sf0.001")), {})
+    plan = re.sub(r"#\d+", "", plan_of(reports.top_products(warehouse.facts(), "2025-02-14")))
+    assert "PartitionFilters: [isnotnull(date_key), (date_key = 2025-02-14)]" in plan
