@@ -87,13 +87,18 @@ class ParquetWarehouse:
         ``cluster_by_day`` range-partitions the rows by (date_key, id) first.
         A backfill spans many days, and without it every task would write a
         small file into every day it holds; with it each day's rows land in a
-        few tasks - a busy day is split on ``id``, so it never falls to one
-        task - and adaptive execution sizes the files.  A micro-batch covers
-        a day or two and is written as it is.
+        few tasks and adaptive execution sizes the files.  A busy day is split
+        on ``id``, and a per-row position breaks ties, so even one id repeated
+        on a third of the rows is spread over many tasks.  A micro-batch
+        covers a day or two and is written as it is.
         """
         rows = facts.select(*FACT_COLUMNS)
         if cluster_by_day:
-            rows = rows.repartitionByRange("date_key", "id")
+            rows = (
+                rows.withColumn("_row", F.monotonically_increasing_id())
+                .repartitionByRange("date_key", "id", "_row")
+                .drop("_row")
+            )
         (
             rows.withColumn(LOAD_ID, F.lit(load_id))
             .write.mode("overwrite")
