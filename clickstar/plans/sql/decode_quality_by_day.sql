@@ -3,7 +3,7 @@ WITH received AS (
            count(*) AS records,
            count(*) FILTER (WHERE accepted) AS accepted,
            count(*) FILTER (WHERE NOT accepted) AS rejected
-    FROM judged GROUP BY 1
+    FROM screened GROUP BY 1
 ),
 unusable AS (
     SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS broker_date,

@@ -1,4 +1,4 @@
-WITH acc AS (SELECT obj FROM judged WHERE accepted),
+WITH acc AS (SELECT obj FROM screened WHERE accepted),
 names(field) AS (VALUES ('id'), ('api_version'), ('collection'), ('current_url'), ('device_id'), ('email'), ('ip'),
                         ('local_time'), ('option'), ('product_id'), ('referrer_url'), ('store_id'), ('time_stamp'), ('user_agent'))
 SELECT n.field,

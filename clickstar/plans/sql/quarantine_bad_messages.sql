@@ -1 +1 @@
-SELECT "partition", "offset", "timestamp", raw_text FROM judged WHERE NOT accepted
+SELECT "partition", "offset", "timestamp", raw_text FROM screened WHERE NOT accepted

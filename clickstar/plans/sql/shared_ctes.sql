@@ -31,7 +31,7 @@ fields AS (
         CASE json_type(obj, '$.user_agent') WHEN 'VARCHAR' THEN json_extract_string(obj, '$.user_agent') WHEN 'NULL' THEN NULL ELSE json_extract(obj, '$.user_agent')::VARCHAR END AS user_agent
     FROM objects
 ),
-judged AS (
+screened AS (
     SELECT *,
         (obj IS NOT NULL AND (id IS NOT NULL OR api_version IS NOT NULL OR collection IS NOT NULL
             OR current_url IS NOT NULL OR device_id IS NOT NULL OR email IS NOT NULL OR ip IS NOT NULL
@@ -43,7 +43,7 @@ judged AS (
 decoded AS (
     SELECT "partition", "offset", "timestamp", id, api_version, collection, current_url, device_id, email, ip,
            local_time, option, product_id, referrer_url, store_id, time_stamp, user_agent
-    FROM judged WHERE accepted
+    FROM screened WHERE accepted
 ),
 -- Local day: yyyy[-m[m][-d[d]]] then optionally ' ' or 'T' and anything.
 day_parts AS (

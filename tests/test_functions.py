@@ -9,7 +9,7 @@ from clickstar.functions.keys import surrogate_key
 from clickstar.functions.times import date_key_of, hour_of_day_of
 from clickstar.operators.enrich import enrich_country
 
-ANY = object()  # forms the contract leaves open (no time part in yyyy-M-d form)
+ANY = object()  # date forms whose hour is left open (yyyy, yyyy-M, yyyy-M-d without time)
 
 TIMES = [
     ("2024-01-15 08:31:22", dt.date(2024, 1, 15), 8),
