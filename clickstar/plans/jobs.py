@@ -17,7 +17,7 @@ from clickstar.functions.agents import AgentRules
 from clickstar.functions.sql import register_sql_functions
 from clickstar.functions.times import date_key_of, hour_of_day_of
 from clickstar.operators import dims, quality
-from clickstar.operators.decode import accepted_events, decode_events, parse_records, quarantine_bad_messages
+from clickstar.operators.decode import decode_events, parse_records, quarantine_bad_messages
 from clickstar.operators.enrich import (
     agent_labels as label_agents,
     classify_browser as classify_browser_op,
@@ -438,6 +438,11 @@ def daily_active_devices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_active_devices(stored_facts(spark, tables_dir), stored_dim(spark, tables_dir, "tld"))
 
 
+def referrer_host_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per day and referring host, grouping a source's many referrer URLs."""
+    return reports.referrer_host_views(stored_facts(spark, tables_dir))
+
+
 def option_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per product option chosen in each stored fact."""
     return option_items_op(stored_facts(spark, tables_dir))

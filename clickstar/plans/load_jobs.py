@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from clickstar.functions.times import date_key_of
 from clickstar.operators.decode import decode_events
 from clickstar.operators.enrich import enrich_events
-from clickstar.operators.facts import fact_event
 from clickstar.plans import jobs, reports
 from clickstar.runtime import new_work_dir
 from clickstar.sinks.warehouse import JdbcWarehouse, ParquetWarehouse

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.functions.times import hour_of_day_of
+from clickstar.functions.urls import page_host_of
 from clickstar.operators.lookup import bounded_broadcast, unique_lookup
 from clickstar.operators.topk import top_k
 
@@ -161,3 +162,14 @@ def daily_active_devices(facts: DataFrame, dim_tld: DataFrame) -> DataFrame:
     return labelled.groupBy("date_key", "country_name").agg(
         F.count_distinct("device_id").alias("devices"), F.count(F.lit(1)).alias("events")
     )
+
+
+def referrer_host_views(facts: DataFrame) -> DataFrame:
+    """Views per (date_key, referrer_host) over the whole fact table.
+
+    Exact referrer URLs split one source into many rows (paths, tracking
+    queries, case); the host, taken with the same rule as page hosts, groups
+    them.  Facts with a NULL or empty referrer are left out.
+    """
+    referred = facts.where(F.col("referrer_url").isNotNull() & (F.col("referrer_url") != ""))
+    return referred.groupBy("date_key", page_host_of("referrer_url").alias("referrer_host")).agg(_views())

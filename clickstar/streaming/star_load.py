@@ -52,13 +52,13 @@ class StarLoader:
         dimensions_only: bool = False,
         cluster_by_day: bool = False,
     ):
-        self.cluster_by_day = cluster_by_day
         self.warehouse = warehouse
         self.rules = rules
         self.catalog = DomainCatalog.of(catalog)
         self.load_prefix = load_prefix
         self.after_dimensions = after_dimensions
         self.dimensions_only = dimensions_only
+        self.cluster_by_day = cluster_by_day
 
     def load_id(self, batch_id: int) -> str:
         return f"{self.load_prefix}-{batch_id:012d}"
@@ -67,8 +67,8 @@ class StarLoader:
         """Rows the stored dimensions lack, all three in one long frame.
 
         Columns: dimension, key, label, version.  Candidates come from the
-        batch's distinct agents and hosts, so this is small however large
-        the batch is.
+        batch's distinct agents and hosts, which are far fewer than its
+        events.
         """
         candidates = {
             "browser": dim_ops.dim_browser(events, self.rules),

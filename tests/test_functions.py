@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickstar.functions.keys import surrogate_key
 from clickstar.functions.times import date_key_of, hour_of_day_of
