@@ -40,7 +40,8 @@ def start_hourly_views(facts_stream: DataFrame, changelog: str, checkpoint: str,
     """Keep hourly product counts in ``changelog``; returns the query."""
 
     def log_batch(updated: DataFrame, batch_id: int) -> None:
-        _overwrite_partitions(updated.withColumn("batch_id", F.lit(batch_id)), changelog, "batch_id")
+        logged = updated.withColumn("batch_id", F.lit(batch_id))
+        _overwrite_partitions(logged, changelog, "date_key", "batch_id")
 
     writer = (
         hourly_product_counts(facts_stream)
@@ -53,12 +54,19 @@ def start_hourly_views(facts_stream: DataFrame, changelog: str, checkpoint: str,
     return writer.start()
 
 
-def read_hourly_views(spark: SparkSession, changelog: str) -> DataFrame:
-    """Current hourly counts: the largest logged value of each counter."""
+def read_hourly_views(spark: SparkSession, changelog: str, day: str | None = None) -> DataFrame:
+    """Current hourly counts: the largest logged value of each counter.
+
+    The changelog is partitioned by day, so asking for one ``day`` reads only
+    that day's files.
+    """
     logged = spark.read.schema(
-        "date_key date, hour_of_day int, product_id string, view_count long, batch_id long"
+        "hour_of_day int, product_id string, view_count long, date_key date, batch_id long"
     ).parquet(changelog)
-    return logged.groupBy("date_key", "hour_of_day", "product_id").agg(F.max("view_count").alias("view_count"))
+    if day is not None:
+        logged = logged.where(F.col("date_key") == F.lit(day).cast("date"))
+    counts = logged.groupBy("date_key", "hour_of_day", "product_id").agg(F.max("view_count").alias("view_count"))
+    return counts.select("date_key", "hour_of_day", "product_id", "view_count")
 
 
 def start_daily_top_products(

@@ -42,3 +42,10 @@ def test_reports_on_a_loaded_warehouse_read_one_day_partition(spark, tmp_path):
     warehouse.initialize(jobs.stored_facts(spark, data_dir("sf0.001")), {})
     plan = re.sub(r"#\d+", "", plan_of(reports.top_products(warehouse.facts(), "2025-02-14")))
     assert "PartitionFilters: [isnotnull(date_key), (date_key = 2025-02-14)]" in plan
+
+
+def test_agents_are_labelled_after_aggregating(spark):
+    plan = plan_of(jobs.agent_labels_job(spark, data_dir("sf0.01")))
+    exchange = plan.index("Exchange hashpartitioning(user_agent")
+    assert plan.index("RLIKE") < exchange  # printed above the shuffle, so evaluated after it
+    assert "partial_count" in plan[exchange:]
