@@ -27,3 +27,39 @@ def field_type_of(variant: Column, field: str) -> Column:
 def is_json_integer_type(type_name: Column) -> Column:
     """True for integral JSON numbers (a DECIMAL with scale 0 is one too)."""
     return type_name.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | type_name.rlike(r"^DECIMAL\(\d+,0\)$")
+
+
+# The text is rewritten as the hex of its UTF-16 code units, where each
+# character is four hex digits and the escape backslash-u D83D is the hex of
+# six characters.  HEX_UNIT is one escaped hex digit (0-9 or A-F) in that form.
+_HEX_UNIT = r"00(?:3[0-9]|4[1-6])"
+_HIGH = rf"0044(?:0038|0039|0041|0042){_HEX_UNIT}{_HEX_UNIT}"
+_LOW = rf"0044(?:0043|0044|0045|0046){_HEX_UNIT}{_HEX_UNIT}"
+# An escaped surrogate pair, whole characters only (\G and the lazy prefix of
+# whole units keep matches aligned), not right after a backslash; it is
+# wrapped in X ... Y with the escape backslashes and u's dropped.
+_MARK_PAIR = rf"\G((?:[0-9A-F]{{4}})*?)(?<!005C)005C0075({_HIGH})005C0075({_LOW})"
+_IN_PAIR = r"(?<=X(?:[0-9A-F_]{{4}}){{0,7}}){unit}(?=(?:[0-9A-F_]{{4}}){{0,7}}Y)"
+
+
+def restore_astral_characters(text: Column | str) -> Column:
+    """Write escaped characters beyond U+FFFF (emoji) back as themselves.
+
+    When a text field holds a nested JSON value, the decoder re-writes it as
+    compact JSON and escapes such characters as a surrogate pair
+    (backslash-u D83D backslash-u DE00); every other character is kept as is.
+    The rare value with such an escape is turned into the hex of its UTF-16
+    code units, each escaped pair becomes the two code units it names, and
+    the hex is decoded back.  Every step is a native string function, so the
+    projection stays in generated code; other values cost one substring test.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    units = F.hex(F.encode(col, "UTF-16BE"))
+    marked = F.regexp_replace(units, _MARK_PAIR, "$1X$2$3Y")
+    # Inside X ... Y every escaped digit (0030-0039, 0041-0046) becomes the
+    # digit itself, padded with '_' so the four-character grid is kept.
+    marked = F.regexp_replace(marked, _IN_PAIR.format(unit="003([0-9])"), "___$1")
+    for letter, code in zip("ABCDEF", "123456"):
+        marked = F.regexp_replace(marked, _IN_PAIR.format(unit=f"004{code}"), f"___{letter}")
+    restored = F.decode(F.unhex(F.regexp_replace(marked, "X|Y|_", "")), "UTF-16BE")
+    return F.when(col.contains("\\uD"), restored).otherwise(col)

@@ -9,7 +9,8 @@ so the two outputs together account for every record.
 ``from_json`` in its permissive mode gives an all-NULL struct for all of the
 rejected shapes, keeps a row whose ``time_stamp`` is quoted or fractional (that
 field alone becomes NULL), and writes nested values of text fields as compact
-JSON, which is how ``option`` keeps its list.
+JSON, which is how ``option`` keeps its list.  Its writer escapes characters
+beyond U+FFFF there; in ``option`` they are written back as themselves.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.functions.json_types import restore_astral_characters
 from clickstar.schema import EVENT_FIELDS, EVENT_SCHEMA
 
 RAW_TEXT = "raw_text"
@@ -42,9 +44,21 @@ def _any_field_set() -> Column:
     return reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in EVENT_FIELDS])
 
 
+# The field whose messages carry nested JSON values (a list of options, a
+# lone option object).  Repairing escapes in all 13 text fields would grow
+# the generated code past what the JIT compiles well and cost about half the
+# decoding throughput; no other field is sent with nested values.
+NESTED_FIELDS = ("option",)
+
+
 def accepted_events(parsed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Accepted records: ``keep`` columns followed by the 14 event fields."""
-    return parsed.where(F.col(ACCEPTED)).select(*keep, *EVENT_FIELDS)
+    """Accepted records: ``keep`` columns followed by the 14 event fields.
+
+    In ``option``, any escaped character beyond U+FFFF is written back as
+    itself, so non-ASCII text in the option list is kept raw.
+    """
+    fields = [restore_astral_characters(f).alias(f) if f in NESTED_FIELDS else F.col(f) for f in EVENT_FIELDS]
+    return parsed.where(F.col(ACCEPTED)).select(*keep, *fields)
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:

@@ -52,3 +52,17 @@ def test_decoding_parses_each_message_once(spark):
     df = records(spark, ['{"id":"a"}'])
     plan = decode_events(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_characters_beyond_the_basic_plane_are_kept_in_nested_values(spark):
+    texts = [
+        '{"id":"a","option":[{"option_id":"1","option_label":"ring \U0001F48D"}]}',
+        '{"id":"b","option":{"x":"\U0001F600\U0001F600 and \\\\uD83D\\\\uDE00"}}',
+        '{"id":"c","user_agent":"plain \U0001F600","email":["\U0001F600"]}',
+    ]
+    got = {r["id"]: r for r in decode_events(records(spark, texts)).collect()}
+    assert got["a"]["option"] == '[{"option_id":"1","option_label":"ring \U0001F48D"}]'
+    assert got["b"]["option"] == '{"x":"\U0001F600\U0001F600 and \\\\uD83D\\\\uDE00"}'
+    assert got["c"]["user_agent"] == "plain \U0001F600"
+    # Other fields are not sent with nested values; there the escape stays.
+    assert got["c"]["email"] == '["\\uD83D\\uDE00"]'

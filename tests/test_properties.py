@@ -15,18 +15,29 @@ SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=list(He
 
 # Control characters are left out: inside nested values their JSON escapes
 # may differ in letter case (\u001F or \u001f) while meaning the same.
-# Characters beyond U+FFFF are left out too: inside nested values they come
-# out as surrogate-pair escapes (a known difference, see the notes).
-text = st.text(alphabet=st.characters(max_codepoint=0xFFFF, exclude_categories=("Cs", "Cc")), max_size=12)
-scalar = st.one_of(
-    text,
-    st.integers(min_value=-(2**53), max_value=2**53),
-    st.sampled_from([0.5, 2.25, -7.125, 1e-3]),
-    st.booleans(),
-    st.none(),
-)
-value = st.recursive(scalar, lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(text, inner, max_size=3)), max_leaves=6)
-message = st.dictionaries(st.sampled_from(EVENT_FIELDS + ("ID", "extra")), value, max_size=8)
+text = st.text(alphabet=st.characters(exclude_categories=("Cs", "Cc")), max_size=12)
+# Characters beyond U+FFFF are repaired in option only (see the decoder).
+basic_text = st.text(alphabet=st.characters(max_codepoint=0xFFFF, exclude_categories=("Cs", "Cc")), max_size=12)
+
+
+def values(strings):
+    scalar = st.one_of(
+        strings,
+        st.integers(min_value=-(2**53), max_value=2**53),
+        st.sampled_from([0.5, 2.25, -7.125, 1e-3]),
+        st.booleans(),
+        st.none(),
+    )
+    return st.recursive(
+        scalar, lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(strings, inner, max_size=3)), max_leaves=6
+    )
+
+
+# option may nest any text; other fields nest basic-plane text, and any field
+# may hold any text as a plain string.
+field_values = {f: values(text) if f == "option" else st.one_of(text, values(basic_text)) for f in EVENT_FIELDS}
+field_values.update({"ID": values(text), "extra": values(text)})
+message = st.fixed_dictionaries({}, optional=field_values)
 
 
 def expected_event(obj):
