@@ -262,7 +262,8 @@ def merge_dim_tld_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.merge_insert_only(cand, stored, key)
 
 
-def _as_dim_rows(name: str, df: DataFrame) -> DataFrame:
+def as_dimension_rows(name: str, df: DataFrame) -> DataFrame:
+    """A dimension's rows in the shared long form: dimension, dim_key, label, version."""
     if name == "tld":
         return df.select(F.lit(name).alias("dimension"), F.col("tld").alias("dim_key"),
                          F.col("country_name").alias("label"), F.lit(None).cast("string").alias("version"))
@@ -274,7 +275,7 @@ def new_dim_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows the log would add to each stored dimension."""
     out = None
     for name, (cand, stored, key) in _candidates(spark, tables_dir).items():
-        rows = _as_dim_rows(name, dims.new_members(cand, stored, key))
+        rows = as_dimension_rows(name, dims.new_members(cand, stored, key))
         out = rows if out is None else out.unionByName(rows)
     return out
 
@@ -292,7 +293,7 @@ def dedup_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored agent dimensions collapsed to one row per key, NULL key included."""
     browser = dims.dedup_by_key(stored_dim(spark, tables_dir, "browser"), "browser_key", ["browser_family", "browser_version"])
     os = dims.dedup_by_key(stored_dim(spark, tables_dir, "os"), "os_key", ["os_family", "os_version"])
-    return _as_dim_rows("browser", browser).unionByName(_as_dim_rows("os", os))
+    return as_dimension_rows("browser", browser).unionByName(as_dimension_rows("os", os))
 
 
 def dim_date_for_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,11 +120,9 @@ def star_load_jdbc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "jdbc-load")
     url = f"jdbc:derby:{work}/derby;create=true"
     warehouse = JdbcWarehouse(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    warehouse.initialize(jobs.stored_facts(spark, tables_dir), {})
-    rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
     stored = {name: jobs.stored_dim(spark, tables_dir, name) for name in ("browser", "os", "tld")}
-    for name, rows in stored.items():
-        warehouse.append_dimension(name, rows)
+    warehouse.initialize(jobs.stored_facts(spark, tables_dir), stored)
+    rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
     load_batch(warehouse, jobs.broker_log(spark, tables_dir), rules, catalog, "backfill")
     return warehouse.facts()
 
@@ -162,12 +160,9 @@ def stream_dim_accumulate_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """The three dimensions after streaming the log, with stored tables as the only state."""
     work = new_work_dir(spark, "dim-stream")
     warehouse = ParquetWarehouse(spark, f"{work}/warehouse")
-    warehouse.initialize(
-        jobs.stored_facts(spark, tables_dir).limit(0),
-        {name: jobs.stored_dim(spark, tables_dir, name) for name in ("browser", "os", "tld")},
-    )
+    warehouse.initialize(None, {name: jobs.stored_dim(spark, tables_dir, name) for name in ("browser", "os", "tld")})
     _stream_into(spark, tables_dir, warehouse, f"{work}/checkpoint", dimensions_only=True)
-    parts = [jobs._as_dim_rows(name, warehouse.dimension(name)) for name in ("browser", "os", "tld")]
+    parts = [jobs.as_dimension_rows(name, warehouse.dimension(name)) for name in ("browser", "os", "tld")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

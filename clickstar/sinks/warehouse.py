@@ -117,13 +117,14 @@ class ParquetWarehouse:
             .parquet(self.path("quarantine"))
         )
 
-    def initialize(self, facts: DataFrame, dims: Mapping[str, DataFrame], load_id: str = "initial") -> None:
+    def initialize(self, facts: DataFrame | None, dims: Mapping[str, DataFrame], load_id: str = "initial") -> None:
         """Start the warehouse from an existing star schema (a migration).
 
-        Facts become load ``load_id``; dimension rows are copied unchanged,
-        repeated all-NULL rows included.
+        Facts become load ``load_id`` (None starts with no facts); dimension
+        rows are copied unchanged, repeated all-NULL rows included.
         """
-        self.write_facts(facts, load_id, cluster_by_day=True)
+        if facts is not None:
+            self.write_facts(facts, load_id, cluster_by_day=True)
         for name, rows in dims.items():
             rows.select(*DIMENSIONS[name][2].fieldNames()).write.mode("overwrite").parquet(self.path(f"dim_{name}"))
 
@@ -163,7 +164,8 @@ class JdbcWarehouse:
     def write_quarantine(self, rejected: DataFrame, load_id: str) -> None:
         append_jdbc(rejected.select(*QUARANTINE_SCHEMA.fieldNames()), self.url, self.table("quarantine"), self.properties)
 
-    def initialize(self, facts: DataFrame, dims: Mapping[str, DataFrame], load_id: str = "initial") -> None:
-        self.write_facts(facts, load_id)
+    def initialize(self, facts: DataFrame | None, dims: Mapping[str, DataFrame], load_id: str = "initial") -> None:
+        if facts is not None:
+            self.write_facts(facts, load_id)
         for name, rows in dims.items():
             self.append_dimension(name, rows)
