@@ -26,7 +26,8 @@ def dedup_by_key(table: DataFrame, key: str, values: list[str]) -> DataFrame:
     return table.groupBy(key).agg(picked).select(key, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _agent_dim(labels: DataFrame, kind: str) -> DataFrame:
+def agent_dimension(labels: DataFrame, kind: str) -> DataFrame:
+    """The ``kind`` (browser or os) dimension from labelled distinct agents."""
     key, family, version = f"{kind}_key", f"{kind}_family", f"{kind}_version"
     return dedup_by_key(labels.select(key, family, version), key, [family, version])
 
@@ -37,12 +38,12 @@ def dim_browser(decoded: DataFrame, rules: AgentRules) -> DataFrame:
     Labels depend on the agent only, so the distinct agents are classified,
     not every event.
     """
-    return _agent_dim(agent_labels(decoded, rules), "browser")
+    return agent_dimension(agent_labels(decoded, rules), "browser")
 
 
 def dim_os(decoded: DataFrame, rules: AgentRules) -> DataFrame:
     """One row per OS key seen (NULL key when some agent is NULL)."""
-    return _agent_dim(agent_labels(decoded, rules), "os")
+    return agent_dimension(agent_labels(decoded, rules), "os")
 
 
 def dim_tld(decoded: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from clickstar.functions.agents import AgentRules
 from clickstar.operators import dims as dim_ops
 from clickstar.operators.decode import ACCEPTED, RAW_TEXT, accepted_events, parse_records, rejected_records
-from clickstar.operators.enrich import DomainCatalog, enrich_tld, enrich_user_agent
+from clickstar.operators.enrich import DomainCatalog, agent_labels, enrich_tld, label_agents_by_lookup
 from clickstar.operators.facts import fact_event
 from clickstar.schema import DIMENSIONS, EVENT_FIELDS
 from clickstar.sources.broker import spread_records
@@ -63,16 +63,16 @@ class StarLoader:
     def load_id(self, batch_id: int) -> str:
         return f"{self.load_prefix}-{batch_id:012d}"
 
-    def new_dimension_rows(self, events: DataFrame) -> DataFrame:
+    def new_dimension_rows(self, events: DataFrame, labels: DataFrame) -> DataFrame:
         """Rows the stored dimensions lack, all three in one long frame.
 
         Columns: dimension, key, label, version.  Candidates come from the
-        batch's distinct agents and hosts, which are far fewer than its
-        events.
+        batch's distinct agents (``labels``) and hosts, which are far fewer
+        than its events.
         """
         candidates = {
-            "browser": dim_ops.dim_browser(events, self.rules),
-            "os": dim_ops.dim_os(events, self.rules),
+            "browser": dim_ops.agent_dimension(labels, "browser"),
+            "os": dim_ops.agent_dimension(labels, "os"),
             "tld": dim_ops.dim_tld(events, self.catalog),
         }
         out = None
@@ -86,8 +86,8 @@ class StarLoader:
             out = tagged if out is None else out.unionByName(tagged)
         return out
 
-    def _append_dimensions(self, events: DataFrame) -> None:
-        new_rows = self.new_dimension_rows(events).persist(StorageLevel.MEMORY_AND_DISK)
+    def _append_dimensions(self, events: DataFrame, labels: DataFrame) -> None:
+        new_rows = self.new_dimension_rows(events, labels).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # At most three rows come back: the number of new rows per dimension.
             counts = {r["dimension"]: r["n"] for r in new_rows.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -117,18 +117,25 @@ class StarLoader:
             ACCEPTED,
         )
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        labels = None
         try:
             load_id = self.load_id(batch_id)
             events = accepted_events(parsed)
             if not self.dimensions_only:
                 self.warehouse.write_quarantine(rejected_records(parsed), load_id)
-            self._append_dimensions(events)
+            # The batch's distinct agents, labelled once: they feed the agent
+            # dimensions and, joined back, the facts' keys.
+            labels = agent_labels(events, self.rules).persist(StorageLevel.MEMORY_AND_DISK)
+            self._append_dimensions(events, labels)
             if self.after_dimensions is not None:
                 self.after_dimensions(batch_id)
             if not self.dimensions_only:
-                enriched = enrich_tld(enrich_user_agent(events, self.rules), self.catalog)
+                with_agents = label_agents_by_lookup(events, labels, self.rules)
+                enriched = enrich_tld(with_agents, self.catalog)
                 self.warehouse.write_facts(fact_event(enriched), load_id, self.cluster_by_day)
         finally:
+            if labels is not None:
+                labels.unpersist()
             parsed.unpersist()
 
 
