@@ -49,10 +49,13 @@ def spread_records(records: DataFrame) -> DataFrame:
     A large log already has far more partitions than cores and is left as is,
     with no shuffle.
     """
-    target = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < target:
-        return records.repartition(target)
-    return records
+    try:
+        target = records.sparkSession.sparkContext.defaultParallelism
+        current = records.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # A Spark Connect session exposes no partition count; leave it as is.
+        return records
+    return records.repartition(target) if current < target else records
 
 
 def read_broker_log(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
