@@ -40,6 +40,9 @@ def test_hourly_views(spark, split_log, tmp_path):
         .agg(F.count("*").alias("view_count")).collect()
     )
     assert as_multiset(got) == as_multiset(expected)
+    day = next(r["date_key"] for r in expected if r["date_key"] is not None)
+    one_day = live.read_hourly_views(spark, str(tmp_path / "log"), str(day)).collect()
+    assert as_multiset(one_day) == as_multiset([r for r in expected if r["date_key"] == day])
 
 
 def test_daily_top_products(spark, split_log, tmp_path):
