@@ -190,14 +190,15 @@ def stream_daily_top_products_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def daily_traffic_reports_job(
-    spark: SparkSession, tables_dir: str, day: str | dt.date | None = jobs.REPORT_DAY
+    spark: SparkSession, tables_dir: str, day: str | dt.date | None = jobs.REPORT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Write the six reports for ``day`` as Parquet tables; list what was written.
 
-    Returns one row per report: its name, its row count and its total views,
-    read back from the written tables.
+    The tables go to ``out_dir/<report>`` (replacing earlier ones), or to a
+    fresh folder under the shared folder.  Returns one row per report: its
+    name, its row count and its total views, read back from the written tables.
     """
-    work = new_work_dir(spark, "daily-reports")
+    work = out_dir.rstrip("/") if out_dir else new_work_dir(spark, "daily-reports")
     facts = jobs.stored_facts(spark, tables_dir)
     dim_tld = jobs.stored_dim(spark, tables_dir, "tld")
     built = {
