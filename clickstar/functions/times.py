@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # yyyy, yyyy-m[m] or yyyy-m[m]-d[d], optionally followed by ' ' or 'T' and
 # anything else; surrounding white space is ignored.
-_DATE_PREFIX = r"(?s)^\s*(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[ T].*)?$"
+_DATE_PREFIX = r"(?s)^\s*(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[ T].*)?\s*$"
 
 
 def date_key_of(local_time: Column | str) -> Column:

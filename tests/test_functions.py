@@ -17,6 +17,7 @@ TIMES = [
     ("2024-01-15T23:30:00-05:00", dt.date(2024, 1, 15), 23),
     ("2024-01-15", dt.date(2024, 1, 15), 0),
     (" 2024-01-15 ", dt.date(2024, 1, 15), 0),
+    ("2024-01-15\t", dt.date(2024, 1, 15), 0),
     ("2024-01-15 24:00:00", dt.date(2024, 1, 15), None),
     ("2024-01-15 25:00:00", dt.date(2024, 1, 15), None),
     ("2024-3-5", dt.date(2024, 3, 5), ANY),

@@ -1,5 +1,6 @@
-"""Property tests: decoding and domain labels against plain-Python versions."""
+"""Property tests: decoding, domain labels and local days against plain-Python versions."""
 
+import datetime as dt
 import json
 import re
 
@@ -7,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from clickstar.functions.times import date_key_of
 from clickstar.operators.decode import decode_events
 from clickstar.operators.enrich import enrich_tld
 from clickstar.schema import EVENT_FIELDS, RECORD_SCHEMA
@@ -110,3 +112,39 @@ def test_domain_label_matches_python(spark, urls):
     for i, url in enumerate(urls):
         last = python_host(url).split(".")[-1]
         assert got[i] == (last if last in CATALOG else ""), url
+
+
+@st.composite
+def local_time(draw):
+    pad = st.sampled_from(["", " ", "\t", "  "])
+    year = draw(st.integers(min_value=1000, max_value=2999))
+    parts = [f"{year:04d}"]
+    if draw(st.booleans()):
+        month = draw(st.integers(min_value=0, max_value=13))
+        parts.append(draw(st.sampled_from([str(month), f"{month:02d}"])))
+        if draw(st.booleans()):
+            day = draw(st.integers(min_value=0, max_value=32))
+            parts.append(draw(st.sampled_from([str(day), f"{day:02d}"])))
+    tail = draw(st.sampled_from(["", " 08:31:22", "T23:30:00-05:00", " 24:00:00", "x", "1", " junk", "-"]))
+    return draw(pad) + "-".join(parts) + tail + draw(pad)
+
+
+def python_day(text):
+    """The local day by the rule, with Python's calendar deciding validity."""
+    match = re.fullmatch(r"(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[ T].*)?", text.strip(), re.S)
+    if not match:
+        return None
+    year, month, day = int(match.group(1)), int(match.group(2) or 1), int(match.group(3) or 1)
+    try:
+        return dt.date(year, month, day)
+    except ValueError:
+        return None
+
+
+@SETTINGS
+@given(st.lists(local_time(), min_size=30, max_size=60))
+def test_local_day_matches_python_calendar(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {r["i"]: r["d"] for r in df.select("i", date_key_of("t").alias("d")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == python_day(text), repr(text)
