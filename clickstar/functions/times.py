@@ -25,14 +25,24 @@ def date_key_of(local_time: Column | str) -> Column:
     return prefix.try_cast("date")
 
 
+# A date, optionally followed by ' ' or 'T' and H[H]:mm:ss (a fraction and a
+# zone suffix allowed); surrounding white space is ignored.
+_DATE_TIME = (
+    r"(?s)^\s*\d{4}(?:-\d{1,2}(?:-\d{1,2}"
+    r"(?:[ T]\d{1,2}:\d{2}:\d{2}(?:\.\d+)?\s*(?:Z|UTC|GMT|[+-]\d{2}(?::?\d{2})?)?)?)?)?\s*$"
+)
+
+
 def hour_of_day_of(local_time: Column | str) -> Column:
     """The wall-clock hour (0-23) written in ``local_time``, or NULL.
 
     The text is read as a timestamp without zone, so a zone suffix is ignored
-    and no daylight-saving shift applies; a bare date gives hour 0.
+    and no daylight-saving shift applies; a bare date gives hour 0.  Text in
+    another shape (a time without seconds, an hour alone, trailing words)
+    gives NULL, as do an hour above 23 and an impossible date or time.
     """
     text = F.col(local_time) if isinstance(local_time, str) else local_time
-    return F.hour(text.try_cast("timestamp_ntz")).cast("int")
+    return F.when(text.rlike(_DATE_TIME), F.hour(text.try_cast("timestamp_ntz"))).cast("int")
 
 
 def utc_date_of(ts: Column | str) -> Column:

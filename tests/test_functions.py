@@ -19,6 +19,13 @@ TIMES = [
     (" 2024-01-15 ", dt.date(2024, 1, 15), 0),
     ("2024-01-15\t", dt.date(2024, 1, 15), 0),
     ("2024-01-15 24:00:00", dt.date(2024, 1, 15), None),
+    ("2024-01-15 08:31:22Z", dt.date(2024, 1, 15), 8),
+    ("2024-01-15 08:31:22+05:00", dt.date(2024, 1, 15), 8),
+    ("2024-01-15 8:31:22.5", dt.date(2024, 1, 15), 8),
+    ("2024-01-15 08:31", dt.date(2024, 1, 15), None),
+    ("2024-01-15T08", dt.date(2024, 1, 15), None),
+    ("2024-01-15 08:31:22 junk", dt.date(2024, 1, 15), None),
+    ("2024-01-15 08:60:00", dt.date(2024, 1, 15), None),
     ("2024-01-15 25:00:00", dt.date(2024, 1, 15), None),
     ("2024-3-5", dt.date(2024, 3, 5), ANY),
     ("2024-03", dt.date(2024, 3, 1), ANY),
