@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.llm.contamination import find_contained_items
+from clickstar.llm.factorisation import score_quality
 from clickstar.llm.mixing import WORD_COUNT, mix_sources
 from clickstar.llm.perplexity import judge_documents
 from clickstar.llm.positions import with_positions
@@ -34,6 +35,14 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_contained_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned without the fifth of the ids that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = score_quality(read_table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
