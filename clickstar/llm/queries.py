@@ -10,6 +10,7 @@ from clickstar.llm.factorisation import score_quality
 from clickstar.llm.mixing import WORD_COUNT, mix_sources
 from clickstar.llm.perplexity import judge_documents
 from clickstar.llm.positions import with_positions
+from clickstar.llm.repeats import remove_repeats
 from clickstar.llm.sharding import assign_shards
 from clickstar.llm.signature_tree import near_duplicate_groups
 from clickstar.sources.tables import read_table
@@ -48,6 +49,15 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without passages that occur elsewhere, and its digest."""
+    texts = remove_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return texts.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics, perplexity and verdict for every document."""
     return judge_documents(read_table(spark, tables_dir, "documents"))

@@ -42,8 +42,8 @@ def text_pieces(batch: pa.RecordBatch, column: str, limit: int = 8 << 20) -> Ite
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column in one array, and where each text begins (plus the end); null is empty."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    """All bytes of a string or binary column in one array, and where each text begins (plus the end); null is empty."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     return data, offsets - offsets[0]
