@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstar.llm.backoff import score_likelihood
 from clickstar.llm.contamination import find_contained_items
 from clickstar.llm.factorisation import score_quality
 from clickstar.llm.mixing import WORD_COUNT, mix_sources
@@ -44,6 +45,11 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document's word sequence is under a model of all documents."""
+    return score_likelihood(read_table(spark, tables_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
