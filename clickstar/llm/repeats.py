@@ -140,7 +140,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     schema = "trigger bigint, phrase bigint, text_id bigint, n_bytes bigint, start int, length int"
     parse = texts.where(f"n_bytes >= {LENGTH}").select(*TEXT_KEY, "text").mapInArrow(find_phrases, schema)
     recurring = cut(parse.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("trigger"))
-    found = parse.join(recurring, "trigger")
+    found = cut(parse.join(recurring, "trigger"))
     one = F.min(F.struct(*TEXT_KEY, "start", "length")).alias("one")
     dictionary = found.groupBy("trigger", "phrase").agg(F.count(F.lit(1)).alias("times"), one)
     end = (F.col("start") + F.col("length") + LENGTH - 1).alias("end")
@@ -148,7 +148,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     cells = in_cells(dictionary.select("trigger", "phrase", "one"), "trigger", "phrase", CELL).select("cell", "one.*")
     body = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("length") + LENGTH - 1)
-    phrases = cells.join(texts, TEXT_KEY).select("cell", *TEXT_KEY, "start", body.alias("body"))
+    # doc_id is carried so that this join and the last one share one exchange of the texts
+    phrases = cells.join(texts, TEXT_KEY).select("cell", "doc_id", *TEXT_KEY, "start", body.alias("body"))
     edges = phrases.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare_phrases, "text_id bigint, n_bytes bigint, start int, end int")
 
     spans = whole.unionByName(edges).groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
