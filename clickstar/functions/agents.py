@@ -24,11 +24,6 @@ from clickstar.functions.sqltext import sql_string
 
 AGENT_KINDS = ("browser", "os")
 
-# A rule table larger than this is not a hand-kept list of agents; refuse it
-# rather than build an expression too large to compile.
-MAX_RULES_PER_KIND = 500
-
-
 @dataclass(frozen=True)
 class AgentRule:
     priority: int
@@ -49,21 +44,14 @@ class AgentRules:
     @classmethod
     def from_table(cls, rules: DataFrame) -> "AgentRules":
         """Read a rule table (kind, priority, pattern, family, version)."""
-        limit = 2 * MAX_RULES_PER_KIND + 1
         rows = (
             rules.select("kind", "priority", "pattern", "family", "version")
             .where(F.col("kind").isin(*AGENT_KINDS))
-            .limit(limit)
             .collect()
         )
-        if len(rows) >= limit:
-            raise ValueError(f"agent rule table holds more than {limit - 1} rules")
         by_kind: dict[str, list[AgentRule]] = {k: [] for k in AGENT_KINDS}
         for r in rows:
             by_kind[r["kind"]].append(AgentRule(int(r["priority"]), r["pattern"], r["family"], r["version"]))
-        for kind, lst in by_kind.items():
-            if len(lst) > MAX_RULES_PER_KIND:
-                raise ValueError(f"more than {MAX_RULES_PER_KIND} {kind} rules")
         return cls(by_kind["browser"], by_kind["os"])
 
     # -- SQL text builders -------------------------------------------------

@@ -14,10 +14,6 @@ from clickstar.functions.agents import AgentRules
 from clickstar.functions.sqltext import sql_string
 from clickstar.functions.urls import _HOST, _OUTER_SPACE
 
-# The domain catalog becomes a map literal inside the function body; a list of
-# top-level domains larger than this is not a catalog of country labels.
-MAX_CATALOG_ROWS = 5000
-
 
 def parse_user_agent_body(rules: AgentRules, ua: str = "ua") -> str:
     """SQL expression giving the six agent columns as a struct."""
@@ -40,11 +36,8 @@ def catalog_map_sql(catalog: DataFrame) -> str:
         catalog.select(F.lower("tld").alias("tld"), "country_name")
         .where(F.col("tld").isNotNull())
         .dropDuplicates(["tld"])
-        .limit(MAX_CATALOG_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"domain catalog holds more than {MAX_CATALOG_ROWS} labels")
     if not rows:
         return "map_from_arrays(CAST(array() AS ARRAY<STRING>), CAST(array() AS ARRAY<STRING>))"
     keys = ", ".join(sql_string(r["tld"]) for r in rows)

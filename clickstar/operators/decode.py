@@ -19,24 +19,30 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickstar.functions.json_types import restore_astral_characters
 from clickstar.schema import EVENT_FIELDS, EVENT_SCHEMA
 
 RAW_TEXT = "raw_text"
 ACCEPTED = "_accepted"
+MESSAGE = "_message"
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the raw text, the 14 decoded fields and the accepted flag.
 
-    The message is parsed exactly once per record.  The fields come out of a
+    The message is parsed as the only element of an array, so text after the
+    object or a second object is an error.  It is parsed exactly once per record.  The fields come out of a
     one-element ``inline`` so that filters on them stay above the parse: a
     filter pushed below a projection would copy ``from_json`` into the
     condition once per referenced field.
     """
     text = records.withColumn(RAW_TEXT, F.col("value").cast("string"))
-    parsed = text.select("*", F.inline(F.array(F.from_json(F.col(RAW_TEXT), EVENT_SCHEMA))))
+    message = F.from_json(F.concat(F.lit("["), RAW_TEXT, F.lit("]")), T.ArrayType(EVENT_SCHEMA), {"allowSingleQuotes": "false"})
+    parsed = text.select("*", F.inline(F.array(F.struct(message.alias(MESSAGE)))))
+    only = F.when(F.size(MESSAGE) == 1, F.get(MESSAGE, F.lit(0)))
+    parsed = parsed.select("*", *[only[f].alias(f) for f in EVENT_FIELDS]).drop(MESSAGE)
     return parsed.withColumn(ACCEPTED, _any_field_set())
 
 

@@ -118,27 +118,6 @@ def enrich_events(decoded: DataFrame, rules: AgentRules, catalog: DataFrame) ->
     return enrich_country(enrich_user_agent(decoded, rules), catalog)
 
 
-# Up to this many distinct agents, labels found once per agent are joined back
-# to the events with a broadcast hash join instead of running the rules per
-# event; 50k agents with their labels stay well under 100 MB.
-MAX_AGENT_LOOKUP_ROWS = 50_000
-
-
-def label_agents_by_lookup(events: DataFrame, labels: DataFrame, rules: AgentRules, ua: str = "user_agent") -> DataFrame:
-    """Add the six agent columns, joining labels of the distinct agents back.
-
-    ``labels`` is ``agent_labels`` of the same events.  When it has at most
-    ``MAX_AGENT_LOOKUP_ROWS`` agents it is broadcast and each event costs one
-    hash lookup instead of a pass over the rules; beyond that the rules run
-    per event, which needs no shuffle of the events.  Either way the labels
-    are those of ``enrich_user_agent``.
-    """
-    lookup = labels.where(F.col(ua).isNotNull()).select(ua, *AGENT_COLUMNS)
-    if lookup.limit(MAX_AGENT_LOOKUP_ROWS + 1).count() <= MAX_AGENT_LOOKUP_ROWS:
-        return events.join(F.broadcast(lookup), ua, "left")
-    return enrich_user_agent(events, rules, ua)
-
-
 def agent_labels(decoded: DataFrame, rules: AgentRules) -> DataFrame:
     """One row per distinct user agent (NULL as one row) with its event count.
 
@@ -146,7 +125,9 @@ def agent_labels(decoded: DataFrame, rules: AgentRules) -> DataFrame:
     once per event; partial aggregation absorbs hot agents such as monitors.
     """
     counts = decoded.groupBy("user_agent").agg(F.count(F.lit(1)).alias("events"))
-    return enrich_user_agent(counts, rules)
+    labelled = enrich_user_agent(counts, rules)
+    # Out of inline(), so that a filter on a label is not moved below the aggregate and run per event.
+    return labelled.select("user_agent", "events", F.inline(F.array(F.struct(*AGENT_COLUMNS))))
 
 
 def host_labels(decoded: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -4,16 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickstar.functions.times import date_key_of
 from clickstar.schema import FACT_COLUMNS
 
-OPTION_ITEM_TYPE = T.ArrayType(
-    T.StructType(
-        [T.StructField("option_id", T.StringType(), True), T.StructField("option_label", T.StringType(), True)]
-    )
-)
+OPTION_ITEM = "option_id string, option_label string"
 
 
 def fact_event(enriched: DataFrame) -> DataFrame:
@@ -28,16 +23,16 @@ def fact_event(enriched: DataFrame) -> DataFrame:
 def option_items(facts: DataFrame) -> DataFrame:
     """One row per chosen product option: id, date_key, pos, option_id, option_label.
 
-    ``option`` is JSON text: a list gives its elements in order and a lone
-    object counts as a one-element list; NULL, ``''``, ``null``, other text and
-    ``[]`` give no rows.
+    ``option`` is JSON text: a list gives its object elements with their
+    positions in the list, and a lone object counts as a one-element list.
+    Other elements, NULL and any other text give no rows.
     """
-    items = F.from_json(F.col("option"), OPTION_ITEM_TYPE)
-    exploded = facts.select("id", "date_key", F.posexplode(items).alias("pos", "item"))
-    return exploded.where(F.col("item").isNotNull()).select(
-        "id",
-        "date_key",
-        F.col("pos").cast("int").alias("pos"),
-        F.col("item.option_id").alias("option_id"),
-        F.col("item.option_label").alias("option_label"),
+    strict = {"allowSingleQuotes": "false"}
+    alone = F.from_json(F.concat(F.lit("["), F.col("option"), F.lit("]")), "array<string>", strict)
+    whole = facts.select("id", "date_key", F.explode(F.when(F.size(alone) == 1, alone)).alias("value"))
+    elements = F.when(F.col("value").startswith("["), F.from_json("value", "array<string>")).when(
+        F.col("value").startswith("{"), F.array("value")
     )
+    items = whole.select("id", "date_key", F.posexplode(elements).alias("pos", "element")).where(F.col("element").startswith("{"))
+    item = F.from_json("element", OPTION_ITEM)
+    return items.select("id", "date_key", F.col("pos").cast("int").alias("pos"), item["option_id"].alias("option_id"), item["option_label"].alias("option_label"))

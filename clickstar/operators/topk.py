@@ -87,9 +87,8 @@ def heavy_hitters(
     # Only the capacity+1 largest merged counters can survive the final prune
     # (every other one is at most the cut), so the rest of the work runs on a
     # set of at most capacity+2 rows: those counters plus the total row.
-    best = merged.where(F.col("item").isNotNull()).orderBy(F.col("count").desc(), F.col("item").asc()).limit(capacity + 1)
-    total = merged.where(F.col("item").isNull())
-    bounded = best.unionByName(total)
+    # The total sorts first, so one pass over the merged summary keeps both.
+    bounded = merged.orderBy(F.col("item").isNotNull(), F.col("count").desc(), F.col("item").asc()).limit(capacity + 2)
     whole = Window.partitionBy()
     is_item = F.col("item").isNotNull()
     scored = (

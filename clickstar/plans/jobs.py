@@ -17,7 +17,7 @@ from clickstar.functions.agents import AgentRules
 from clickstar.functions.sql import register_sql_functions
 from clickstar.functions.times import date_key_of, hour_of_day_of
 from clickstar.operators import dims, quality
-from clickstar.operators.decode import decode_events, parse_records, quarantine_bad_messages
+from clickstar.operators.decode import decode_events, parse_records
 from clickstar.operators.enrich import (
     agent_labels as label_agents,
     classify_browser as classify_browser_op,
@@ -82,11 +82,6 @@ def decode_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded(spark, tables_dir)
 
 
-def quarantine_bad_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record that does not decode, with its raw text, so nothing is lost silently."""
-    return quarantine_bad_messages(broker_log(spark, tables_dir))
-
-
 def derive_date_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event's local day, read from the local time text (not the epoch timestamp)."""
     return decoded(spark, tables_dir).select("partition", "offset", "local_time", date_key_of("local_time").alias("date_key"))
@@ -234,7 +229,7 @@ def dim_tld_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.dim_tld(decoded(spark, tables_dir), tld_catalog(spark, tables_dir))
 
 
-def _candidates(spark: SparkSession, tables_dir: str) -> dict[str, tuple[DataFrame, DataFrame, str]]:
+def dimension_candidates(spark: SparkSession, tables_dir: str) -> dict[str, tuple[DataFrame, DataFrame, str]]:
     events = decoded(spark, tables_dir)
     rules = agent_rules(spark, tables_dir)
     return {
@@ -244,24 +239,6 @@ def _candidates(spark: SparkSession, tables_dir: str) -> dict[str, tuple[DataFra
     }
 
 
-def merge_dim_browser_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored browser dimension after an insert-only merge of the log's keys."""
-    cand, stored, key = _candidates(spark, tables_dir)["browser"]
-    return dims.merge_insert_only(cand, stored, key)
-
-
-def merge_dim_os_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored OS dimension after an insert-only merge of the log's keys."""
-    cand, stored, key = _candidates(spark, tables_dir)["os"]
-    return dims.merge_insert_only(cand, stored, key)
-
-
-def merge_dim_tld_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored domain dimension after an insert-only merge of the log's labels."""
-    cand, stored, key = _candidates(spark, tables_dir)["tld"]
-    return dims.merge_insert_only(cand, stored, key)
-
-
 def as_dimension_rows(name: str, df: DataFrame) -> DataFrame:
     """A dimension's rows in the shared long form: dimension, dim_key, label, version."""
     if name == "tld":
@@ -274,7 +251,7 @@ def as_dimension_rows(name: str, df: DataFrame) -> DataFrame:
 def new_dim_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows the log would add to each stored dimension."""
     out = None
-    for name, (cand, stored, key) in _candidates(spark, tables_dir).items():
+    for name, (cand, stored, key) in dimension_candidates(spark, tables_dir).items():
         rows = as_dimension_rows(name, dims.new_members(cand, stored, key))
         out = rows if out is None else out.unionByName(rows)
     return out

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.functions.times import date_key_of
-from clickstar.operators.decode import decode_events
+from clickstar.operators.decode import decode_events, quarantine_bad_messages
 from clickstar.operators.enrich import enrich_events
+from clickstar.operators.dims import new_members
 from clickstar.plans import jobs, reports
 from clickstar.runtime import new_work_dir
 from clickstar.sinks.warehouse import JdbcWarehouse, ParquetWarehouse
 from clickstar.sources.broker import RECORD_COLUMNS, read_event_stream
+from clickstar.sources.tables import read_table
 from clickstar.streaming import live
 from clickstar.streaming.star_load import StarLoader, load_batch, start_star_load, stream_name_for
 
@@ -30,14 +32,16 @@ class InjectedStop(RuntimeError):
     """Raised by a test hook to stop a load between two of its writes."""
 
 
-def log_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The stored broker log read as a stream of raw records.
+def log_stream(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: int = 8 << 30) -> DataFrame:
+    """The stored broker log, a file or a folder of files, as a stream of raw records.
 
-    The file source watches a folder, so it watches ``tables_dir`` and picks
-    the log's files by name.
+    Micro-batches are sized in bytes, so a log of many small files is read in
+    few batches.  A missing log raises here; the file source would wait for it.
     """
-    options = {"maxFilesPerTrigger": str(max_files_per_trigger), "pathGlobFilter": "event_log*.parquet"}
-    return read_event_stream(spark, "parquet", options, path=tables_dir)
+    read_table(spark, tables_dir, "event_log")
+    options = {"maxBytesPerTrigger": str(max_bytes_per_trigger)}
+    # As a pattern the path may name a single file, which the source rejects otherwise.
+    return read_event_stream(spark, "parquet", options, path=f"{tables_dir.rstrip('/')}/event_log[.]parquet")
 
 
 def seeded_warehouse(spark: SparkSession, tables_dir: str, work: str, with_dims: bool = True) -> ParquetWarehouse:
@@ -59,7 +63,7 @@ def append_fact_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after appending the log's facts, partitioned by day."""
     work = new_work_dir(spark, "append-facts")
     warehouse = seeded_warehouse(spark, tables_dir, work, with_dims=False)
-    warehouse.write_facts(jobs.new_facts(spark, tables_dir), "append-000000000000")
+    warehouse.write_facts(jobs.new_facts(spark, tables_dir), "append-000000000000", cluster_by_day=True)
     return warehouse.facts()
 
 
@@ -104,17 +108,55 @@ def resume_star_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_micro_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Commit the stream's batches, then run batch 0 again with the same id."""
+    """Load every micro-batch, then run it again with the same records and id; the replay changes nothing."""
     work = new_work_dir(spark, "replay")
     warehouse = seeded_warehouse(spark, tables_dir, work)
     checkpoint = f"{work}/checkpoint"
-    _stream_into(spark, tables_dir, warehouse, checkpoint)
     rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
-    replay = StarLoader(warehouse, rules, catalog, stream_name_for(checkpoint))
-    replay.load(jobs.broker_log(spark, tables_dir), 0)
+    loader = StarLoader(warehouse, rules, catalog, stream_name_for(checkpoint))
+
+    def load_and_replay(records: DataFrame, batch_id: int) -> None:
+        loader.load(records, batch_id)
+        loader.load(records, batch_id)
+
+    writer = log_stream(spark, tables_dir).writeStream.foreachBatch(load_and_replay)
+    _run(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return warehouse.facts()
 
 
+def _merged_dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored dimension after appending the log's new keys to it; without new keys nothing is written."""
+    candidates, stored, key = jobs.dimension_candidates(spark, tables_dir)[name]
+    warehouse = ParquetWarehouse(spark, f"{new_work_dir(spark, 'merge-dimension')}/warehouse")
+    warehouse.initialize(None, {name: stored})
+    new = new_members(candidates, warehouse.dimension(name), key)
+    if not new.isEmpty():
+        warehouse.append_dimension(name, new)
+    return warehouse.dimension(name)
+
+
+def merge_dim_browser_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored browser dimension after an insert-only merge of the log's keys."""
+    return _merged_dimension(spark, tables_dir, "browser")
+
+
+def merge_dim_os_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored OS dimension after an insert-only merge of the log's keys."""
+    return _merged_dimension(spark, tables_dir, "os")
+
+
+def merge_dim_tld_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored domain dimension after an insert-only merge of the log's labels."""
+    return _merged_dimension(spark, tables_dir, "tld")
+
+
+def quarantine_bad_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record that does not decode, written to the quarantine table with its raw text and read back."""
+    warehouse = ParquetWarehouse(spark, f"{new_work_dir(spark, 'quarantine')}/warehouse")
+    warehouse.write_quarantine(quarantine_bad_messages(jobs.broker_log(spark, tables_dir)), "quarantine")
+    return warehouse.quarantine()
+
+
 def star_load_jdbc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill into an embedded Derby database created in the work folder."""
     work = new_work_dir(spark, "jdbc-load")
@@ -214,7 +256,7 @@ def daily_traffic_reports_job(
     summary = None
     for name, report in built.items():
         path = f"{work}/{name}"
-        report.coalesce(1).write.mode("overwrite").parquet(path)
+        report.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path).agg(
             F.lit(name).alias("report"),
             F.count(F.lit(1)).alias("rows"),

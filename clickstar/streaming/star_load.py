@@ -26,10 +26,9 @@ from pyspark.sql import functions as F
 from clickstar.functions.agents import AgentRules
 from clickstar.operators import dims as dim_ops
 from clickstar.operators.decode import ACCEPTED, RAW_TEXT, accepted_events, parse_records, rejected_records
-from clickstar.operators.enrich import DomainCatalog, agent_labels, enrich_tld, label_agents_by_lookup
+from clickstar.operators.enrich import DomainCatalog, agent_labels, enrich_tld, enrich_user_agent
 from clickstar.operators.facts import fact_event
 from clickstar.schema import DIMENSIONS, EVENT_FIELDS
-from clickstar.sources.broker import spread_records
 
 DIMENSION_ORDER = ("browser", "os", "tld")
 
@@ -108,7 +107,7 @@ class StarLoader:
     def load(self, records: DataFrame, batch_id: int) -> None:
         # Keep only what the writes need: raw text for rejected records, the
         # decoded fields for accepted ones.
-        parsed = parse_records(spread_records(records)).select(
+        parsed = parse_records(records).select(
             "partition",
             "offset",
             "timestamp",
@@ -123,14 +122,13 @@ class StarLoader:
             events = accepted_events(parsed)
             if not self.dimensions_only:
                 self.warehouse.write_quarantine(rejected_records(parsed), load_id)
-            # The batch's distinct agents, labelled once: they feed the agent
-            # dimensions and, joined back, the facts' keys.
+            # The batch's distinct agents, labelled once, feed the agent dimensions.
             labels = agent_labels(events, self.rules).persist(StorageLevel.MEMORY_AND_DISK)
             self._append_dimensions(events, labels)
             if self.after_dimensions is not None:
                 self.after_dimensions(batch_id)
             if not self.dimensions_only:
-                with_agents = label_agents_by_lookup(events, labels, self.rules)
+                with_agents = enrich_user_agent(events, self.rules)
                 enriched = enrich_tld(with_agents, self.catalog)
                 self.warehouse.write_facts(fact_event(enriched), load_id, self.cluster_by_day)
         finally:

@@ -66,18 +66,3 @@ def test_agent_classification_plans_without_python(spark):
     df = spark.createDataFrame([(a[0],) for a in AGENTS], "user_agent string")
     plan = enrich_user_agent(df, rules)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-
-
-def test_labels_joined_back_equal_per_event_rules(spark, monkeypatch):
-    from clickstar.operators import enrich
-
-    rules = AgentRules.from_table(rules_table(spark))
-    events = spark.createDataFrame([(i, a[0]) for i, a in enumerate(AGENTS * 3)], "i int, user_agent string")
-    labels = enrich.agent_labels(events, rules)
-    cols = ["i", "user_agent", "browser_family", "browser_version", "os_family", "os_version", "browser_key", "os_key"]
-    expected = sorted(map(tuple, enrich_user_agent(events, rules).select(*cols).collect()), key=str)
-    joined = enrich.label_agents_by_lookup(events, labels, rules).select(*cols).collect()
-    assert sorted(map(tuple, joined), key=str) == expected
-    monkeypatch.setattr(enrich, "MAX_AGENT_LOOKUP_ROWS", 2)  # too many agents: per-event rules
-    fallback = enrich.label_agents_by_lookup(events, labels, rules).select(*cols).collect()
-    assert sorted(map(tuple, fallback), key=str) == expected

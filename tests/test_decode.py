@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from clickstar.operators.decode import decode_events, quarantine_bad_messages
+from clickstar.operators.facts import option_items
 from clickstar.schema import RECORD_SCHEMA
 
 
@@ -66,3 +67,19 @@ def test_characters_beyond_the_basic_plane_are_kept_in_nested_values(spark):
     assert got["c"]["user_agent"] == "plain \U0001F600"
     # Other fields are not sent with nested values; there the escape stays.
     assert got["c"]["email"] == '["\\uD83D\\uDE00"]'
+
+
+def test_only_one_strict_json_object_is_a_message(spark):
+    # Deliberately malformed messages, made up for the test.
+    texts = ['{"id":"a"} junk', '{"id":"a"}{"id":"b"}', "{'id':'sq'}", '{"id":"a"},{"id":"b"}', '[{"id":"a"}]', '{"id":"ok","time_stamp":"7"}']
+    log = records(spark, texts)
+    assert [r.offset for r in decode_events(log).collect()] == [5]
+    assert {r.raw_text for r in quarantine_bad_messages(log).collect()} == set(texts[:5])
+
+
+def test_option_lists_keep_objects_at_their_positions(spark):
+    # Deliberately mixed and damaged lists, made up for the test.
+    options = ['[1,{"option_id":"a"}]', '[{"option_id":"a"}] junk', '{"option_id":"b","option_label":"\U0001F600 "}', "[]", "", None, "null"]
+    facts = spark.createDataFrame([(str(i), None, o) for i, o in enumerate(options)], "id string, date_key date, option string")
+    got = sorted((r.id, r.pos, r.option_id, r.option_label) for r in option_items(facts).collect())
+    assert got == [("0", 1, "a", None), ("2", 0, "b", "\U0001F600 ")]

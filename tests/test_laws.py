@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickstar.plans import jobs
+from clickstar.plans import jobs, load_jobs
 from tests.compare import data_dir
 
 
@@ -18,7 +18,7 @@ def tables(request):
 
 def test_every_record_is_decoded_or_quarantined(spark, tables):
     records = jobs.broker_log(spark, tables).count()
-    assert jobs.decode_events_job(spark, tables).count() + jobs.quarantine_bad_messages_job(spark, tables).count() == records
+    assert jobs.decode_events_job(spark, tables).count() + load_jobs.quarantine_bad_messages_job(spark, tables).count() == records
     quality = jobs.decode_quality_by_day_job(spark, tables)
     assert total(quality, "records") == records
     assert quality.where(F.col("records") != F.col("accepted") + F.col("rejected")).count() == 0

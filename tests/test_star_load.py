@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstar.functions.agents import AgentRules
-from clickstar.plans import jobs
+from clickstar.plans import jobs, load_jobs
 from clickstar.sinks.warehouse import JdbcWarehouse, ParquetWarehouse
 from clickstar.sources.broker import read_broker_log, read_event_stream
 from clickstar.sources.tables import read_table, table_path
@@ -81,7 +81,7 @@ def test_batch_load_adds_every_accepted_record(spark, tables, batch_result):
     warehouse, (facts, dims, quarantine) = batch_result
     stored = jobs.stored_facts(spark, tables).count()
     accepted = jobs.decoded(spark, tables).count()
-    rejected = jobs.quarantine_bad_messages_job(spark, tables).count()
+    rejected = load_jobs.quarantine_bad_messages_job(spark, tables).count()
     assert sum(facts.values()) == stored + accepted
     assert sum(quarantine.values()) == rejected
     # every non-NULL key of a fact is in its dimension
@@ -149,3 +149,15 @@ def test_jdbc_load_matches_parquet_load(spark, tables, batch_result, tmp_path):
     assert as_multiset(warehouse.facts().collect()) == facts
     for d in DIMS:
         assert as_multiset(warehouse.dimension(d).collect()) == dims[d]
+
+
+def test_stream_jobs_read_a_log_of_one_file_or_of_several(spark, tables, tmp_path):
+    for name in ("agent_rules", "tld_catalog", "stored_fact_event", "stored_dim_browser", "stored_dim_os", "stored_dim_tld"):
+        read_table(spark, tables, name).write.parquet(table_path(str(tmp_path), name))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        load_jobs.read_event_stream_job(spark, str(tmp_path))
+    jobs.broker_log(spark, tables).repartition(3).write.parquet(table_path(str(tmp_path), "event_log"))
+    assert load_jobs.read_event_stream_job(spark, str(tmp_path)).count() == jobs.broker_log(spark, tables).count()
+    loaded = as_multiset(load_jobs.stream_star_load_job(spark, tables).collect())
+    assert as_multiset(load_jobs.stream_star_load_job(spark, str(tmp_path)).collect()) == loaded
+    assert as_multiset(load_jobs.replay_micro_batch_job(spark, str(tmp_path)).collect()) == loaded
