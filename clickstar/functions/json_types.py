@@ -9,25 +9,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def json_variant_of(text: Column | str) -> Column:
-    """The message as a VARIANT, or NULL when it is not valid JSON."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(col)
+def field_types_of(text: Column | str, fields: list[str]) -> Column:
+    """A struct with the JSON type name of each top-level field of a message.
+
+    ``VOID`` is a JSON null.  NULL means that the key is absent, or that its
+    value is an object that repeats a key.  Of a repeated top-level key the
+    last value counts, as in decoding.
+    """
+    values = F.from_json(text, ", ".join(f"`{f}` variant" for f in fields), {"allowSingleQuotes": "false"})
+    return F.transform(F.array(values), lambda v: F.struct(*[F.schema_of_variant(v[f]).alias(f) for f in fields]))[0]
 
 
-def field_type_of(variant: Column, field: str) -> Column:
-    """Type name of a top-level field: STRING, BIGINT, DECIMAL(p,s), OBJECT<..>...
+def is_json_string(text: Column | str, field: str, value: Column) -> Column:
+    """Whether a field's decoded ``value`` was a JSON string in the message.
 
-    ``VOID`` is a JSON null; NULL means the key is absent.
+    A message that repeats a key has no VARIANT; there a value that looks like
+    an array or an object is taken for one.
     """
-    value = F.try_variant_get(variant, f"$.{field}", "variant")
-    return F.when(value.isNotNull(), F.schema_of_variant(value))
-
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
+    return F.coalesce(kind == "STRING", ~value.rlike(r"^[\[{]"))
 
-def is_json_integer_type(type_name: Column) -> Column:
-    """True for integral JSON numbers (a DECIMAL with scale 0 is one too)."""
-    return type_name.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | type_name.rlike(r"^DECIMAL\(\d+,0\)$")
 
+# How the escape of a character beyond U+FFFF begins.
+ASTRAL_ESCAPE = "\\uD"
 
 # The text is rewritten as the hex of its UTF-16 code units, where each
 # character is four hex digits and the escape backslash-u D83D is the hex of
@@ -62,4 +66,4 @@ def restore_astral_characters(text: Column | str) -> Column:
     for letter, code in zip("ABCDEF", "123456"):
         marked = F.regexp_replace(marked, _IN_PAIR.format(unit=f"004{code}"), f"___{letter}")
     restored = F.decode(F.unhex(F.regexp_replace(marked, "X|Y|_", "")), "UTF-16BE")
-    return F.when(col.contains("\\uD"), restored).otherwise(col)
+    return F.when(col.contains(ASTRAL_ESCAPE), restored).otherwise(col)

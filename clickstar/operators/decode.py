@@ -10,7 +10,8 @@ so the two outputs together account for every record.
 rejected shapes, keeps a row whose ``time_stamp`` is quoted or fractional (that
 field alone becomes NULL), and writes nested values of text fields as compact
 JSON, which is how ``option`` keeps its list.  Its writer escapes characters
-beyond U+FFFF there; in ``option`` they are written back as themselves.
+beyond U+FFFF there; they are written back as themselves.  The text of a JSON
+string is never changed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickstar.functions.json_types import restore_astral_characters
+from clickstar.functions.json_types import ASTRAL_ESCAPE, is_json_string, restore_astral_characters
 from clickstar.schema import EVENT_FIELDS, EVENT_SCHEMA
 
 RAW_TEXT = "raw_text"
@@ -33,13 +34,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Add the raw text, the 14 decoded fields and the accepted flag.
 
     The message is parsed as the only element of an array, so text after the
-    object or a second object is an error.  It is parsed exactly once per record.  The fields come out of a
-    one-element ``inline`` so that filters on them stay above the parse: a
+    object or a second object is an error.  It is parsed exactly once per
+    record.  The fields come out of a one-element ``inline`` so that filters on them stay above the parse: a
     filter pushed below a projection would copy ``from_json`` into the
     condition once per referenced field.
     """
     text = records.withColumn(RAW_TEXT, F.col("value").cast("string"))
     message = F.from_json(F.concat(F.lit("["), RAW_TEXT, F.lit("]")), T.ArrayType(EVENT_SCHEMA), {"allowSingleQuotes": "false"})
+    message = F.transform(message, _with_raw_nested_text)
     parsed = text.select("*", F.inline(F.array(F.struct(message.alias(MESSAGE)))))
     only = F.when(F.size(MESSAGE) == 1, F.get(MESSAGE, F.lit(0)))
     parsed = parsed.select("*", *[only[f].alias(f) for f in EVENT_FIELDS]).drop(MESSAGE)
@@ -50,21 +52,26 @@ def _any_field_set() -> Column:
     return reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in EVENT_FIELDS])
 
 
-# The field whose messages carry nested JSON values (a list of options, a
-# lone option object).  Repairing escapes in all 13 text fields would grow
-# the generated code past what the JIT compiles well and cost about half the
-# decoding throughput; no other field is sent with nested values.
-NESTED_FIELDS = ("option",)
+def _with_raw_nested_text(event: Column) -> Column:
+    """The decoded event with characters beyond U+FFFF as themselves in nested values.
 
+    Only an event that holds such an escape is looked at field by field.
+    """
+    text_fields = [f.name for f in EVENT_SCHEMA if f.dataType == T.StringType()]
+    escaped = {f: F.coalesce(event[f].contains(ASTRAL_ESCAPE), F.lit(False)) for f in text_fields}
+    repaired = []
+    for name in EVENT_FIELDS:
+        value = event[name]
+        if name in escaped:
+            nested = escaped[name] & ~is_json_string(F.col(RAW_TEXT), name, value)
+            value = F.when(nested, restore_astral_characters(value)).otherwise(value)
+        repaired.append(value.alias(name))
+    return F.when(reduce(Column.__or__, escaped.values()), F.struct(*repaired)).otherwise(event)
 
-def accepted_events(parsed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Accepted records: ``keep`` columns followed by the 14 event fields.
 
-    In ``option``, any escaped character beyond U+FFFF is written back as
-    itself, so non-ASCII text in the option list is kept raw.
-    """
-    fields = [restore_astral_characters(f).alias(f) if f in NESTED_FIELDS else F.col(f) for f in EVENT_FIELDS]
-    return parsed.where(F.col(ACCEPTED)).select(*keep, *fields)
+def accepted_events(parsed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Accepted records: ``keep`` columns followed by the 14 event fields."""
+    return parsed.where(F.col(ACCEPTED)).select(*keep, *EVENT_FIELDS)
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:

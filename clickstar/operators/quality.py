@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.functions.json_types import field_type_of, is_json_integer_type, json_variant_of
+from clickstar.functions.json_types import field_types_of
 from clickstar.functions.keys import surrogate_key
 from clickstar.functions.times import date_key_of, utc_date_of
 from clickstar.operators.decode import ACCEPTED, RAW_TEXT
@@ -81,17 +81,22 @@ def field_type_violations(parsed: DataFrame) -> DataFrame:
     """Per event field, accepted messages whose value has the wrong JSON type.
 
     Text fields must hold JSON strings and ``time_stamp`` a JSON integer; an
-    absent key or JSON null is not a violation.  Exactly one row per field.
+    absent key or JSON null is not a violation.  A number counts as written, so
+    ``5.0`` is no integer.  Exactly one row per field.
     """
-    variant = json_variant_of(F.col(RAW_TEXT))
-    with_variant = parsed.where(F.col(ACCEPTED)).select(variant.alias("_v"))
+    written = F.from_json(RAW_TEXT, "time_stamp string")["time_stamp"]
+    # Out of inline(), so that each message is parsed once and not once per field.
+    read = F.inline(F.array(F.struct(field_types_of(RAW_TEXT, EVENT_FIELDS).alias("_types"), written.alias("_written"))))
+    messages = parsed.where(F.col(ACCEPTED)).select(*EVENT_FIELDS, read)
     counts = []
     for field in EVENT_FIELDS:
-        kind = field_type_of(F.col("_v"), field)
-        present = kind.isNotNull() & (kind != "VOID")
-        ok = is_json_integer_type(kind) if field == "time_stamp" else (kind == "STRING")
-        counts.append(F.count(F.when(present & ~ok, 1)).alias(field))
-    wide = with_variant.agg(*counts)
+        kind = F.col("_types")[field]
+        if field == "time_stamp":
+            wrong = (kind == "STRING") | ~F.col("_written").rlike(r"^-?\d+$")
+        else:
+            wrong = F.coalesce(kind != "STRING", F.col(field).isNotNull())
+        counts.append(F.count(F.when(wrong & ~F.coalesce(kind == "VOID", F.lit(False)), 1)).alias(field))
+    wide = messages.agg(*counts)
     stacked = ", ".join(f"'{f}', `{f}`" for f in EVENT_FIELDS)
     return wide.selectExpr(f"stack({len(EVENT_FIELDS)}, {stacked}) AS (field, violations)")
 

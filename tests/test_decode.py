@@ -1,9 +1,12 @@
 """Decoding of broker messages: what is kept, what is quarantined."""
 
+import json
+
 from pyspark.sql import functions as F
 
-from clickstar.operators.decode import decode_events, quarantine_bad_messages
+from clickstar.operators.decode import decode_events, parse_records, quarantine_bad_messages
 from clickstar.operators.facts import option_items
+from clickstar.operators.quality import field_type_violations
 from clickstar.schema import RECORD_SCHEMA
 
 
@@ -65,8 +68,24 @@ def test_characters_beyond_the_basic_plane_are_kept_in_nested_values(spark):
     assert got["a"]["option"] == '[{"option_id":"1","option_label":"ring \U0001F48D"}]'
     assert got["b"]["option"] == '{"x":"\U0001F600\U0001F600 and \\\\uD83D\\\\uDE00"}'
     assert got["c"]["user_agent"] == "plain \U0001F600"
-    # Other fields are not sent with nested values; there the escape stays.
-    assert got["c"]["email"] == '["\\uD83D\\uDE00"]'
+    assert got["c"]["email"] == '["\U0001F600"]'
+
+
+def test_the_text_of_a_json_string_never_changes(spark):
+    # Made-up strings that spell an escape themselves.
+    spelled = '[{"option_id":"\\uD83D\\uDE00"}]'
+    texts = [json.dumps({"id": "a", "option": spelled, "email": ["\U0001F600"]}), json.dumps({"id": "b", "ip": "\\uD83D\\uDE00"})]
+    got = {r["id"]: r for r in decode_events(records(spark, texts)).collect()}
+    assert got["a"]["option"] == spelled and got["a"]["email"] == '["\U0001F600"]'
+    assert got["b"]["ip"] == "\\uD83D\\uDE00"
+
+
+def test_values_of_the_wrong_type_are_counted_as_written(spark):
+    texts = ['{"id":"a","time_stamp":5.0}', '{"id":"b","time_stamp":"5"}', '{"id":"c","time_stamp":12345678901234567890}',
+             '{"id":1,"id":2,"time_stamp":7}', '{"id":{"x":1,"x":2},"ip":null}', '{"id":"d","email":["x"],"time_stamp":5e3}']
+    got = {r["field"]: r["violations"] for r in field_type_violations(parse_records(records(spark, texts))).collect()}
+    assert {f: n for f, n in got.items() if n} == {"id": 2, "email": 1, "time_stamp": 3}
+    assert len(got) == 14
 
 
 def test_only_one_strict_json_object_is_a_message(spark):
