@@ -20,14 +20,14 @@ def field_types_of(text: Column | str, fields: list[str]) -> Column:
     return F.transform(F.array(values), lambda v: F.struct(*[F.schema_of_variant(v[f]).alias(f) for f in fields]))[0]
 
 
-def is_json_string(text: Column | str, field: str, value: Column) -> Column:
-    """Whether a field's decoded ``value`` was a JSON string in the message.
+def is_json_string(text: Column | str, field: Column, value: Column) -> Column:
+    """Whether the decoded ``value`` of ``field`` was a JSON string in the message.
 
     A message that repeats a key has no VARIANT; there a value that looks like
     an array or an object is taken for one.
     """
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
-    return F.coalesce(kind == "STRING", ~value.rlike(r"^[\[{]"))
+    values = F.try_parse_json(text).cast("map<string,variant>")
+    return F.coalesce(F.schema_of_variant(values[field]) == "STRING", ~value.rlike(r"^[\[{]"))
 
 
 # How the escape of a character beyond U+FFFF begins.

@@ -52,21 +52,29 @@ def _any_field_set() -> Column:
     return reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in EVENT_FIELDS])
 
 
+TEXT_FIELDS = [f.name for f in EVENT_SCHEMA if f.dataType == T.StringType()]
+
+
+def _raw_nested_text(field: Column) -> Column:
+    """The text of a (name, value) pair; in a nested value, characters beyond U+FFFF as themselves."""
+    nested = field["value"].contains(ASTRAL_ESCAPE) & ~is_json_string(F.col(RAW_TEXT), field["name"], field["value"])
+    return F.when(nested, restore_astral_characters(field["value"])).otherwise(field["value"])
+
+
 def _with_raw_nested_text(event: Column) -> Column:
-    """The decoded event with characters beyond U+FFFF as themselves in nested values.
+    """The decoded event with non-ASCII text kept raw in nested values.
 
-    Only an event that holds such an escape is looked at field by field.
+    Only an event that holds an escape is looked at field by field.
     """
-    text_fields = [f.name for f in EVENT_SCHEMA if f.dataType == T.StringType()]
-    escaped = {f: F.coalesce(event[f].contains(ASTRAL_ESCAPE), F.lit(False)) for f in text_fields}
-    repaired = []
-    for name in EVENT_FIELDS:
-        value = event[name]
-        if name in escaped:
-            nested = escaped[name] & ~is_json_string(F.col(RAW_TEXT), name, value)
-            value = F.when(nested, restore_astral_characters(value)).otherwise(value)
-        repaired.append(value.alias(name))
-    return F.when(reduce(Column.__or__, escaped.values()), F.struct(*repaired)).otherwise(event)
+    pairs = [F.struct(F.lit(f).alias("name"), event[f].alias("value")) for f in TEXT_FIELDS]
+    texts = F.transform(F.array(*pairs), _raw_nested_text)
+    # The texts pass through a lambda, which names them once instead of once per field.
+    repaired = F.transform(
+        F.array(texts),
+        lambda t: F.struct(*[(t[TEXT_FIELDS.index(f)] if f in TEXT_FIELDS else event[f]).alias(f) for f in EVENT_FIELDS]),
+    )
+    has_escape = F.concat_ws(" ", *[event[f] for f in TEXT_FIELDS]).contains(ASTRAL_ESCAPE)
+    return F.when(has_escape, repaired[0]).otherwise(event)
 
 
 def accepted_events(parsed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
