@@ -15,6 +15,7 @@ read once and its size is checked before it is turned into an expression.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +55,12 @@ class AgentRules:
             by_kind[r["kind"]].append(AgentRule(int(r["priority"]), r["pattern"], r["family"], r["version"]))
         return cls(by_kind["browser"], by_kind["os"])
 
+    def preceded_by(self, kind: str, labels: Sequence[tuple[str, str]]) -> "AgentRules":
+        """These rules with new ones tried first: (pattern, family) pairs in their order."""
+        first = min((r.priority for r in self.rules[kind]), default=0) - len(labels)
+        new = [AgentRule(first + i, pattern, family, None) for i, (pattern, family) in enumerate(labels)]
+        return AgentRules(**(self.rules | {kind: new + self.rules[kind]}))
+
     # -- SQL text builders -------------------------------------------------
 
     def match_index_sql(self, kind: str, ua: str) -> str:

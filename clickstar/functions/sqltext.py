@@ -7,8 +7,3 @@ def sql_string(value: str | None) -> str:
         return "CAST(NULL AS STRING)"
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
-
-
-def sql_ident(name: str) -> str:
-    """A back-quoted Spark SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"

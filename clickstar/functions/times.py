@@ -6,9 +6,11 @@ empty text or ``N/A``.  The day comes from the text only (never from the epoch
 ``time_stamp``), so a late event keeps its own day.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from clickstar.functions.sqltext import sql_string
+
 # yyyy, yyyy-m[m] or yyyy-m[m]-d[d], optionally followed by ' ' or 'T' and
 # anything else; surrounding white space is ignored.
 _DATE_PREFIX = r"(?s)^\s*(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[ T].*)?\s*$"
@@ -45,6 +47,14 @@ def hour_of_day_of(local_time: Column | str) -> Column:
     return F.when(text.rlike(_DATE_TIME), F.hour(text.try_cast("timestamp_ntz"))).cast("int")
 
 
+def register_hour_of_day(spark: SparkSession) -> None:
+    """Offer ``hour_of_day(text)`` to SQL statements: the hour written in a local time, or NULL."""
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION hour_of_day(local_time STRING) RETURNS INT RETURN "
+        f"CASE WHEN local_time RLIKE {sql_string(_DATE_TIME)} THEN hour(try_cast(local_time AS timestamp_ntz)) END"
+    )
+
+
 def utc_date_of(ts: Column | str) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts

@@ -8,6 +8,8 @@ one NULL-key row is ever added.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,23 +54,30 @@ def dim_tld(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     return dedup_by_key(labelled.select("tld", "country_name"), "tld", ["country_name"])
 
 
-def new_members(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Candidate rows whose key is not stored yet (a NULL key matches a NULL).
+def new_members(candidates: DataFrame, stored: DataFrame, key: str | list[str]) -> DataFrame:
+    """Candidate rows whose key, of one or several columns, is not stored yet.
 
-    A null-safe anti join; Spark plans it as a hash join on the key plus a
-    NULL flag, and the stored side is only the distinct keys.
+    A NULL matches a NULL in every key column.  Spark plans the null-safe anti
+    join as a hash join on the key plus NULL flags, and the stored side is only
+    the distinct keys.
     """
-    stored_keys = stored.select(F.col(key).alias("_stored_key")).distinct()
-    cond: Column = candidates[key].eqNullSafe(stored_keys["_stored_key"])
-    return candidates.join(stored_keys, cond, "left_anti")
+    keys = [key] if isinstance(key, str) else key
+    stored_keys = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in keys]).distinct()
+    same = reduce(Column.__and__, [candidates[k].eqNullSafe(stored_keys[f"_stored_{k}"]) for k in keys])
+    return candidates.join(stored_keys, same, "left_anti")
 
 
-def merge_insert_only(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def merge_insert_only(candidates: DataFrame, stored: DataFrame, key: str | list[str]) -> DataFrame:
     """The dimension after an insert-only merge: stored rows plus new keys."""
     new_rows = new_members(candidates, stored, key)
     return stored.unionByName(new_rows.select(*stored.columns))
 
 
+def dim_store(facts: DataFrame) -> DataFrame:
+    """The stores on each country site, with the first day they were seen."""
+    return facts.groupBy("store_id", "tld").agg(F.min("date_key").alias("first_day"))
+
+
 def dim_date(facts: DataFrame) -> DataFrame:
     """Calendar rows for every day from the first to the last ``date_key``.
 

@@ -31,7 +31,7 @@ from clickstar.operators.enrich import (
 from clickstar.operators.facts import fact_event as fact_event_op
 from clickstar.operators.facts import option_items as option_items_op
 from clickstar.operators.topk import heavy_hitters
-from clickstar.plans import reports
+from clickstar.plans import reports, visits
 from clickstar.sources.broker import read_broker_log
 from clickstar.sources.tables import read_table, table_path
 
@@ -278,6 +278,24 @@ def dim_date_for_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.dim_date(stored_facts(spark, tables_dir))
 
 
+# -- visitors ------------------------------------------------------------------
+
+
+def visitor_sessions_job(spark: SparkSession, tables_dir: str, pause: int = 1800) -> DataFrame:
+    """Each visitor's events grouped into visits, with length, products seen and whether they bought."""
+    return visits.visitor_sessions(stored_facts(spark, tables_dir), pause)
+
+
+def purchase_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and day of first view, how many visitors went on to cart, checkout and purchase."""
+    return visits.purchase_funnel(stored_facts(spark, tables_dir), stored_dim(spark, tables_dir, "tld"))
+
+
+def purchase_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases credited to the outside site that last brought the visitor to the shop."""
+    return visits.purchase_sources(stored_facts(spark, tables_dir))
+
+
 # -- warehouse quality -----------------------------------------------------------
 
 

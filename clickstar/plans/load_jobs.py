@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from clickstar.functions.times import date_key_of
 from clickstar.operators.decode import decode_events, quarantine_bad_messages
 from clickstar.operators.enrich import enrich_events
-from clickstar.operators.dims import new_members
+from clickstar.operators.dims import dim_store, new_members
 from clickstar.plans import jobs, reports
+from clickstar.plans.sql_reports import run_sql_reports
 from clickstar.runtime import new_work_dir
-from clickstar.sinks.warehouse import JdbcWarehouse, ParquetWarehouse
+from clickstar.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
+from clickstar.sinks.warehouse import JdbcWarehouse, ParquetWarehouse, register_star_views
 from clickstar.sources.broker import RECORD_COLUMNS, read_event_stream
 from clickstar.sources.tables import read_table
 from clickstar.streaming import live
@@ -76,6 +78,40 @@ def batch_star_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.facts()
 
 
+# Clients that are no browsers, by the name and version they send.
+CLIENT_LABELS = (
+    (r"Uptimebot/(\d+(?:\.\d+)*)", "Uptimebot"),
+    (r"curl/(\d+(?:\.\d+)*)", "curl"),
+    (r"python-requests/(\d+(?:\.\d+)*)", "Python Requests"),
+)
+
+
+def reload_with_new_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after loading the log, then again with rules for monitors and command-line clients.
+
+    The second load has the name of the first, so its facts take their place;
+    one that failed part way can be repeated.
+    """
+    work = new_work_dir(spark, "reload")
+    warehouse = seeded_warehouse(spark, tables_dir, work)
+    rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
+    for version in (rules, rules.preceded_by("browser", CLIENT_LABELS)):
+        load_batch(warehouse, jobs.broker_log(spark, tables_dir), version, catalog, "backfill")
+    return warehouse.facts()
+
+
+def sql_reports_after_load_job(
+    spark: SparkSession, tables_dir: str, day: str | dt.date | None = jobs.MESSAGES_REPORT_DAY
+) -> DataFrame:
+    """Load the log into the star schema, then run the six traffic reports as SQL on the loaded tables."""
+    work = new_work_dir(spark, "sql-reports")
+    warehouse = seeded_warehouse(spark, tables_dir, work)
+    rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
+    load_batch(warehouse, jobs.broker_log(spark, tables_dir), rules, catalog, "backfill")
+    register_star_views(warehouse)
+    return run_sql_reports(spark, dt.date.fromisoformat(str(day)) if day else None)
+
+
 def _stream_into(spark: SparkSession, tables_dir: str, warehouse, checkpoint: str, **kwargs) -> None:
     rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
     _run(start_star_load(log_stream(spark, tables_dir), warehouse, rules, catalog, checkpoint, available_now=True, **kwargs))
@@ -124,17 +160,21 @@ def replay_micro_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.facts()
 
 
-def _merged_dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A stored dimension after appending the log's new keys to it; without new keys nothing is written."""
-    candidates, stored, key = jobs.dimension_candidates(spark, tables_dir)[name]
+def _after_merge(spark: SparkSession, name: str, candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """A stored dimension after appending the new keys to it; without new keys nothing is written."""
     warehouse = ParquetWarehouse(spark, f"{new_work_dir(spark, 'merge-dimension')}/warehouse")
     warehouse.initialize(None, {name: stored})
-    new = new_members(candidates, warehouse.dimension(name), key)
+    new = new_members(candidates, warehouse.dimension(name), DIMENSIONS[name][0])
     if not new.isEmpty():
         warehouse.append_dimension(name, new)
     return warehouse.dimension(name)
 
 
+def _merged_dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    candidates, stored, _ = jobs.dimension_candidates(spark, tables_dir)[name]
+    return _after_merge(spark, name, candidates, stored)
+
+
 def merge_dim_browser_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored browser dimension after an insert-only merge of the log's keys."""
     return _merged_dimension(spark, tables_dir, "browser")
@@ -150,6 +190,12 @@ def merge_dim_tld_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merged_dimension(spark, tables_dir, "tld")
 
 
+def merge_dim_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stores of each country site: those of the stored facts plus new ones in the log."""
+    candidates, stored = dim_store(jobs.new_facts(spark, tables_dir)), dim_store(jobs.stored_facts(spark, tables_dir))
+    return _after_merge(spark, "store", candidates, stored)
+
+
 def quarantine_bad_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record that does not decode, written to the quarantine table with its raw text and read back."""
     warehouse = ParquetWarehouse(spark, f"{new_work_dir(spark, 'quarantine')}/warehouse")
@@ -157,11 +203,15 @@ def quarantine_bad_messages_job(spark: SparkSession, tables_dir: str) -> DataFra
     return warehouse.quarantine()
 
 
+def _embedded_database(spark: SparkSession, work: str) -> JdbcWarehouse:
+    """A warehouse in an embedded Derby database, which stores text as CLOBs and cannot compare it."""
+    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"}
+    return JdbcWarehouse(spark, f"jdbc:derby:{work}/derby;create=true", properties)
+
+
 def star_load_jdbc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill into an embedded Derby database created in the work folder."""
-    work = new_work_dir(spark, "jdbc-load")
-    url = f"jdbc:derby:{work}/derby;create=true"
-    warehouse = JdbcWarehouse(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    warehouse = _embedded_database(spark, new_work_dir(spark, "jdbc-load"))
     stored = {name: jobs.stored_dim(spark, tables_dir, name) for name in ("browser", "os", "tld")}
     warehouse.initialize(jobs.stored_facts(spark, tables_dir), stored)
     rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
@@ -169,6 +219,28 @@ def star_load_jdbc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.facts()
 
 
+def export_facts(warehouse: JdbcWarehouse, first_day: dt.date, last_day: dt.date, path: str) -> None:
+    """Copy a range of days from a database to files partitioned by day.
+
+    Exporting a day again replaces it; other days at ``path`` stay, and so does
+    an exported day that has no facts any more.
+    """
+    facts = warehouse.facts_between(first_day, last_day)
+    writer = facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("date_key").parquet(path)
+
+
+def export_facts_from_database_job(
+    spark: SparkSession, tables_dir: str, first_day: str = "2025-02-10", last_day: str = "2025-02-16"
+) -> DataFrame:
+    """A range of days copied from an embedded database to files partitioned by day, read back."""
+    work = new_work_dir(spark, "export")
+    warehouse = _embedded_database(spark, work)
+    warehouse.initialize(jobs.stored_facts(spark, tables_dir), {})
+    export_facts(warehouse, dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day), f"{work}/facts")
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{work}/facts").select(*FACT_COLUMNS)
+
+
 def _file_sink(df: DataFrame, path: str, checkpoint: str) -> None:
     query = (
         df.writeStream.format("parquet")

@@ -52,11 +52,6 @@ AGENT_COLUMNS = (
     "os_key",
 )
 
-AGENT_INFO_TYPE = T.StructType([T.StructField(c, T.StringType(), True) for c in AGENT_COLUMNS])
-DOMAIN_INFO_TYPE = T.StructType(
-    [T.StructField("tld", T.StringType(), True), T.StructField("country_name", T.StringType(), True)]
-)
-
 # The warehouse fact table, one row per accepted message.
 FACT_COLUMNS = (
     "id",
@@ -93,23 +88,18 @@ DIM_TLD_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in ("tld", "country_name")]
 )
 
-DIM_DATE_SCHEMA = T.StructType(
+DIM_STORE_SCHEMA = T.StructType(
     [
-        T.StructField("date_key", T.DateType(), True),
-        T.StructField("full_date", T.StringType(), True),
-        T.StructField("day_of_week", T.StringType(), True),
-        T.StructField("day_of_week_short", T.StringType(), True),
-        T.StructField("year_month", T.StringType(), True),
-        T.StructField("month", T.StringType(), True),
-        T.StructField("year", T.StringType(), True),
-        T.StructField("year_number", T.IntegerType(), True),
-        T.StructField("is_weekday_or_weekend", T.StringType(), True),
+        T.StructField("store_id", T.StringType(), True),
+        T.StructField("tld", T.StringType(), True),
+        T.StructField("first_day", T.DateType(), True),
     ]
 )
 
-# Key column and label columns of each insert-only dimension.
+# Key (one column or several) and label columns of each insert-only dimension.
 DIMENSIONS = {
     "browser": ("browser_key", ("browser_family", "browser_version"), DIM_BROWSER_SCHEMA),
     "os": ("os_key", ("os_family", "os_version"), DIM_OS_SCHEMA),
     "tld": ("tld", ("country_name",), DIM_TLD_SCHEMA),
+    "store": (["store_id", "tld"], ("first_day",), DIM_STORE_SCHEMA),
 }

@@ -18,6 +18,7 @@ loads.  Reports filtering one day read one ``date_key`` folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from clickstar.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
-from clickstar.sources.jdbc import append_jdbc, read_jdbc_table
+from clickstar.sources.jdbc import append_jdbc, read_jdbc_partitions, read_jdbc_table
 
 LOAD_ID = "load_id"
 
@@ -44,6 +45,13 @@ def _with_field(schema: T.StructType, name: str) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(name, T.StringType(), True)])
 
 
+def register_star_views(warehouse: ParquetWarehouse | JdbcWarehouse) -> None:
+    """Let SQL statements name the tables fact_event, dim_browser, dim_os and dim_tld of a warehouse."""
+    warehouse.facts().createOrReplaceTempView("fact_event")
+    for name in ("browser", "os", "tld"):
+        warehouse.dimension(name).createOrReplaceTempView(f"dim_{name}")
+
+
 class ParquetWarehouse:
     """The star schema as Parquet folders under one root path."""
 
@@ -149,6 +157,12 @@ class JdbcWarehouse:
     def facts(self) -> DataFrame:
         return read_jdbc_table(self.spark, self.url, self.table("fact_event"), self.properties, FACT_SCHEMA)
 
+    def facts_between(self, first_day: dt.date, last_day: dt.date) -> DataFrame:
+        """The facts of a range of days, both included; the database selects them, one query a day."""
+        days = [first_day + dt.timedelta(n) for n in range((last_day - first_day).days + 1)]
+        where = [f"\"date_key\" = {{d '{day.isoformat()}'}}" for day in days]
+        return read_jdbc_partitions(self.spark, self.url, self.table("fact_event"), self.properties, FACT_SCHEMA, where)
+
     def dimension(self, name: str) -> DataFrame:
         return read_jdbc_table(self.spark, self.url, self.table(f"dim_{name}"), self.properties, DIMENSIONS[name][2])
 

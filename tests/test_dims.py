@@ -33,11 +33,14 @@ def test_null_key_added_once_when_not_stored(spark):
 def test_two_column_key_matching_one_column_is_new(spark):
     stored = spark.createDataFrame([("a", "x")], "k1 string, k2 string")
     batch = spark.createDataFrame([("a", "y"), ("a", "x")], "k1 string, k2 string")
-    from pyspark.sql import functions as F
+    assert [tuple(r) for r in new_members(batch, stored, ["k1", "k2"]).collect()] == [("a", "y")]
 
-    keyed = lambda df: df.withColumn("key", F.concat_ws("\u0000", "k1", "k2"))
-    new = new_members(keyed(batch), keyed(stored), "key").select("k1", "k2").collect()
-    assert [tuple(r) for r in new] == [("a", "y")]
+
+def test_null_matches_null_in_every_key_column(spark):
+    stored = spark.createDataFrame([(None, "x"), ("a", None)], "k1 string, k2 string")
+    batch = spark.createDataFrame([(None, "x"), ("a", None), (None, None), ("", "x")], "k1 string, k2 string")
+    new = {tuple(r) for r in new_members(batch, stored, ["k1", "k2"]).collect()}
+    assert new == {(None, None), ("", "x")}
 
 
 def test_empty_batch_adds_nothing(spark):

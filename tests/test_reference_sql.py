@@ -10,7 +10,7 @@ REFERENCE = reference_queries()
 # The load jobs write a warehouse each; their results are also checked in
 # test_star_load, so here they run on the odd tables only.
 LOADS = {"append_fact_events", "batch_star_load", "stream_star_load", "resume_star_load",
-         "replay_micro_batch", "star_load_jdbc", "stream_dim_accumulate"}
+         "replay_micro_batch", "star_load_jdbc", "stream_dim_accumulate", "export_facts_from_database"}
 
 
 def job_for(name):

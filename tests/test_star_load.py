@@ -140,7 +140,7 @@ def test_new_checkpoint_keeps_earlier_facts(spark, tables, split_log, tmp_path):
 
 def test_jdbc_load_matches_parquet_load(spark, tables, batch_result, tmp_path):
     url = f"jdbc:derby:{tmp_path}/derby;create=true"
-    warehouse = JdbcWarehouse(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    warehouse = JdbcWarehouse(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"})
     assert warehouse.dimension("browser").count() == 0  # a missing table reads as empty
     warehouse.initialize(jobs.stored_facts(spark, tables), {d: jobs.stored_dim(spark, tables, d) for d in DIMS})
     rules, catalog = lookups(spark, tables)
