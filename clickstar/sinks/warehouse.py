@@ -24,10 +24,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from clickstar.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
 from clickstar.sources.jdbc import append_jdbc, read_jdbc_partitions, read_jdbc_table
+from clickstar.sources.tables import read_or_empty
 
 LOAD_ID = "load_id"
 
@@ -63,12 +63,7 @@ class ParquetWarehouse:
         return f"{self.root}/{table}"
 
     def _read(self, table: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-                return self.spark.createDataFrame([], schema)
-            raise
+        return read_or_empty(self.spark, self.path(table), schema)
 
     # -- reads ---------------------------------------------------------------
 

@@ -1,6 +1,8 @@
 """Named Parquet tables in a folder (``<folder>/<name>.parquet``)."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -12,7 +14,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def register_views(spark: SparkSession, tables_dir: str, names: list[str]) -> None:
-    """Expose tables to ``spark.sql`` under their own names."""
-    for name in names:
-        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``; no rows when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -4,9 +4,12 @@ Counts are running totals in Spark's state store, with no watermark: a late
 event still lands in its own day and hour however late it arrives, so state
 holds one counter per (day, hour, product) - bounded by the catalogue and the
 calendar, not by traffic.  Each micro-batch emits only the counters it
-changed (update mode); they are written to a changelog partitioned by batch
-id, so a replayed batch rewrites its own files.  Counts only grow, so the
-current value of a counter is its largest logged value.
+changed (update mode); they are written to a changelog partitioned by stream
+and batch id, so a replayed batch rewrites its own files.  A stream is known by
+its checkpoint.  Its counts only grow, so its current value of a counter is the
+largest that it logged, and the counter's value is the sum over all streams: a
+stream that goes on with a new checkpoint from where another stopped loses
+nothing.  One that reads the same events again needs a changelog of its own.
 """
 
 from __future__ import annotations
@@ -16,6 +19,18 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.times import hour_of_day_of
 from clickstar.operators.topk import top_k_per_group
+from clickstar.sources.tables import read_or_empty
+from clickstar.streaming.star_load import stream_name_for
+
+
+def _log_counts(updated: DataFrame, batch_id: int, stream: str, changelog: str) -> None:
+    logged = updated.withColumn("stream", F.lit(stream)).withColumn("batch_id", F.lit(batch_id))
+    _overwrite_partitions(logged, changelog, "date_key", "stream", "batch_id")
+
+
+def _current_counts(logged: DataFrame, *keys: str) -> DataFrame:
+    per_stream = logged.groupBy(*keys, "stream").agg(F.max("view_count").alias("view_count"))
+    return per_stream.groupBy(*keys).agg(F.sum("view_count").alias("view_count"))
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
@@ -40,8 +55,7 @@ def start_hourly_views(facts_stream: DataFrame, changelog: str, checkpoint: str,
     """Keep hourly product counts in ``changelog``; returns the query."""
 
     def log_batch(updated: DataFrame, batch_id: int) -> None:
-        logged = updated.withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partitions(logged, changelog, "date_key", "batch_id")
+        _log_counts(updated, batch_id, stream_name_for(checkpoint), changelog)
 
     writer = (
         hourly_product_counts(facts_stream)
@@ -55,18 +69,17 @@ def start_hourly_views(facts_stream: DataFrame, changelog: str, checkpoint: str,
 
 
 def read_hourly_views(spark: SparkSession, changelog: str, day: str | None = None) -> DataFrame:
-    """Current hourly counts: the largest logged value of each counter.
+    """Current hourly counts; none when nothing was counted yet.
 
     The changelog is partitioned by day, so asking for one ``day`` reads only
     that day's files.
     """
-    logged = spark.read.schema(
-        "hour_of_day int, product_id string, view_count long, date_key date, batch_id long"
-    ).parquet(changelog)
+    logged = read_or_empty(
+        spark, changelog, "hour_of_day int, product_id string, view_count long, date_key date, stream string, batch_id long"
+    )
     if day is not None:
         logged = logged.where(F.col("date_key") == F.lit(day).cast("date"))
-    counts = logged.groupBy("date_key", "hour_of_day", "product_id").agg(F.max("view_count").alias("view_count"))
-    return counts.select("date_key", "hour_of_day", "product_id", "view_count")
+    return _current_counts(logged, "date_key", "hour_of_day", "product_id")
 
 
 def start_daily_top_products(
@@ -95,14 +108,10 @@ def start_daily_top_products(
             updated.unpersist()
 
     def _rank(updated: DataFrame, batch_id: int) -> None:
-        _overwrite_partitions(updated.withColumn("batch_id", F.lit(batch_id)), changelog, "date_key", "batch_id")
+        _log_counts(updated, batch_id, stream_name_for(checkpoint), changelog)
         touched = updated.select("date_key").distinct()
-        logged = spark.read.schema("product_id string, view_count long, date_key date, batch_id long").parquet(changelog)
-        current = (
-            logged.join(touched, "date_key", "left_semi")
-            .groupBy("date_key", "product_id")
-            .agg(F.max("view_count").alias("view_count"))
-        )
+        logged = read_or_empty(spark, changelog, "product_id string, view_count long, date_key date, stream string, batch_id long")
+        current = _current_counts(logged.join(touched, "date_key", "left_semi"), "date_key", "product_id")
         ranked = top_k_per_group(current, "date_key", "view_count", "product_id", k)
         _overwrite_partitions(ranked.select("rank", "product_id", "view_count", "date_key"), top_path, "date_key")
 
@@ -113,5 +122,5 @@ def start_daily_top_products(
 
 
 def read_daily_top_products(spark: SparkSession, top_path: str) -> DataFrame:
-    ranked = spark.read.schema("rank int, product_id string, view_count long, date_key date").parquet(top_path)
+    ranked = read_or_empty(spark, top_path, "rank int, product_id string, view_count long, date_key date")
     return ranked.select("date_key", "rank", "product_id", "view_count")

@@ -58,3 +58,15 @@ def test_daily_top_products(spark, split_log, tmp_path):
     expected = top_k_per_group(counts, "date_key", "view_count", "product_id", 10).select(
         "date_key", "rank", "product_id", "view_count").collect()
     assert as_multiset(got) == as_multiset(expected)
+
+
+def test_a_new_checkpoint_loses_no_counts(spark, tmp_path):
+    changelog = str(tmp_path / "log")
+    assert live.read_hourly_views(spark, changelog).isEmpty()
+    log = read_broker_log(spark, table_path(data_dir("odd"), "event_log"))
+    for n, part in enumerate([log.where("partition < 3"), log.where("partition >= 3 OR partition IS NULL")]):
+        folder = str(tmp_path / f"part{n}")
+        part.write.parquet(folder)
+        live.start_hourly_views(fact_stream(spark, folder), changelog, str(tmp_path / f"cp{n}"), True).awaitTermination()
+    counted = live.read_hourly_views(spark, changelog).agg(F.sum("view_count")).first()[0]
+    assert counted == batch_facts(spark).where(F.col("product_id").isNotNull()).count()
