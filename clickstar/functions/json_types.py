@@ -40,9 +40,10 @@ _HEX_UNIT = r"00(?:3[0-9]|4[1-6])"
 _HIGH = rf"0044(?:0038|0039|0041|0042){_HEX_UNIT}{_HEX_UNIT}"
 _LOW = rf"0044(?:0043|0044|0045|0046){_HEX_UNIT}{_HEX_UNIT}"
 # An escaped surrogate pair, whole characters only (\G and the lazy prefix of
-# whole units keep matches aligned), not right after a backslash; it is
+# whole units keep matches aligned), after an even number of backslashes; it is
 # wrapped in X ... Y with the escape backslashes and u's dropped.
-_MARK_PAIR = rf"\G((?:[0-9A-F]{{4}})*?)(?<!005C)005C0075({_HIGH})005C0075({_LOW})"
+_EVEN_BACKSLASHES = r"(?=005C0075)(?<=(?<!005C)(?:005C005C){0,100})"
+_MARK_PAIR = rf"\G((?:[0-9A-F]{{4}})*?){_EVEN_BACKSLASHES}005C0075({_HIGH})005C0075({_LOW})"
 _IN_PAIR = r"(?<=X(?:[0-9A-F_]{{4}}){{0,7}}){unit}(?=(?:[0-9A-F_]{{4}}){{0,7}}Y)"
 
 

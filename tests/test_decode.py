@@ -62,11 +62,13 @@ def test_characters_beyond_the_basic_plane_are_kept_in_nested_values(spark):
     texts = [
         '{"id":"a","option":[{"option_id":"1","option_label":"ring \U0001F48D"}]}',
         '{"id":"b","option":{"x":"\U0001F600\U0001F600 and \\\\uD83D\\\\uDE00"}}',
+        '{"id":"d","option":["\\\\\U0001F600"]}',
         '{"id":"c","user_agent":"plain \U0001F600","email":["\U0001F600"]}',
     ]
     got = {r["id"]: r for r in decode_events(records(spark, texts)).collect()}
     assert got["a"]["option"] == '[{"option_id":"1","option_label":"ring \U0001F48D"}]'
     assert got["b"]["option"] == '{"x":"\U0001F600\U0001F600 and \\\\uD83D\\\\uDE00"}'
+    assert got["d"]["option"] == '["\\\\\U0001F600"]'
     assert got["c"]["user_agent"] == "plain \U0001F600"
     assert got["c"]["email"] == '["\U0001F600"]'
 

@@ -18,9 +18,6 @@ SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=list(He
 # Control characters are left out: inside nested values their JSON escapes
 # may differ in letter case (\u001F or \u001f) while meaning the same.
 text = st.text(alphabet=st.characters(exclude_categories=("Cs", "Cc")), max_size=12)
-# Characters beyond U+FFFF are repaired in option only (see the decoder).
-basic_text = st.text(alphabet=st.characters(max_codepoint=0xFFFF, exclude_categories=("Cs", "Cc")), max_size=12)
-
 
 def values(strings):
     scalar = st.one_of(
@@ -35,10 +32,7 @@ def values(strings):
     )
 
 
-# option may nest any text; other fields nest basic-plane text, and any field
-# may hold any text as a plain string.
-field_values = {f: values(text) if f == "option" else st.one_of(text, values(basic_text)) for f in EVENT_FIELDS}
-field_values.update({"ID": values(text), "extra": values(text)})
+field_values = {f: values(text) for f in (*EVENT_FIELDS, "ID", "extra")}
 message = st.fixed_dictionaries({}, optional=field_values)
 
 
