@@ -1,11 +1,13 @@
 """Score texts by how likely their word sequences are, with stupid back-off.
 
-The vocabulary holds every word that makes up at least a 65,536th of the
-corpus (so at most 65,536 words); others count as one unknown word.  Word pairs
-are counted over all texts in a table partitioned by pair, which grows with the
-corpus.  Each document's pairs are joined to it, and their scores summed:
-``count(a b) / count(a)`` for a pair seen often enough, else 0.4 times the
-share of ``b``.
+Words and word pairs are counted over all texts, each in a table partitioned by
+its key, and both tables grow with the corpus.  Every document's pairs are
+joined to their scores, and these are summed: ``count(a b) / count(a)`` for a
+pair seen often enough, else 0.4 times the share of ``b``.
+
+A few words make up most of any text, and would be hot keys.  Words that hold at
+least a 65,536th of the corpus, so at most 65,536 of them, are therefore numbered
+and looked up in a broadcast table; all others are joined by fingerprint.
 """
 
 from __future__ import annotations
@@ -18,74 +20,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.llm.grouping import cut
-from clickstar.llm.words import flat_bytes, split_words, text_pieces
+from clickstar.llm.words import PLACES, flat_bytes, mix, split_words, text_pieces
 
-VOCABULARY = 1 << 16
-ID_BITS = 17
-UNKNOWN, START = 0, VOCABULARY + 1  # word ids; those of the vocabulary lie between
+FREQUENT = 1 << 16
+START = 0  # stands before a text's first word; frequent words follow from 1, fingerprints are negative
 BACKOFF = 0.4
 
 
+def fingerprints(codes: np.ndarray) -> np.ndarray:
+    """Word codes as negative numbers."""
+    return (codes | np.uint64(1 << 63)).view(np.int64)
+
+
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the distinct words of each piece of a partition."""
     for piece in (p for b in batches for p in text_pieces(b, "text")):
-        code, times = np.unique(split_words(*flat_bytes(piece.column("text"))).code, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(times)], ["code", "times"])
+        word, times = np.unique(fingerprints(split_words(*flat_bytes(piece.column("text"))).code), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(times)], ["word", "n"])
 
 
-def pairs_of_texts(vocabulary):
+def pairs_of_texts(frequent):
     """A function for ``mapInArrow``: each text's distinct word pairs and how often it has them.
 
-    The first word is paired with a start mark; a text without words gives one row with a null pair.
+    A text without words gives one row with null words.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary.value  # sorted codes
+        known = frequent.value  # sorted fingerprints
         for piece in (p for b in batches for p in text_pieces(b, "text")):
             words = split_words(*flat_bytes(piece.column("text")))
-            at = np.searchsorted(known, words.code)
-            at[at == len(known)] = 0
-            word = np.where(known[at] == words.code, at + 1, UNKNOWN)
-            before = np.concatenate([[START], word[:-1]]) if len(word) else word
-            before[words.first[:-1][words.counts > 0]] = START
-            key, times = np.unique(words.text_of_word() << 2 * ID_BITS | before << ID_BITS | word, return_counts=True)
+            b = fingerprints(words.code)
+            at = np.minimum(np.searchsorted(known, b), len(known) - 1)
+            b = np.where(known[at] == b, at + 1, b)
+            a = np.concatenate([[START], b[:-1]])[: len(b)]
+            a[words.first[:-1][words.counts > 0]] = START
+            text = words.text_of_word()
+            key = sum(x.astype(np.uint64) * place for x, place in zip((text, a, b), PLACES))
+            _, one, times = np.unique(mix(key), return_index=True, return_counts=True)
             empty = np.flatnonzero(words.counts == 0)
-            text = np.concatenate([key >> 2 * ID_BITS, empty])
-            pair = np.concatenate([key & (1 << 2 * ID_BITS) - 1, empty])
-            missing = np.arange(len(text)) >= len(key)
-            times = np.concatenate([times, np.zeros(len(empty), np.int64)])
-            ids = piece.column("doc_id").take(pa.array(text))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(pair, mask=missing), pa.array(times)], ["doc_id", "pair", "times"])
+            fill = np.zeros(len(empty), np.int64)
+            missing = np.arange(len(one) + len(empty)) >= len(one)
+            columns = [piece.column("doc_id").take(pa.array(np.concatenate([text[one], empty])))]
+            columns += [pa.array(np.concatenate([x[one], fill]), mask=missing) for x in (a, b)]
+            columns += [pa.array(np.concatenate([times, fill]))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "a", "b", "times"])
 
     return run
 
 
-def score_likelihood(docs: DataFrame, least: int = 2) -> DataFrame:
+def score_likelihood(docs: DataFrame, least: int = 2, frequent: int = FREQUENT) -> DataFrame:
     """Score every document by a model of the whole corpus.
 
     ``docs`` needs doc_id and text.  Pairs seen fewer than ``least`` times in
-    the corpus back off.  Returns one row per doc_id: n_words, log_score (the
-    sum over its words) and mean_score (per word, null without words).  Rows
-    that share an id, or have none, are scored together.
+    the corpus back off.  ``frequent`` bounds the broadcast table and changes no
+    score.  Returns one row per doc_id: n_words, log_score (the sum over its
+    words) and mean_score (per word, null without words).  Rows that share an
+    id, or have none, are scored together.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     spark = docs.sparkSession
-    words = cut(docs.select("text").mapInArrow(count_words, "code bigint, times bigint").groupBy("code").agg(F.sum("times").alias("n")))
+    words = cut(docs.select("text").mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     total = words.agg(F.sum("n")).first()[0] or 1
-    table = words.where(F.col("n") * VOCABULARY >= total).toArrow()
-    codes, counts = table["code"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(codes)
-    known = spark.sparkContext.broadcast(codes[order] if len(codes) else np.zeros(1, np.uint64))
-    sizes = [(UNKNOWN, max(1, int(total - counts.sum()))), (START, max(1, docs.count()))]
-    sizes += [(i + 1, int(n)) for i, n in enumerate(counts[order])]
-    sizes = F.broadcast(spark.createDataFrame(sizes, "word int, n bigint"))
-
-    found = docs.mapInArrow(pairs_of_texts(known), "doc_id bigint, pair bigint, times bigint")
-    first, second = F.shiftright("pair", ID_BITS).cast("int"), F.col("pair").bitwiseAND((1 << ID_BITS) - 1).cast("int")
-    pairs = found.where("pair is not null").groupBy("pair").agg(F.sum("times").alias("seen"))
-    pairs = pairs.join(sizes.toDF("a", "n_a"), first == F.col("a")).join(sizes.toDF("b", "n_b"), second == F.col("b"))
-    score = F.when(F.col("seen") >= least, F.col("seen") / F.col("n_a")).otherwise(BACKOFF * F.col("n_b") / total)
-    scored = found.join(pairs.select("pair", F.log(score).alias("score")), "pair", "left")
+    often = F.col("n") * frequent >= total
+    table = words.where(often).sort("word").toArrow()
+    known = spark.sparkContext.broadcast(table["word"].to_numpy() if len(table) else np.zeros(1, np.int64))
+    numbered = [(START, max(1, docs.count())), *enumerate(table["n"].to_pylist(), 1)]
+    numbered = F.broadcast(spark.createDataFrame(numbered, "word bigint, n bigint"))
+
+    found = docs.mapInArrow(pairs_of_texts(known), "doc_id bigint, a bigint, b bigint, times bigint")
+    pairs = found.where("a is not null").groupBy("a", "b").agg(F.sum("times").alias("seen"))
+    kept = F.col("seen") >= least
+    pairs = pairs.withColumn("word", F.when(kept, F.col("a")).otherwise(F.col("b")))  # the one whose count the score needs
+    pairs = pairs.where("word >= 0").join(numbered, "word").unionByName(pairs.where("word < 0").join(words.where(~often), "word"))
+    score = F.when(kept, F.col("seen") / F.col("n")).otherwise(BACKOFF * F.col("n") / total)
+    scored = found.join(pairs.select("a", "b", F.log(score).alias("score")), ["a", "b"], "left")
     summed = scored.groupBy("doc_id").agg(
         F.sum("times").alias("n_words"), F.coalesce(F.sum(F.col("times") * F.col("score")), F.lit(0.0)).alias("log_score")
     )

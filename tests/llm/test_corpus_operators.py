@@ -1,5 +1,6 @@
 """The corpus operators on small, odd tables against plain Python.  All texts are made up for the test."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -156,6 +157,20 @@ def test_likelihood_prefers_frequent_sequences(spark, none):
     assert score_likelihood(none).count() == 0
 
 
+@pytest.mark.parametrize("frequent", [1 << 16, 20])
+def test_likelihood_equals_brute_force(docs, texts, frequent):
+    words = [WORD.findall(t or "") for t in texts]
+    one, two = Counter(w for ws in words for w in ws), Counter(p for ws in words for p in zip([None, *ws], ws))
+    one[None] = len(texts)
+    total = sum(map(len, words))
+    score = lambda a, b: math.log(two[a, b] / one[a] if two[a, b] >= 2 else 0.4 * one[b] / total)
+    got = {r.doc_id: r for r in score_likelihood(docs, frequent=frequent).collect()}
+    assert len(got) == len(texts)
+    for i, ws in enumerate(words):
+        assert got[i].n_words == len(ws)
+        assert got[i].log_score == pytest.approx(sum(score(a, b) for a, b in zip([None, *ws], ws)))
+
+
 def test_preference_pairs_give_both_conversations_back(spark):
     common = [("user", "hi"), ("assistant", "hello"), ("user", None)]
     chosen, rejected = [*common, ("assistant", "good")], [*common, ("assistant", "bad"), ("user", "oh")]
