@@ -24,6 +24,7 @@ from clickstar.llm.words import PLACES, flat_bytes, mix, split_words, text_piece
 
 FREQUENT = 1 << 16
 START = 0  # stands before a text's first word; frequent words follow from 1, fingerprints are negative
+ID_BITS = 31
 BACKOFF = 0.4
 
 
@@ -42,7 +43,9 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def pairs_of_texts(frequent):
     """A function for ``mapInArrow``: each text's distinct word pairs and how often it has them.
 
-    A text without words gives one row with null words.
+    A pair is known by one number: that of its two numbered words, else a negative
+    fingerprint.  Rows are in order, which keeps them small when they are shuffled.
+    A text without words gives one row with a null pair.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,15 +58,18 @@ def pairs_of_texts(frequent):
             a = np.concatenate([[START], b[:-1]])[: len(b)]
             a[words.first[:-1][words.counts > 0]] = START
             text = words.text_of_word()
-            key = sum(x.astype(np.uint64) * place for x, place in zip((text, a, b), PLACES))
-            _, one, times = np.unique(mix(key), return_index=True, return_counts=True)
+            pair = fingerprints(mix(a.astype(np.uint64) * PLACES[0] + b.astype(np.uint64) * PLACES[1]))
+            pair = np.where((a >= 0) & (b >= 0), a << ID_BITS | b, pair)
+            order = np.lexsort((pair, text))
+            new = (np.diff(text[order], prepend=-1) != 0) | (np.diff(pair[order], prepend=0) != 0)
+            one, times = order[new], np.diff(np.flatnonzero(np.append(new, True)))
             empty = np.flatnonzero(words.counts == 0)
             fill = np.zeros(len(empty), np.int64)
             missing = np.arange(len(one) + len(empty)) >= len(one)
             columns = [piece.column("doc_id").take(pa.array(np.concatenate([text[one], empty])))]
-            columns += [pa.array(np.concatenate([x[one], fill]), mask=missing) for x in (a, b)]
+            columns += [pa.array(np.concatenate([x[one], fill]), mask=missing) for x in (pair, a, b)]
             columns += [pa.array(np.concatenate([times, fill]))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "a", "b", "times"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "pair", "a", "b", "times"])
 
     return run
 
@@ -87,13 +93,13 @@ def score_likelihood(docs: DataFrame, least: int = 2, frequent: int = FREQUENT)
     numbered = [(START, max(1, docs.count())), *enumerate(table["n"].to_pylist(), 1)]
     numbered = F.broadcast(spark.createDataFrame(numbered, "word bigint, n bigint"))
 
-    found = docs.mapInArrow(pairs_of_texts(known), "doc_id bigint, a bigint, b bigint, times bigint")
-    pairs = found.where("a is not null").groupBy("a", "b").agg(F.sum("times").alias("seen"))
+    found = docs.mapInArrow(pairs_of_texts(known), "doc_id bigint, pair bigint, a bigint, b bigint, times bigint")
+    pairs = found.where("pair is not null").groupBy("pair").agg(F.sum("times").alias("seen"), F.min("a").alias("a"), F.min("b").alias("b"))
     kept = F.col("seen") >= least
     pairs = pairs.withColumn("word", F.when(kept, F.col("a")).otherwise(F.col("b")))  # the one whose count the score needs
     pairs = pairs.where("word >= 0").join(numbered, "word").unionByName(pairs.where("word < 0").join(words.where(~often), "word"))
     score = F.when(kept, F.col("seen") / F.col("n")).otherwise(BACKOFF * F.col("n") / total)
-    scored = found.join(pairs.select("a", "b", F.log(score).alias("score")), ["a", "b"], "left")
+    scored = found.join(pairs.select("pair", F.log(score).alias("score")), "pair", "left")
     summed = scored.groupBy("doc_id").agg(
         F.sum("times").alias("n_words"), F.coalesce(F.sum(F.col("times") * F.col("score")), F.lit(0.0)).alias("log_score")
     )
