@@ -1,75 +1,112 @@
 """Score texts by how likely their word sequences are, with stupid back-off.
 
-Words and word pairs are counted over all texts, each in a table partitioned by
-its key, and both tables grow with the corpus.  Every document's pairs are
-joined to their scores, and these are summed: ``count(a b) / count(a)`` for a
-pair seen often enough, else 0.4 times the share of ``b``.
-
-A few words make up most of any text, and would be hot keys.  Words that hold at
-least a 65,536th of the corpus, so at most 65,536 of them, are therefore numbered
-and looked up in a broadcast table; all others are joined by fingerprint.
+All words and word pairs of the corpus count.  A pair scores ``count(a b) /
+count(a)`` if it was seen often enough, else 0.4 times the share of ``b``; a
+document's score is the sum over its pairs.
+
+* The 1,023 most frequent words would be hot keys.  Pairs of two of them are
+  counted beforehand (about a million counts at most) and scored where the text is.
+* All other pairs are shuffled once, by pair, or by second word where that is
+  rare.  So a rare word's pairs meet, and add up to its count.
+* Counts of words that hold a 65,536th of the corpus or more, so at most 65,536
+  of them, are broadcast.  The counts of rare first words are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.llm.grouping import cut
-from clickstar.llm.words import PLACES, flat_bytes, mix, split_words, text_pieces
+from clickstar.llm.words import Words, flat_bytes, split_words, text_pieces
 
 FREQUENT = 1 << 16
-START = 0  # stands before a text's first word; frequent words follow from 1, fingerprints are negative
-ID_BITS = 31
+HOT = 1 << 10
+START = 0  # stands before a text's first word; frequent words follow from 1, the most frequent first
 BACKOFF = 0.4
 
 
-def fingerprints(codes: np.ndarray) -> np.ndarray:
-    """Word codes as negative numbers."""
-    return (codes | np.uint64(1 << 63)).view(np.int64)
+def fingerprints(words: Words) -> np.ndarray:
+    """40-bit fingerprints as negative numbers: among a billion different words one in a thousand shares its own."""
+    return ~(words.code >> np.uint64(24)).astype(np.int64)
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the distinct words of each piece of a partition."""
     for piece in (p for b in batches for p in text_pieces(b, "text")):
-        word, times = np.unique(fingerprints(split_words(*flat_bytes(piece.column("text"))).code), return_counts=True)
+        word, times = np.unique(fingerprints(split_words(*flat_bytes(piece.column("text")))), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(times)], ["word", "n"])
 
 
-def pairs_of_texts(frequent):
-    """A function for ``mapInArrow``: each text's distinct word pairs and how often it has them.
+@dataclass
+class FrequentWords:
+    """Counts of the frequent words by number, and how to find a word's number."""
 
-    A pair is known by one number: that of its two numbered words, else a negative
-    fingerprint.  Rows are in order, which keeps them small when they are shuffled.
-    A text without words gives one row with a null pair.
+    known: np.ndarray  # sorted fingerprints
+    number: np.ndarray  # of each
+    counts: np.ndarray  # by number; that of START is the number of texts
+    total: int  # words in the corpus
+
+    def pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First and second word of every pair, by number or fingerprint, and whether both are hot."""
+        b = fingerprints(words)
+        if len(self.known):
+            at = np.minimum(np.searchsorted(self.known, b), len(self.known) - 1)
+            b = np.where(self.known[at] == b, self.number[at], b)
+        a = np.concatenate([[START], b[:-1]])[: len(b)]
+        a[words.first[:-1][words.counts > 0]] = START
+        return a, b, (a >= 0) & (a < HOT) & (b >= 0) & (b < HOT)
+
+
+def count_hot_pairs(frequent):
+    """A function for ``mapInArrow``: how often each pair of two hot words occurs in a partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(HOT * HOT, np.int64)
+        for piece in (p for b in batches for p in text_pieces(b, "text")):
+            a, b, hot = frequent.value.pairs(split_words(*flat_bytes(piece.column("text"))))
+            counts += np.bincount(a[hot] * HOT + b[hot], minlength=HOT * HOT)
+        pair = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(counts[pair])], ["pair", "n"])
+
+    return run
+
+
+def pairs_of_texts(frequent, hot_pairs, least: int):
+    """A function for ``mapInArrow``: the distinct pairs of each text and how often it has them.
+
+    Pairs of hot words come as one row a text, with their summed score; its
+    second word is START and its first a running number.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value  # sorted fingerprints
+        model, done = frequent.value, 0
         for piece in (p for b in batches for p in text_pieces(b, "text")):
-            words = split_words(*flat_bytes(piece.column("text")))
-            b = fingerprints(words.code)
-            at = np.minimum(np.searchsorted(known, b), len(known) - 1)
-            b = np.where(known[at] == b, at + 1, b)
-            a = np.concatenate([[START], b[:-1]])[: len(b)]
-            a[words.first[:-1][words.counts > 0]] = START
-            text = words.text_of_word()
-            pair = fingerprints(mix(a.astype(np.uint64) * PLACES[0] + b.astype(np.uint64) * PLACES[1]))
-            pair = np.where((a >= 0) & (b >= 0), a << ID_BITS | b, pair)
-            order = np.lexsort((pair, text))
-            new = (np.diff(text[order], prepend=-1) != 0) | (np.diff(pair[order], prepend=0) != 0)
-            one, times = order[new], np.diff(np.flatnonzero(np.append(new, True)))
-            empty = np.flatnonzero(words.counts == 0)
-            fill = np.zeros(len(empty), np.int64)
-            missing = np.arange(len(one) + len(empty)) >= len(one)
-            columns = [piece.column("doc_id").take(pa.array(np.concatenate([text[one], empty])))]
-            columns += [pa.array(np.concatenate([x[one], fill]), mask=missing) for x in (pair, a, b)]
-            columns += [pa.array(np.concatenate([times, fill]))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "pair", "a", "b", "times"])
+            words, n = split_words(*flat_bytes(piece.column("text"))), piece.num_rows
+            text, (a, b, hot) = words.text_of_word(), model.pairs(words)
+            seen = hot_pairs.value[a[hot] * HOT + b[hot]]
+            score = np.log(np.where(seen >= least, seen / model.counts[a[hot]], BACKOFF * model.counts[b[hot]] / model.total))
+            sums, times = np.bincount(text[hot], score, minlength=n), np.bincount(text[hot], minlength=n)
+
+            text, a, b = text[~hot], a[~hot], b[~hot]
+            order = np.lexsort((a, b, text))
+            new = np.ones(len(order) + 1, bool)
+            new[1:-1] = np.any([np.diff(x[order]) != 0 for x in (text, a, b)], axis=0)
+            one = order[new[:-1]]
+            columns = [
+                piece.column("doc_id").take(pa.array(np.concatenate([np.arange(n), text[one]]))),
+                pa.array(np.concatenate([np.arange(done, done + n), a[one]])),
+                pa.array(np.concatenate([np.full(n, START), b[one]])),
+                pa.array(np.concatenate([times, np.diff(np.flatnonzero(new))])),
+                pa.array(np.concatenate([sums, np.zeros(len(one))])),
+            ]
+            done += n
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "a", "b", "times", "score"])
 
     return run
 
@@ -78,7 +115,7 @@ def score_likelihood(docs: DataFrame, least: int = 2, frequent: int = FREQUENT)
     """Score every document by a model of the whole corpus.
 
     ``docs`` needs doc_id and text.  Pairs seen fewer than ``least`` times in
-    the corpus back off.  ``frequent`` bounds the broadcast table and changes no
+    the corpus back off.  ``frequent`` bounds the broadcast counts and changes no
     score.  Returns one row per doc_id: n_words, log_score (the sum over its
     words) and mean_score (per word, null without words).  Rows that share an
     id, or have none, are scored together.
@@ -86,21 +123,34 @@ def score_likelihood(docs: DataFrame, least: int = 2, frequent: int = FREQUENT)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     spark = docs.sparkSession
     words = cut(docs.select("text").mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    total = words.agg(F.sum("n")).first()[0] or 1
-    often = F.col("n") * frequent >= total
-    table = words.where(often).sort("word").toArrow()
-    known = spark.sparkContext.broadcast(table["word"].to_numpy() if len(table) else np.zeros(1, np.int64))
-    numbered = [(START, max(1, docs.count())), *enumerate(table["n"].to_pylist(), 1)]
-    numbered = F.broadcast(spark.createDataFrame(numbered, "word bigint, n bigint"))
-
-    found = docs.mapInArrow(pairs_of_texts(known), "doc_id bigint, pair bigint, a bigint, b bigint, times bigint")
-    pairs = found.where("pair is not null").groupBy("pair").agg(F.sum("times").alias("seen"), F.min("a").alias("a"), F.min("b").alias("b"))
-    kept = F.col("seen") >= least
-    pairs = pairs.withColumn("word", F.when(kept, F.col("a")).otherwise(F.col("b")))  # the one whose count the score needs
-    pairs = pairs.where("word >= 0").join(numbered, "word").unionByName(pairs.where("word < 0").join(words.where(~often), "word"))
-    score = F.when(kept, F.col("seen") / F.col("n")).otherwise(BACKOFF * F.col("n") / total)
-    scored = found.join(pairs.select("pair", F.log(score).alias("score")), "pair", "left")
-    summed = scored.groupBy("doc_id").agg(
-        F.sum("times").alias("n_words"), F.coalesce(F.sum(F.col("times") * F.col("score")), F.lit(0.0)).alias("log_score")
+    texts, total = docs.count(), words.agg(F.sum("n")).first()[0] or 1
+    table = words.where(F.col("n") * frequent >= total).sort(F.desc("n"), "word").toArrow()
+    word, counts = table["word"].to_numpy(), np.concatenate([[max(1, texts)], table["n"].to_numpy()]).astype(np.int64)
+    order = np.argsort(word)
+    model = spark.sparkContext.broadcast(FrequentWords(word[order], order + 1, counts, total))
+
+    table = docs.select("text").mapInArrow(count_hot_pairs(model), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    hot_pairs = np.zeros(HOT * HOT, np.int64)
+    hot_pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
+    found = docs.mapInArrow(
+        pairs_of_texts(model, spark.sparkContext.broadcast(hot_pairs), least), "doc_id bigint, a bigint, b bigint, times bigint, score double"
     )
+
+    # Pairs with a frequent second word are spread by their first word as well.
+    found = found.withColumn("spread", F.when(F.col("b") >= 0, F.col("a")).otherwise(0)).repartition("b", "spread")
+    found = found.withColumn("n_b", F.sum("times").over(Window.partitionBy("b", "spread")))
+    found = found.withColumn("seen", F.sum("times").over(Window.partitionBy("b", "spread", "a")))
+    numbered = spark.createDataFrame(list(enumerate(counts.tolist())), "number bigint, n bigint")
+    for side in ("a", "b"):
+        found = found.join(F.broadcast(numbered.toDF(f"_{side}", f"often_{side}")), F.col(side) == F.col(f"_{side}"), "left")
+    kept = F.col("seen") >= least
+    pair_score = F.when(kept, F.col("seen") / F.coalesce("often_a", F.lit(1))).otherwise(BACKOFF * F.coalesce("often_b", "n_b") / total)
+    own = F.col("b") == START
+    # What still lacks the count of a rare first word is keyed by it, the rest by a number that no word has.
+    lacks = F.when(~own & kept & (F.col("a") < 0), F.col("a")).otherwise(F.shiftrightunsigned(F.xxhash64("doc_id"), 1))
+    score = F.when(own, F.col("score")).otherwise(F.col("times") * F.log(pair_score))
+    parts = found.select("doc_id", "times", score.alias("score"), lacks.alias("word"))
+    parts = parts.groupBy("doc_id", "word").agg(F.sum("times").alias("times"), F.sum("score").alias("score"))
+    parts = parts.join(words, "word", "left").withColumn("score", F.col("score") - F.col("times") * F.log(F.coalesce("n", F.lit(1))))
+    summed = parts.groupBy("doc_id").agg(F.sum("times").alias("n_words"), F.sum("score").alias("log_score"))
     return summed.withColumn("mean_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

@@ -157,7 +157,7 @@ def test_likelihood_prefers_frequent_sequences(spark, none):
     assert score_likelihood(none).count() == 0
 
 
-@pytest.mark.parametrize("frequent", [1 << 16, 20])
+@pytest.mark.parametrize("frequent", [1 << 16, 100, 1])
 def test_likelihood_equals_brute_force(docs, texts, frequent):
     words = [WORD.findall(t or "") for t in texts]
     one, two = Counter(w for ws in words for w in ws), Counter(p for ws in words for p in zip([None, *ws], ws))
