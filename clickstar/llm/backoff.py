@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.llm.grouping import cut
-from clickstar.llm.words import Words, flat_bytes, split_words, text_pieces
+from clickstar.llm.words import PIECE, Words, flat_bytes, split_words, text_pieces
 
 FREQUENT = 1 << 16
 HOT = 1 << 10
@@ -38,7 +38,7 @@ def fingerprints(words: Words) -> np.ndarray:
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the distinct words of each piece of a partition."""
-    for piece in (p for b in batches for p in text_pieces(b, "text")):
+    for piece in (p for b in batches for p in text_pieces(b, "text", PIECE)):
         word, times = np.unique(fingerprints(split_words(*flat_bytes(piece.column("text")))), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(times)], ["word", "n"])
 
@@ -68,7 +68,7 @@ def count_hot_pairs(frequent):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(HOT * HOT, np.int64)
-        for piece in (p for b in batches for p in text_pieces(b, "text")):
+        for piece in (p for b in batches for p in text_pieces(b, "text", PIECE)):
             a, b, hot = frequent.value.pairs(split_words(*flat_bytes(piece.column("text"))))
             counts += np.bincount(a[hot] * HOT + b[hot], minlength=HOT * HOT)
         pair = np.flatnonzero(counts)
@@ -86,7 +86,7 @@ def pairs_of_texts(frequent, hot_pairs, least: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, done = frequent.value, 0
-        for piece in (p for b in batches for p in text_pieces(b, "text")):
+        for piece in (p for b in batches for p in text_pieces(b, "text", PIECE)):
             words, n = split_words(*flat_bytes(piece.column("text"))), piece.num_rows
             text, (a, b, hot) = words.text_of_word(), model.pairs(words)
             seen = hot_pairs.value[a[hot] * HOT + b[hot]]
@@ -136,10 +136,10 @@ def score_likelihood(docs: DataFrame, least: int = 2, frequent: int = FREQUENT)
         pairs_of_texts(model, spark.sparkContext.broadcast(hot_pairs), least), "doc_id bigint, a bigint, b bigint, times bigint, score double"
     )
 
-    # Pairs with a frequent second word are spread by their first word as well.
+    # Pairs with a frequent second word are spread by their first word as well.  One sort serves both sums.
     found = found.withColumn("spread", F.when(F.col("b") >= 0, F.col("a")).otherwise(0)).repartition("b", "spread")
-    found = found.withColumn("n_b", F.sum("times").over(Window.partitionBy("b", "spread")))
     found = found.withColumn("seen", F.sum("times").over(Window.partitionBy("b", "spread", "a")))
+    found = found.withColumn("n_b", F.sum("times").over(Window.partitionBy("b", "spread")))
     numbered = spark.createDataFrame(list(enumerate(counts.tolist())), "number bigint, n bigint")
     for side in ("a", "b"):
         found = found.join(F.broadcast(numbered.toDF(f"_{side}", f"often_{side}")), F.col(side) == F.col(f"_{side}"), "left")
