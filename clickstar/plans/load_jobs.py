@@ -74,7 +74,7 @@ def batch_star_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "batch-load")
     warehouse = seeded_warehouse(spark, tables_dir, work)
     rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
-    load_batch(warehouse, jobs.broker_log(spark, tables_dir), rules, catalog, "backfill")
+    load_batch(warehouse, jobs.broker_log(spark, tables_dir), rules, catalog)
     return warehouse.facts()
 
 
@@ -89,14 +89,14 @@ CLIENT_LABELS = (
 def reload_with_new_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after loading the log, then again with rules for monitors and command-line clients.
 
-    The second load has the name of the first, so its facts take their place;
-    one that failed part way can be repeated.
+    A log's facts take the place of those it gave before; a load that failed
+    part way can be repeated.
     """
     work = new_work_dir(spark, "reload")
     warehouse = seeded_warehouse(spark, tables_dir, work)
     rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
     for version in (rules, rules.preceded_by("browser", CLIENT_LABELS)):
-        load_batch(warehouse, jobs.broker_log(spark, tables_dir), version, catalog, "backfill")
+        load_batch(warehouse, jobs.broker_log(spark, tables_dir), version, catalog)
     return warehouse.facts()
 
 
@@ -107,7 +107,7 @@ def sql_reports_after_load_job(
     work = new_work_dir(spark, "sql-reports")
     warehouse = seeded_warehouse(spark, tables_dir, work)
     rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
-    load_batch(warehouse, jobs.broker_log(spark, tables_dir), rules, catalog, "backfill")
+    load_batch(warehouse, jobs.broker_log(spark, tables_dir), rules, catalog)
     register_star_views(warehouse)
     return run_sql_reports(spark, dt.date.fromisoformat(str(day)) if day else None)
 
@@ -215,7 +215,7 @@ def star_load_jdbc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = {name: jobs.stored_dim(spark, tables_dir, name) for name in ("browser", "os", "tld")}
     warehouse.initialize(jobs.stored_facts(spark, tables_dir), stored)
     rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
-    load_batch(warehouse, jobs.broker_log(spark, tables_dir), rules, catalog, "backfill")
+    load_batch(warehouse, jobs.broker_log(spark, tables_dir), rules, catalog)
     return warehouse.facts()
 
 

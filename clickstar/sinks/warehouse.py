@@ -40,6 +40,8 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+FINISHED_LOADS = "table_name string, load_id string"
+
 
 def _with_field(schema: T.StructType, name: str) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(name, T.StringType(), True)])
@@ -135,9 +137,10 @@ class ParquetWarehouse:
 class JdbcWarehouse:
     """The star schema as tables of a relational database reached over JDBC.
 
-    Fact appends are at-least-once: JDBC offers no partition overwrite, so a
-    write retried after a failure may repeat rows.  Dimension rows are still
-    inserted once, because every load first reads the stored keys.
+    The table ``finished_loads`` names every load whose rows were written; such a
+    load is not written again, be it with new labels.  JDBC offers no partition
+    overwrite, so a write retried after a failure may repeat rows.  Dimension
+    rows are inserted once, because every load first reads the stored keys.
     """
 
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str], prefix: str = ""):
@@ -167,11 +170,19 @@ class JdbcWarehouse:
     def append_dimension(self, name: str, rows: DataFrame) -> None:
         append_jdbc(rows.select(*DIMENSIONS[name][2].fieldNames()), self.url, self.table(f"dim_{name}"), self.properties)
 
+    def _append_once(self, name: str, rows: DataFrame, load_id: str) -> None:
+        finished = self.table("finished_loads")
+        load = self.spark.createDataFrame([(name, load_id)], FINISHED_LOADS)
+        loads = read_jdbc_table(self.spark, self.url, finished, self.properties, load.schema)
+        if loads.join(F.broadcast(load), load.columns).isEmpty():
+            append_jdbc(rows, self.url, self.table(name), self.properties)
+            append_jdbc(load, self.url, finished, self.properties)
+
     def write_facts(self, facts: DataFrame, load_id: str, cluster_by_day: bool = False) -> None:
-        append_jdbc(facts.select(*FACT_COLUMNS), self.url, self.table("fact_event"), self.properties)
+        self._append_once("fact_event", facts.select(*FACT_COLUMNS), load_id)
 
     def write_quarantine(self, rejected: DataFrame, load_id: str) -> None:
-        append_jdbc(rejected.select(*QUARANTINE_SCHEMA.fieldNames()), self.url, self.table("quarantine"), self.properties)
+        self._append_once("quarantine", rejected.select(*QUARANTINE_SCHEMA.fieldNames()), load_id)
 
     def initialize(self, facts: DataFrame | None, dims: Mapping[str, DataFrame], load_id: str = "initial") -> None:
         if facts is not None:

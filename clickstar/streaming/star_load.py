@@ -137,16 +137,24 @@ class StarLoader:
             parsed.unpersist()
 
 
-def load_batch(warehouse, records: DataFrame, rules: AgentRules, catalog: DataFrame, load_name: str) -> None:
-    """Backfill: load a bounded set of records as one load named ``load_name``.
+def log_name(records: DataFrame) -> str:
+    """A name for a set of broker records that any other set has not, from their positions and times alone."""
+    position = F.xxhash64("partition", "offset", "timestamp").cast("decimal(20,0)")
+    n, total = records.agg(F.count(F.lit(1)), F.coalesce(F.sum(position), F.lit(0))).first()
+    return f"log-{n:x}-{int(total) % 2**64:016x}"
 
-    Running it again with the same name rewrites the same facts and adds no
-    dimension rows, so the warehouse does not change.  The decoded records are
+
+def load_batch(warehouse, records: DataFrame, rules: AgentRules, catalog: DataFrame) -> None:
+    """Backfill: load a bounded set of records as one load, named after the records.
+
+    Loading the same log again doubles nothing: in files its facts take the place
+    of the earlier ones, in a database the earlier ones stay.  Another log never
+    replaces them; records that two logs share are loaded with each.  The decoded records are
     cached (memory, spilling to disk) while the four tables are written; a log
     too large for that is better loaded by ``start_star_load`` over the stored
     records with ``available_now=True``, which cuts it into bounded batches.
     """
-    StarLoader(warehouse, rules, catalog, load_name, cluster_by_day=True).load(records, 0)
+    StarLoader(warehouse, rules, catalog, log_name(records), cluster_by_day=True).load(records, 0)
 
 
 def start_star_load(

@@ -73,7 +73,7 @@ def run_stream(spark, warehouse, split_log, tables, checkpoint, **kwargs):
 def batch_result(spark, tables, tmp_path_factory):
     warehouse = new_warehouse(spark, tables, str(tmp_path_factory.mktemp("batch")))
     rules, catalog = lookups(spark, tables)
-    load_batch(warehouse, read_broker_log(spark, table_path(tables, "event_log")), rules, catalog, "backfill")
+    load_batch(warehouse, read_broker_log(spark, table_path(tables, "event_log")), rules, catalog)
     return warehouse, snapshot(warehouse)
 
 
@@ -94,10 +94,18 @@ def test_batch_load_adds_every_accepted_record(spark, tables, batch_result):
 def test_batch_load_twice_changes_nothing(spark, tables, batch_result):
     warehouse, before = batch_result
     rules, catalog = lookups(spark, tables)
-    load_batch(warehouse, read_broker_log(spark, table_path(tables, "event_log")), rules, catalog, "backfill")
+    load_batch(warehouse, read_broker_log(spark, table_path(tables, "event_log")), rules, catalog)
     assert snapshot(warehouse) == before
 
 
+def test_batch_loads_of_different_logs_add_up(spark, tables, batch_result, tmp_path):
+    warehouse = new_warehouse(spark, tables, str(tmp_path / "wh"))
+    rules, catalog = lookups(spark, tables)
+    for part in slices(read_broker_log(spark, table_path(tables, "event_log"))):
+        load_batch(warehouse, part, rules, catalog)
+    assert snapshot(warehouse) == batch_result[1]
+
+
 def test_stream_equals_batch(spark, tables, split_log, batch_result, tmp_path):
     warehouse = new_warehouse(spark, tables, str(tmp_path / "wh"))
     run_stream(spark, warehouse, split_log, tables, str(tmp_path / "cp"))
@@ -144,9 +152,11 @@ def test_jdbc_load_matches_parquet_load(spark, tables, batch_result, tmp_path):
     assert warehouse.dimension("browser").count() == 0  # a missing table reads as empty
     warehouse.initialize(jobs.stored_facts(spark, tables), {d: jobs.stored_dim(spark, tables, d) for d in DIMS})
     rules, catalog = lookups(spark, tables)
-    load_batch(warehouse, read_broker_log(spark, table_path(tables, "event_log")), rules, catalog, "backfill")
+    for _ in range(2):  # the second load changes nothing
+        load_batch(warehouse, read_broker_log(spark, table_path(tables, "event_log")), rules, catalog)
     facts, dims, quarantine = batch_result[1]
     assert as_multiset(warehouse.facts().collect()) == facts
+    assert as_multiset(warehouse.quarantine().collect()) == quarantine
     for d in DIMS:
         assert as_multiset(warehouse.dimension(d).collect()) == dims[d]
 
