@@ -289,15 +289,15 @@ def _fact_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live view counts per day, hour and product from a stream, late events included."""
     work = new_work_dir(spark, "hourly-stream")
-    _run(live.start_hourly_views(_fact_stream(spark, tables_dir), f"{work}/changelog", f"{work}/checkpoint", True))
-    return live.read_hourly_views(spark, f"{work}/changelog")
+    _run(live.start_hourly_views(_fact_stream(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint", True))
+    return live.read_hourly_views(spark, f"{work}/counts")
 
 
 def stream_daily_top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's ten most viewed products, kept current by a stream."""
     work = new_work_dir(spark, "top-stream")
     query = live.start_daily_top_products(
-        _fact_stream(spark, tables_dir), f"{work}/changelog", f"{work}/top", f"{work}/checkpoint", 10, True
+        _fact_stream(spark, tables_dir), f"{work}/counts", f"{work}/top", f"{work}/checkpoint", 10, True
     )
     _run(query)
     return live.read_daily_top_products(spark, f"{work}/top")

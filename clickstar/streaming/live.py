@@ -3,13 +3,16 @@
 Counts are running totals in Spark's state store, with no watermark: a late
 event still lands in its own day and hour however late it arrives, so state
 holds one counter per (day, hour, product) - bounded by the catalogue and the
-calendar, not by traffic.  Each micro-batch emits only the counters it
-changed (update mode); they are written to a changelog partitioned by stream
-and batch id, so a replayed batch rewrites its own files.  A stream is known by
-its checkpoint.  Its counts only grow, so its current value of a counter is the
-largest that it logged, and the counter's value is the sum over all streams: a
-stream that goes on with a new checkpoint from where another stopped loses
-nothing.  One that reads the same events again needs a changelog of its own.
+calendar, not by traffic.  Each micro-batch emits only the counters it changed
+(update mode), and the stored counts of the days it touched are written anew.
+
+A day has at most two stored versions, and the older one is overwritten, so a
+batch costs the same however many came before, and one that fails while it
+writes leaves the other version.  Counts only grow: the current value is the
+largest stored, which makes a repeated batch harmless.  A stream is known by its
+checkpoint, and a counter's value is the sum over all streams: one that goes on
+with a new checkpoint from where another stopped loses nothing.  One that reads
+the same events again needs a folder of its own.
 """
 
 from __future__ import annotations
@@ -23,13 +26,33 @@ from clickstar.sources.tables import read_or_empty
 from clickstar.streaming.star_load import stream_name_for
 
 
-def _log_counts(updated: DataFrame, batch_id: int, stream: str, changelog: str) -> None:
-    logged = updated.withColumn("stream", F.lit(stream)).withColumn("batch_id", F.lit(batch_id))
-    _overwrite_partitions(logged, changelog, "date_key", "stream", "batch_id")
+HOURLY = "hour_of_day int, product_id string, view_count long, batch_id long, date_key date, stream string, version int"
+DAILY = HOURLY.removeprefix("hour_of_day int, ")
 
 
-def _current_counts(logged: DataFrame, *keys: str) -> DataFrame:
-    per_stream = logged.groupBy(*keys, "stream").agg(F.max("view_count").alias("view_count"))
+def _stored_days(updated: DataFrame, path: str, schema: str) -> DataFrame:
+    """The stored counts of the days that a micro-batch touched, read from their folders only."""
+    days = [r.date_key for r in updated.select("date_key").distinct().collect()]  # as many as the calendar has, at most
+    touched = F.col("date_key").isin([d for d in days if d is not None])
+    if None in days:
+        touched = touched | F.col("date_key").isNull()
+    return read_or_empty(updated.sparkSession, path, schema).where(F.coalesce(touched, F.lit(False)))
+
+
+def _store_counts(updated: DataFrame, batch_id: int, stream: str, path: str, schema: str) -> None:
+    """Write a new version of the touched days' counts over the older of their two."""
+    stored = _stored_days(updated, path, schema).where(F.col("stream") == stream)
+    latest = stored.groupBy(F.col("date_key").alias("_day")).agg(F.max_by("version", "batch_id").alias("_latest"))
+    keys = [c for c in updated.columns if c != "view_count"]
+    counts = stored.select(updated.columns).unionByName(updated).groupBy(*keys).agg(F.max("view_count").alias("view_count"))
+    counts = counts.join(F.broadcast(latest), F.col("date_key").eqNullSafe(F.col("_day")), "left")
+    version = (1 - F.coalesce("_latest", F.lit(1))).alias("version")
+    rows = counts.select(*updated.columns, F.lit(batch_id).cast("long").alias("batch_id"), F.lit(stream).alias("stream"), version)
+    _overwrite_partitions(rows, path, "date_key", "stream", "version")
+
+
+def _current_counts(stored: DataFrame, *keys: str) -> DataFrame:
+    per_stream = stored.groupBy(*keys, "stream").agg(F.max("view_count").alias("view_count"))
     return per_stream.groupBy(*keys).agg(F.sum("view_count").alias("view_count"))
 
 
@@ -51,16 +74,20 @@ def hourly_product_counts(facts_stream: DataFrame) -> DataFrame:
     )
 
 
-def start_hourly_views(facts_stream: DataFrame, changelog: str, checkpoint: str, available_now: bool = False):
-    """Keep hourly product counts in ``changelog``; returns the query."""
+def start_hourly_views(facts_stream: DataFrame, counts_path: str, checkpoint: str, available_now: bool = False):
+    """Keep hourly product counts at ``counts_path``; returns the query."""
 
-    def log_batch(updated: DataFrame, batch_id: int) -> None:
-        _log_counts(updated, batch_id, stream_name_for(checkpoint), changelog)
+    def store_batch(updated: DataFrame, batch_id: int) -> None:
+        updated = updated.persist()
+        try:
+            _store_counts(updated, batch_id, stream_name_for(checkpoint), counts_path, HOURLY)
+        finally:
+            updated.unpersist()
 
     writer = (
         hourly_product_counts(facts_stream)
         .writeStream.outputMode("update")
-        .foreachBatch(log_batch)
+        .foreachBatch(store_batch)
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -68,32 +95,28 @@ def start_hourly_views(facts_stream: DataFrame, changelog: str, checkpoint: str,
     return writer.start()
 
 
-def read_hourly_views(spark: SparkSession, changelog: str, day: str | None = None) -> DataFrame:
+def read_hourly_views(spark: SparkSession, counts_path: str, day: str | None = None) -> DataFrame:
     """Current hourly counts; none when nothing was counted yet.
 
-    The changelog is partitioned by day, so asking for one ``day`` reads only
+    The counts are partitioned by day, so asking for one ``day`` reads only
     that day's files.
     """
-    logged = read_or_empty(
-        spark, changelog, "hour_of_day int, product_id string, view_count long, date_key date, stream string, batch_id long"
-    )
+    stored = read_or_empty(spark, counts_path, HOURLY)
     if day is not None:
-        logged = logged.where(F.col("date_key") == F.lit(day).cast("date"))
-    return _current_counts(logged, "date_key", "hour_of_day", "product_id")
+        stored = stored.where(F.col("date_key") == F.lit(day).cast("date"))
+    return _current_counts(stored, "date_key", "hour_of_day", "product_id")
 
 
 def start_daily_top_products(
-    facts_stream: DataFrame, changelog: str, top_path: str, checkpoint: str, k: int = 10, available_now: bool = False
+    facts_stream: DataFrame, counts_path: str, top_path: str, checkpoint: str, k: int = 10, available_now: bool = False
 ):
     """Keep each local day's ``k`` most viewed products in ``top_path``.
 
-    A micro-batch logs its changed (day, product) counts, then re-ranks only
-    the days it touched: those days' changelog partitions are read (partition
-    pruning), reduced to current counts, ranked with a per-day limit that
+    A micro-batch stores its changed (day, product) counts, then re-ranks only
+    the days it touched: their counts are ranked with a per-day limit that
     Spark applies before the shuffle, and written over those days' partitions
     of the ranking table.
     """
-    spark = facts_stream.sparkSession
     counts = (
         facts_stream.where(F.col("date_key").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("date_key", "product_id")
@@ -108,10 +131,8 @@ def start_daily_top_products(
             updated.unpersist()
 
     def _rank(updated: DataFrame, batch_id: int) -> None:
-        _log_counts(updated, batch_id, stream_name_for(checkpoint), changelog)
-        touched = updated.select("date_key").distinct()
-        logged = read_or_empty(spark, changelog, "product_id string, view_count long, date_key date, stream string, batch_id long")
-        current = _current_counts(logged.join(touched, "date_key", "left_semi"), "date_key", "product_id")
+        _store_counts(updated, batch_id, stream_name_for(checkpoint), counts_path, DAILY)
+        current = _current_counts(_stored_days(updated, counts_path, DAILY), "date_key", "product_id")
         ranked = top_k_per_group(current, "date_key", "view_count", "product_id", k)
         _overwrite_partitions(ranked.select("rank", "product_id", "view_count", "date_key"), top_path, "date_key")
 

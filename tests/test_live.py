@@ -41,6 +41,8 @@ def test_hourly_views(spark, split_log, tmp_path):
     )
     assert as_multiset(got) == as_multiset(expected)
     day = next(r["date_key"] for r in expected if r["date_key"] is not None)
+    versions = spark.read.parquet(str(tmp_path / "log")).select("date_key", "version").distinct().groupBy("date_key").count()
+    assert versions.agg(F.max("count")).first()[0] == 2  # of four batches
     one_day = live.read_hourly_views(spark, str(tmp_path / "log"), str(day)).collect()
     assert as_multiset(one_day) == as_multiset([r for r in expected if r["date_key"] == day])
 
@@ -61,12 +63,12 @@ def test_daily_top_products(spark, split_log, tmp_path):
 
 
 def test_a_new_checkpoint_loses_no_counts(spark, tmp_path):
-    changelog = str(tmp_path / "log")
-    assert live.read_hourly_views(spark, changelog).isEmpty()
+    counts = str(tmp_path / "log")
+    assert live.read_hourly_views(spark, counts).isEmpty()
     log = read_broker_log(spark, table_path(data_dir("odd"), "event_log"))
     for n, part in enumerate([log.where("partition < 3"), log.where("partition >= 3 OR partition IS NULL")]):
         folder = str(tmp_path / f"part{n}")
         part.write.parquet(folder)
-        live.start_hourly_views(fact_stream(spark, folder), changelog, str(tmp_path / f"cp{n}"), True).awaitTermination()
-    counted = live.read_hourly_views(spark, changelog).agg(F.sum("view_count")).first()[0]
+        live.start_hourly_views(fact_stream(spark, folder), counts, str(tmp_path / f"cp{n}"), True).awaitTermination()
+    counted = live.read_hourly_views(spark, counts).agg(F.sum("view_count")).first()[0]
     assert counted == batch_facts(spark).where(F.col("product_id").isNotNull()).count()
