@@ -209,16 +209,8 @@ def link_texts(words: int, percent: int):
     return run
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
-    """Group documents whose sets of ``words``-word shingles are at least ``percent`` % alike.
-
-    ``docs`` needs doc_id (an integer) and text; other columns are ignored.
-    Returns one row per input row: doc_id, n_shingles and component_id, the
-    smallest doc_id reachable over links.  A null or blank text has no
-    shingles and stands alone; rows without an id get no component and link
-    nothing; rows that share an id count as one document in links.
-    """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def neighbourhoods(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sketches of ``docs`` (doc_id, text), one row per class of equal sets, and the neighbourhood of each linked class."""
     sketches = cut(docs.mapInArrow(sketch_texts(words), SKETCH_SCHEMA))
     classes = (
         sketches.where("doc_id is not null and n_shingles > 0")
@@ -230,7 +222,31 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
     banded = classes.select("id", F.explode("bands").alias("band"))
     cells = in_cells(banded, "band", "id", CELL).select("cell", "id").join(classes.select("id", "sketch"), "id")
     near = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(link_sketches, "a bigint, b bigint")
-    hoods = connected_components(near)
+    return sketches, classes, connected_components(near)
+
+
+def one_of_each_neighbourhood(docs: DataFrame, words: int = 5) -> DataFrame:
+    """The smallest doc_id of every neighbourhood, for statistics in which copies count once.
+
+    Sketches alone decide, so texts that are somewhat less alike than near
+    duplicates may count once too.  Texts without words are left out.
+    """
+    _, classes, hoods = neighbourhoods(docs, words)
+    later = hoods.where("node <> component").select(F.col("node").alias("id"))
+    return classes.join(later, "id", "left_anti").select(F.col("id").alias("doc_id"))
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+    """Group documents whose sets of ``words``-word shingles are at least ``percent`` % alike.
+
+    ``docs`` needs doc_id (an integer) and text; other columns are ignored.
+    Returns one row per input row: doc_id, n_shingles and component_id, the
+    smallest doc_id reachable over links.  A null or blank text has no
+    shingles and stands alone; rows without an id get no component and link
+    nothing; rows that share an id count as one document in links.
+    """
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    sketches, classes, hoods = neighbourhoods(docs, words)
 
     cells = in_cells(hoods, "component", "node", CELL).select("cell", "side", F.col("node").alias("id"))
     texts = cells.join(docs.withColumnRenamed("doc_id", "id"), "id").select("cell", "side", "id", "text")

@@ -112,6 +112,18 @@ def test_quality_statistics(docs, texts, none):
     assert judge_documents(none).count() == 0
 
 
+def test_copies_of_a_clean_text_reject_no_document(spark):
+    # Made-up prose: 400 different texts, 40 of them German, and one German text 200 times over, half with a word added.
+    pick = random.Random(5)
+    words = [sentence(1000 + i, 1) for i in range(400)]
+    prose = lambda: " ".join(pick.choices(words, [1 / (i + 1) for i in range(400)], k=120))
+    rows = [(i, prose(), "de" if i < 40 else "en") for i in range(400)]
+    copied = prose()
+    rows += [(i, copied if i % 2 else f"{copied} {words[i % 400]}", "de") for i in range(400, 600)]
+    rows = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert [r.doc_id for r in judge_documents(rows).where("not kept and not base_failed").collect()] == []
+
+
 def test_mix_reaches_targets_and_never_exceeds_epochs(docs, none):
     weigh = lambda sources: sources.selectExpr("*", "CASE source WHEN 'a' THEN 9 WHEN 'b' THEN 1 ELSE 0 END AS weight")
     sized = docs.selectExpr("doc_id", "source", "cast(length(coalesce(text, '')) as bigint) as size")
