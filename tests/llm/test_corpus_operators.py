@@ -124,6 +124,23 @@ def test_copies_of_a_clean_text_reject_no_document(spark):
     assert [r.doc_id for r in judge_documents(rows).where("not kept and not base_failed").collect()] == []
 
 
+def test_perplexity_equals_brute_force(spark):
+    # Made-up prose of 3,000 words, more than a model of fixed size would tell apart; the last text is a copy.
+    pick = random.Random(6)
+    vocabulary = [f"{sentence(i, 1)}{i}" for i in range(3000)]
+    made = [pick.choices(vocabulary, [1 / (i + 1) for i in range(3000)], k=100) for _ in range(60)]
+    grams = lambda words: Counter(words) + Counter(zip(words, words[1:]))
+    counts = sum(map(grams, made), Counter())
+    rows = spark.createDataFrame([(i, " ".join(w), "en") for i, w in enumerate([*made, made[0]])], "doc_id bigint, text string, lang string")
+    got = {r.doc_id: r.log_perplexity for r in judge_documents(rows).collect()}
+    for i, words in enumerate([*made, made[0]]):
+        others, nats = counts - grams(words), 0
+        for a, b in zip(words, words[1:]):
+            single = max(others[b] - 0.5, 0.5) / 6000
+            nats -= math.log(0.2 * (others[a, b] / others[a] if others[a] else single) + 0.8 * single)
+        assert got[i] == pytest.approx(nats / 99)
+
+
 def test_mix_reaches_targets_and_never_exceeds_epochs(docs, none):
     weigh = lambda sources: sources.selectExpr("*", "CASE source WHEN 'a' THEN 9 WHEN 'b' THEN 1 ELSE 0 END AS weight")
     sized = docs.selectExpr("doc_id", "source", "cast(length(coalesce(text, '')) as bigint) as size")
