@@ -1,10 +1,11 @@
-"""Near-duplicate groups: an exact Jaccard join of word-shingle sets with signature trees.
+"""Near-duplicate groups: a Jaccard join of word-shingle sets with signature trees.
 
 1. One pass over the texts gives each a small sketch: minimum hashes of its
    shingle set, and band keys made of two of them.  Equal sets form one class.
-2. Texts that share a band key and whose sketches agree in at least half the
-   places form a *neighbourhood*.  A pair at the default threshold misses every
-   one of the 16 bands with a chance below two in a million.
+2. Texts that share a band key and whose sketches agree in at least 28 of 64
+   places form a *neighbourhood*.  A pair at the default threshold misses all
+   16 bands or fails that check with a chance below two in a million for both
+   together; all later steps are exact.
 3. Each neighbourhood's whole texts meet in cells of bounded size.  There a
    signature tree finds the pairs: a node holds the OR of its texts' shingle
    bitmaps and their range of sizes, and two nodes are searched only if the
@@ -26,6 +27,7 @@ from clickstar.llm.grouping import connected_components, cut, group_bounds, in_c
 from clickstar.llm.words import mix, text_pieces, text_shingles
 
 HASHES, BANDS = 64, 16
+AGREE = 28  # equal places that sketches of neighbours need
 CELL = 2048  # texts compared in one cell
 FACTORS = np.random.default_rng(7).integers(1, 2**64, HASHES, dtype=np.uint64) | np.uint64(1)
 SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, sketch binary"
@@ -65,7 +67,7 @@ def sketch_texts(words: int):
 
 
 def link_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges that connect the texts of each cell whose sketches agree in half the places or more."""
+    """Edges that connect the texts of each cell whose sketches agree in ``AGREE`` places or more."""
     for table in whole_groups(batches, "cell"):
         ids = table["id"].to_numpy()
         rows = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES)
@@ -77,7 +79,7 @@ def link_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     at = reached.pop()
                 else:
                     at, rest = rest[0], rest[1:]
-                near = (rows[rest] == rows[at]).sum(axis=1) * 2 >= HASHES
+                near = (rows[rest] == rows[at]).sum(axis=1) >= AGREE
                 edges += [(ids[at], ids[i]) for i in rest[near]]
                 reached += rest[near].tolist()
                 rest = rest[~near]

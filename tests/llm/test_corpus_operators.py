@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from clickstar.llm.backoff import score_likelihood
@@ -16,7 +17,7 @@ from clickstar.llm.preferences import format_preferences
 from clickstar.llm.repeats import remove_repeats
 from clickstar.llm.revisits import canonical_url, resolve_revisits
 from clickstar.llm.sharding import assign_shards, shard_documents
-from clickstar.llm.signature_tree import near_duplicate_groups, one_of_each_group
+from clickstar.llm.signature_tree import link_sketches, near_duplicate_groups, one_of_each_group
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, shard string, size string"
@@ -69,6 +70,12 @@ def test_near_duplicates_equal_brute_force(docs, texts, none):
     assert near_duplicate_groups(none).count() == 0
 
 
+def test_sketches_that_agree_in_28_places_are_neighbours():
+    sketches = [bytes(64), bytes(28) + b"x" * 36, b"y" * 37 + bytes(27)]
+    cell = pa.RecordBatch.from_pydict({"cell": [1, 1, 1], "id": [5, 6, 7], "sketch": sketches})
+    assert [b.to_pylist() for b in link_sketches(iter([cell]))] == [[{"a": 5, "b": 6}]]
+
+
 def test_repeated_passages_equal_brute_force(docs, texts, none):
     raw = [(t or "").encode() for t in texts]
     seen = Counter(b[i : i + 200] for b in raw for i in range(len(b) - 199))
