@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from clickstar.llm.backoff import score_likelihood
 from clickstar.llm.contamination import find_contained_items
 from clickstar.llm.factorisation import score_quality
+from clickstar.llm.infilling import infill, restored_text
 from clickstar.llm.mixing import WORD_COUNT, mix_sources
+from clickstar.llm.packing import pack, token_pieces
+from clickstar.llm.periodic import collapse_runs
 from clickstar.llm.perplexity import judge_documents
 from clickstar.llm.positions import with_positions
 from clickstar.llm.repeats import remove_repeats
@@ -77,3 +80,35 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assign_shards(rows, shards=16).select(
         "doc_id", "source", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in training sequences of 1,024 tokens."""
+    pieces = token_pieces(read_table(spark, tables_dir, "documents"))
+    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+# Of the runs by start and period, the first with the greatest exact ratio of length to period.
+MOST_REPEATED = """aggregate(runs, get(runs, 0), (best, r) ->
+    CASE WHEN r.length * best.period > best.length * r.period THEN r ELSE best END)"""
+RUN_LINES = "array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n'), '')"
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document, the most repeated one, and digests of all runs and of the text without repetitions."""
+    found = collapse_runs(docs).withColumn("most", F.expr(MOST_REPEATED))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.expr(RUN_LINES), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document was rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    texts = infill(read_table(spark, tables_dir, "documents"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(F.col("form"), F.col("output")), 256).alias("restored_sha256")
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
