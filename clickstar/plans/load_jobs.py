@@ -19,6 +19,7 @@ from clickstar.functions.times import date_key_of
 from clickstar.operators.decode import decode_events, quarantine_bad_messages
 from clickstar.operators.enrich import enrich_events
 from clickstar.operators.dims import dim_store, new_members
+from clickstar.operators.upkeep import repair_dimensions
 from clickstar.plans import jobs, reports
 from clickstar.plans.sql_reports import run_sql_reports
 from clickstar.runtime import new_work_dir
@@ -196,6 +197,14 @@ def merge_dim_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _after_merge(spark, "store", candidates, stored)
 
 
+def repair_dimensions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three stored dimensions after their repair, in one long table."""
+    warehouse = seeded_warehouse(spark, tables_dir, new_work_dir(spark, "repair"))
+    repair_dimensions(warehouse, jobs.tld_catalog(spark, tables_dir))
+    parts = [jobs.as_dimension_rows(name, warehouse.dimension(name)) for name in ("browser", "os", "tld")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def quarantine_bad_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record that does not decode, written to the quarantine table with its raw text and read back."""
     warehouse = ParquetWarehouse(spark, f"{new_work_dir(spark, 'quarantine')}/warehouse")

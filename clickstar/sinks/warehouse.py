@@ -9,6 +9,13 @@ Parquet layout under ``root``::
     fact_event/date_key=<day>/load_id=<load>/part-*.parquet
     dim_browser/  dim_os/  dim_tld/        (append-only files)
     quarantine/load_id=<load>/part-*.parquet
+    switches/                              (one small file per replacement)
+
+Stored files are replaced without a moment in which rows are missing: the new
+ones are written beside them under a *version* of their own, which readers do
+not see, and then one small file in ``switches`` names the versions that count.  A
+replacement that stops before that file changes nothing.  For facts the version heads the
+name of the load, day by day, so readers still prune by folder.
 
 Facts are written with a dynamic partition overwrite on ``(date_key,
 load_id)``: a load that runs again - a retried or replayed micro-batch -
@@ -19,9 +26,10 @@ loads.  Reports filtering one day read one ``date_key`` folder.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +50,22 @@ QUARANTINE_SCHEMA = T.StructType(
 
 FINISHED_LOADS = "table_name string, load_id string"
 
+# Which version of a table, or of one day of the facts, counts since a switch, and the loads that it took in.
+SWITCHES = "number bigint, table_name string, part string, version string, loads array<string>"
+VERSION_MARK = "~"
+VERSION_OF_LOAD = f"^(r[0-9a-f]{{12}}{VERSION_MARK})?"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # how folders name a NULL day
+
+
+def day_name() -> Column:
+    """A fact's day as the folder of its facts names it."""
+    return F.coalesce(F.col("date_key").cast("string"), F.lit(NO_DAY))
+
+
+def by_day(values: Mapping[str, object]) -> Column:
+    """The value for a fact's day, from a mapping by day name; NULL for other days."""
+    return F.try_element_at(F.create_map(*[F.lit(x) for item in sorted(values.items()) for x in item]), day_name())
+
 
 def _with_field(schema: T.StructType, name: str) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(name, T.StringType(), True)])
@@ -55,28 +79,86 @@ def register_star_views(warehouse: ParquetWarehouse | JdbcWarehouse) -> None:
 
 
 class ParquetWarehouse:
-    """The star schema as Parquet folders under one root path."""
+    """The star schema as Parquet folders under one root path.
+
+    Loads may run at any time; replacements (``rewrite_days``,
+    ``replace_dimensions``) one after another, and none during a load that
+    writes the same days or dimensions.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()  # folders written by this object
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _read(self, table: str, schema: T.StructType) -> DataFrame:
+    def _read(self, table: str, schema: T.StructType | str) -> DataFrame:
         return read_or_empty(self.spark, self.path(table), schema)
 
+    # -- versions ------------------------------------------------------------
+
+    def _versions(self, table: str) -> dict[str, str]:
+        """The version that counts for each replaced part of a table."""
+        switches = self._read("switches", SWITCHES).where(F.col("table_name") == table)
+        last = switches.groupBy("part").agg(F.max(F.struct("number", "version")).alias("last"))
+        return {row["part"]: row["last"]["version"] for row in last.collect()}
+
+    def _switch(self, replaced: list[tuple[str, str, str, list[str]]]) -> None:
+        """Let readers see new versions (table, part, version, loads taken in), all in one step."""
+        number = (self._read("switches", SWITCHES).agg(F.max("number")).first()[0] or 0) + 1
+        rows = self.spark.createDataFrame([(number, *row) for row in replaced], SWITCHES)
+        rows.coalesce(1).write.mode("append").parquet(self.path("switches"))
+
+    def _folders(self, pattern: str) -> set[str]:
+        """The stored folders that match a path pattern under the root."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(pattern))
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return {str(status.getPath()) for status in found or []}
+
+    def _drop_replaced(self, folders: set[str]) -> None:
+        """Delete those replaced folders that this object wrote itself."""
+        for folder in self._made & folders:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._made.remove(folder)
+
+    def _day_version(self) -> Column:
+        """The version that counts for the day of each fact."""
+        versions = self._versions("fact_event")
+        return F.coalesce(by_day(versions), F.lit("")) if versions else F.lit("")
+
     # -- reads ---------------------------------------------------------------
 
+    def _all_facts(self) -> DataFrame:
+        return self._read("fact_event", _with_field(FACT_SCHEMA, LOAD_ID))
+
+    def _current_facts(self) -> DataFrame:
+        # Both sides depend on folder names alone, so replaced files are not even opened.
+        return self._all_facts().where(F.regexp_extract(LOAD_ID, VERSION_OF_LOAD, 1) == self._day_version())
+
     def facts(self) -> DataFrame:
         """The fact table: the 17 fact columns, every load."""
-        return self._read("fact_event", _with_field(FACT_SCHEMA, LOAD_ID)).select(*FACT_COLUMNS)
+        return self._current_facts().select(*FACT_COLUMNS)
+
+    def fact_files(self) -> DataFrame:
+        """The data files of the fact table: day (a name), date_key, path, bytes and facts."""
+        rows = self._current_facts().select(day_name().alias("day"), "date_key", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
+        return rows.groupBy("day", "date_key", "path", "bytes").agg(F.count(F.lit(1)).alias("facts"))
+
+    def replaced_facts(self) -> DataFrame:
+        """Folders of facts that no reader sees any more (date_key, load_id); they may be deleted."""
+        replaced = F.regexp_extract(LOAD_ID, VERSION_OF_LOAD, 1) != self._day_version()
+        return self._all_facts().where(replaced).select("date_key", LOAD_ID).distinct()
+
+    def _dimension_table(self, name: str) -> str:
+        return f"dim_{name}" + "".join(f"-{version}" for version in self._versions(f"dim_{name}").values())
 
     def dimension(self, name: str) -> DataFrame:
         """Stored rows of dimension ``browser``, ``os`` or ``tld``."""
         schema = DIMENSIONS[name][2]
-        return self._read(f"dim_{name}", schema).select(*schema.fieldNames())
+        return self._read(self._dimension_table(name), schema).select(*schema.fieldNames())
 
     def quarantine(self) -> DataFrame:
         return self._read("quarantine", _with_field(QUARANTINE_SCHEMA, LOAD_ID)).select(*QUARANTINE_SCHEMA.fieldNames())
@@ -84,7 +166,21 @@ class ParquetWarehouse:
     # -- writes --------------------------------------------------------------
 
     def append_dimension(self, name: str, rows: DataFrame) -> None:
-        rows.select(*DIMENSIONS[name][2].fieldNames()).write.mode("append").parquet(self.path(f"dim_{name}"))
+        rows.select(*DIMENSIONS[name][2].fieldNames()).write.mode("append").parquet(self.path(self._dimension_table(name)))
+
+    def replace_dimensions(self, dims: Mapping[str, DataFrame]) -> None:
+        """Put new rows in the place of whole dimensions; readers see all of them change in one step."""
+        version = uuid.uuid4().hex[:12]
+        old = [self._dimension_table(name) for name in dims]
+        for name, rows in dims.items():
+            self._write_dimension(f"dim_{name}-{version}", name, rows)
+        self._switch([(f"dim_{name}", "", version, []) for name in dims])
+        self._drop_replaced(set().union(*map(self._folders, old)))
+
+    def _write_dimension(self, table: str, name: str, rows: DataFrame) -> None:
+        earlier = self._folders(table)
+        rows.select(*DIMENSIONS[name][2].fieldNames()).write.mode("overwrite").parquet(self.path(table))
+        self._made |= self._folders(table) - earlier
 
     def write_facts(self, facts: DataFrame, load_id: str, cluster_by_day: bool = False) -> None:
         """Write one load's facts, replacing that load's earlier files if any.
@@ -96,21 +192,56 @@ class ParquetWarehouse:
         on ``id``, and a per-row position breaks ties, so even one id repeated
         on a third of the rows is spread over many tasks.  A micro-batch
         covers a day or two and is written as it is.
+
+        Days that were rewritten since they took this load in keep their facts.
         """
         rows = facts.select(*FACT_COLUMNS)
+        taken_in = self._read("switches", SWITCHES).where(F.array_contains("loads", load_id)).select("part").distinct()
+        closed = [row["part"] for row in taken_in.collect()]
+        if closed:
+            rows = rows.where(~day_name().isin(closed))
         if cluster_by_day:
             rows = (
                 rows.withColumn("_row", F.monotonically_increasing_id())
                 .repartitionByRange("date_key", "id", "_row")
                 .drop("_row")
             )
+        self._write_fact_files(rows.withColumn(LOAD_ID, F.concat(self._day_version(), F.lit(load_id))), load_id)
+
+    def _write_fact_files(self, rows: DataFrame, load_id: str) -> None:
+        folders = f"fact_event/date_key=*/{LOAD_ID}=*{load_id}"
+        earlier = self._folders(folders)
         (
-            rows.withColumn(LOAD_ID, F.lit(load_id))
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date_key", LOAD_ID)
             .parquet(self.path("fact_event"))
         )
+        self._made |= self._folders(folders) - earlier
+
+    def _loads_of(self, days: list[str]) -> dict[str, list[str]]:
+        rows = self._current_facts().where(day_name().isin(days)).groupBy(day_name().alias("day")).agg(F.sort_array(F.collect_set(LOAD_ID)).alias("loads"))
+        return {row["day"]: row["loads"] for row in rows.collect()}
+
+    def rewrite_days(self, days: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change(facts)`` in the place of the facts of some days, given by name.
+
+        The facts keep their days.  Readers see all days change in one step; a run
+        that fails before it changes nothing and can be repeated.  The days take in their
+        loads: one that runs again later leaves them as they are.  Replaced folders
+        are deleted if this object wrote them; ``replaced_facts`` lists the others.
+        """
+        loads = self._loads_of(days)
+        if not loads:
+            return
+        version = f"r{uuid.uuid4().hex[:12]}{VERSION_MARK}"
+        rows = change(self.facts().where(day_name().isin(days)))
+        self._write_fact_files(rows.withColumn(LOAD_ID, F.lit(version)), version)
+        if self._loads_of(days) != loads:
+            raise RuntimeError("another load wrote to these days meanwhile; repeat the replacement")
+        plain = lambda load: load.split(VERSION_MARK, 1)[-1]
+        self._switch([("fact_event", day, version, sorted({plain(x) for x in held} - {""})) for day, held in loads.items()])
+        self._drop_replaced(set().union(*[self._folders(f"fact_event/date_key={day}/{LOAD_ID}={x}") for day, held in loads.items() for x in held]))
 
     def write_quarantine(self, rejected: DataFrame, load_id: str) -> None:
         (
@@ -131,7 +262,7 @@ class ParquetWarehouse:
         if facts is not None:
             self.write_facts(facts, load_id, cluster_by_day=True)
         for name, rows in dims.items():
-            rows.select(*DIMENSIONS[name][2].fieldNames()).write.mode("overwrite").parquet(self.path(f"dim_{name}"))
+            self._write_dimension(f"dim_{name}", name, rows)
 
 
 class JdbcWarehouse:
