@@ -9,6 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# JSON as the standard has it: double quotes only, and no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def followed_by_an_object(text: Column) -> Column:
+    """An array of ``text`` and one more object; it has two elements only if ``text`` is a single JSON value."""
+    return F.concat(F.lit("["), text, F.lit(',{"id":"end"}]'))
+
+
 def field_types_of(text: Column | str, fields: list[str]) -> Column:
     """A struct with the JSON type name of each top-level field of a message.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickstar.functions.json_types import ASTRAL_ESCAPE, is_json_string, restore_astral_characters
+from clickstar.functions.json_types import ASTRAL_ESCAPE, STRICT_JSON, followed_by_an_object, is_json_string, restore_astral_characters
 from clickstar.schema import EVENT_FIELDS, EVENT_SCHEMA
 
 RAW_TEXT = "raw_text"
@@ -33,21 +33,31 @@ MESSAGE = "_message"
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the raw text, the 14 decoded fields and the accepted flag.
 
-    The message is parsed as the only element of an array, so text after the
-    object or a second object is an error.  It is parsed exactly once per
-    record.  The fields come out of a one-element ``inline`` so that filters on them stay above the parse: a
+    The message is parsed as the first of exactly two elements of an array; the
+    second is added here.  A bracket, a second object or any other text after
+    the object ends the array early or makes it longer.  The message is parsed exactly once per
+    record.  The message and its fields come out of a one-element ``inline`` each, so that filters on them stay above the parse: a
     filter pushed below a projection would copy ``from_json`` into the
     condition once per referenced field.
     """
     text = records.withColumn(RAW_TEXT, F.col("value").cast("string"))
-    message = F.from_json(F.concat(F.lit("["), RAW_TEXT, F.lit("]")), T.ArrayType(EVENT_SCHEMA), {"allowSingleQuotes": "false"})
-    message = F.transform(message, _with_raw_nested_text)
+    message = F.from_json(followed_by_an_object(F.col(RAW_TEXT)), T.ArrayType(EVENT_SCHEMA), STRICT_JSON)
     parsed = text.select("*", F.inline(F.array(F.struct(message.alias(MESSAGE)))))
-    only = F.when(F.size(MESSAGE) == 1, F.get(MESSAGE, F.lit(0)))
-    parsed = parsed.select("*", *[only[f].alias(f) for f in EVENT_FIELDS]).drop(MESSAGE)
+    event = F.when(F.size(MESSAGE) == 2, F.get(MESSAGE, F.lit(0)))
+    event = F.when(_may_hold_astral_characters(F.col("value")), _with_raw_nested_text(event)).otherwise(event)
+    parsed = parsed.select("*", F.inline(F.array(event))).drop(MESSAGE)
     return parsed.withColumn(ACCEPTED, _any_field_set())
 
 
+def _may_hold_astral_characters(value: Column) -> Column:
+    """Whether the bytes of a message hold a character beyond U+FFFF, as itself or escaped.
+
+    Few messages do, and only their nested values need a closer look.
+    """
+    signs = [b"\\uD", b"\\ud", *(bytes([first]) for first in range(0xF0, 0xF5))]
+    return reduce(Column.__or__, [F.contains(value, F.lit(sign)) for sign in signs])
+
+
 def _any_field_set() -> Column:
     return reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in EVENT_FIELDS])
 
@@ -62,10 +72,7 @@ def _raw_nested_text(field: Column) -> Column:
 
 
 def _with_raw_nested_text(event: Column) -> Column:
-    """The decoded event with non-ASCII text kept raw in nested values.
-
-    Only an event that holds an escape is looked at field by field.
-    """
+    """The decoded event with non-ASCII text kept raw in nested values."""
     pairs = [F.struct(F.lit(f).alias("name"), event[f].alias("value")) for f in TEXT_FIELDS]
     texts = F.transform(F.array(*pairs), _raw_nested_text)
     # The texts pass through a lambda, which names them once instead of once per field.
@@ -73,8 +80,7 @@ def _with_raw_nested_text(event: Column) -> Column:
         F.array(texts),
         lambda t: F.struct(*[(t[TEXT_FIELDS.index(f)] if f in TEXT_FIELDS else event[f]).alias(f) for f in EVENT_FIELDS]),
     )
-    has_escape = F.concat_ws(" ", *[event[f] for f in TEXT_FIELDS]).contains(ASTRAL_ESCAPE)
-    return F.when(has_escape, repaired[0]).otherwise(event)
+    return F.when(event.isNotNull(), repaired[0])
 
 
 def accepted_events(parsed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.functions.json_types import STRICT_JSON, followed_by_an_object
 from clickstar.functions.times import date_key_of
 from clickstar.schema import FACT_COLUMNS
 
-OPTION_ITEM = "option_id string, option_label string"
-
 
 def fact_event(enriched: DataFrame) -> DataFrame:
     """The 17 fact columns of each enriched event; nothing is filtered.
@@ -25,14 +24,13 @@ def option_items(facts: DataFrame) -> DataFrame:
 
     ``option`` is JSON text: a list gives its object elements with their
     positions in the list, and a lone object counts as a one-element list.
-    Other elements, NULL and any other text give no rows.
+    Other elements, NULL and any other text give no rows, and neither does a
+    text in which an object repeats a key.
     """
-    strict = {"allowSingleQuotes": "false"}
-    alone = F.from_json(F.concat(F.lit("["), F.col("option"), F.lit("]")), "array<string>", strict)
-    whole = facts.select("id", "date_key", F.explode(F.when(F.size(alone) == 1, alone)).alias("value"))
-    elements = F.when(F.col("value").startswith("["), F.from_json("value", "array<string>")).when(
-        F.col("value").startswith("{"), F.array("value")
-    )
-    items = whole.select("id", "date_key", F.posexplode(elements).alias("pos", "element")).where(F.col("element").startswith("{"))
-    item = F.from_json("element", OPTION_ITEM)
-    return items.select("id", "date_key", F.col("pos").cast("int").alias("pos"), item["option_id"].alias("option_id"), item["option_label"].alias("option_label"))
+    parsed = F.from_json(followed_by_an_object(F.col("option")), "array<variant>", STRICT_JSON)
+    values = facts.select("id", "date_key", F.explode(F.when(F.size(parsed) == 2, F.slice(parsed, 1, 1))).alias("value"))
+    is_a = lambda kind, value: F.schema_of_variant(value).startswith(kind)
+    elements = F.when(is_a("ARRAY", "value"), F.col("value").cast("array<variant>")).when(is_a("OBJECT", "value"), F.array("value"))
+    items = values.select("id", "date_key", F.posexplode(elements).alias("pos", "element")).where(is_a("OBJECT", "element"))
+    text = lambda key: F.try_variant_get("element", f"$.{key}", "string").alias(key)
+    return items.select("id", "date_key", F.col("pos").cast("int").alias("pos"), text("option_id"), text("option_label"))

@@ -9,6 +9,7 @@ unless given another ``day`` (``None`` means today).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from clickstar.functions.agents import AgentRules
 from clickstar.functions.sql import register_sql_functions
 from clickstar.functions.times import date_key_of, hour_of_day_of
+from clickstar.functions.urls import page_host_of
 from clickstar.operators import dims, quality
 from clickstar.operators.decode import decode_events, parse_records
 from clickstar.operators.enrich import (
@@ -27,9 +29,11 @@ from clickstar.operators.enrich import (
     enrich_tld as enrich_tld_op,
     enrich_user_agent as enrich_user_agent_op,
     host_labels,
+    label_hosts,
 )
 from clickstar.operators.facts import fact_event as fact_event_op
 from clickstar.operators.facts import option_items as option_items_op
+from clickstar.operators.together import products_viewed_together
 from clickstar.operators.topk import heavy_hitters
 from clickstar.plans import reports, visits
 from clickstar.sources.broker import read_broker_log
@@ -249,12 +253,23 @@ def as_dimension_rows(name: str, df: DataFrame) -> DataFrame:
 
 
 def new_dim_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows the log would add to each stored dimension."""
-    out = None
-    for name, (cand, stored, key) in dimension_candidates(spark, tables_dir).items():
-        rows = as_dimension_rows(name, dims.new_members(cand, stored, key))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    """The rows the log would add to each stored dimension.
+
+    The rows of all three dimensions come out of one list of distinct agents
+    and hosts, so the log is decoded once.
+    """
+    seen = decoded(spark, tables_dir).select("user_agent", page_host_of("current_url").alias("host")).distinct()
+    labelled = label_hosts(enrich_user_agent_op(seen, agent_rules(spark, tables_dir)), tld_catalog(spark, tables_dir), "host")
+    columns = ("dimension", "dim_key", "label", "version")
+    row = lambda name, *values: F.struct(*[v.alias(c) for c, v in zip(columns, (F.lit(name), *values))])
+    rows = F.array(
+        *[row(name, *[F.col(f"{name}_{part}") for part in ("key", "family", "version")]) for name in ("browser", "os")],
+        row("tld", F.col("tld"), F.col("country_name"), F.lit(None).cast("string")),
+    )
+    keys = ["dimension", "dim_key"]
+    found = labelled.select(F.inline(rows)).groupBy(keys).agg(F.min(F.struct("label", "version")).alias("least"))
+    stored = [as_dimension_rows(name, stored_dim(spark, tables_dir, name)) for name in ("browser", "os", "tld")]
+    return dims.new_members(found, reduce(DataFrame.unionByName, stored), keys).select(*keys, "least.*")
 
 
 def count_new_dim_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -450,6 +465,11 @@ def approx_top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitters(facts, "product_id", support=0.01, error=0.001)
 
 
+def products_viewed_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product, the ten products that most of its visitors also looked at."""
+    return products_viewed_together(stored_facts(spark, tables_dir))
+
+
 def top_countries_from_messages_job(
     spark: SparkSession, tables_dir: str, day: str | dt.date | None = MESSAGES_REPORT_DAY
 ) -> DataFrame:

@@ -26,7 +26,7 @@ from clickstar.runtime import new_work_dir
 from clickstar.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
 from clickstar.sinks.warehouse import JdbcWarehouse, ParquetWarehouse, register_star_views
 from clickstar.sources.broker import RECORD_COLUMNS, read_event_stream
-from clickstar.sources.tables import read_table
+from clickstar.sources.tables import read_or_empty, read_table
 from clickstar.streaming import live
 from clickstar.streaming.star_load import StarLoader, load_batch, start_star_load, stream_name_for
 
@@ -165,9 +165,13 @@ def _after_merge(spark: SparkSession, name: str, candidates: DataFrame, stored:
     """A stored dimension after appending the new keys to it; without new keys nothing is written."""
     warehouse = ParquetWarehouse(spark, f"{new_work_dir(spark, 'merge-dimension')}/warehouse")
     warehouse.initialize(None, {name: stored})
-    new = new_members(candidates, warehouse.dimension(name), DIMENSIONS[name][0])
-    if not new.isEmpty():
-        warehouse.append_dimension(name, new)
+    # Kept while it is looked at and written, so that its source is decoded once.
+    new = new_members(candidates, warehouse.dimension(name), DIMENSIONS[name][0]).persist()
+    try:
+        if not new.isEmpty():
+            warehouse.append_dimension(name, new)
+    finally:
+        new.unpersist()
     return warehouse.dimension(name)
 
 
@@ -231,12 +235,16 @@ def star_load_jdbc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_facts(warehouse: JdbcWarehouse, first_day: dt.date, last_day: dt.date, path: str) -> None:
     """Copy a range of days from a database to files partitioned by day.
 
-    Exporting a day again replaces it; other days at ``path`` stay, and so does
-    an exported day that has no facts any more.
+    Exporting a day again replaces it, also by no rows where it has no facts any
+    more; other days at ``path`` stay.
     """
     facts = warehouse.facts_between(first_day, last_day)
+    stored = read_or_empty(warehouse.spark, path, FACT_SCHEMA).where(F.col("date_key").between(first_day, last_day))
+    emptied = [row["date_key"] for row in stored.select("date_key").distinct().join(facts, "date_key", "left_anti").collect()]
     writer = facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("date_key").parquet(path)
+    for day in emptied:
+        facts.drop("date_key").where("false").write.mode("overwrite").parquet(f"{path}/date_key={day}")
 
 
 def export_facts_from_database_job(

@@ -92,15 +92,17 @@ def test_values_of_the_wrong_type_are_counted_as_written(spark):
 
 def test_only_one_strict_json_object_is_a_message(spark):
     # Deliberately malformed messages, made up for the test.
-    texts = ['{"id":"a"} junk', '{"id":"a"}{"id":"b"}', "{'id':'sq'}", '{"id":"a"},{"id":"b"}', '[{"id":"a"}]', '{"id":"ok","time_stamp":"7"}']
+    texts = ['{"id":"a"} junk', '{"id":"a"}{"id":"b"}', "{'id':'sq'}", '{"id":"a"},{"id":"b"}', '[{"id":"a"}]',
+             '{"id":"a"}]', '{"id":"a"}] junk', '{"id":"a"}],[{"id":"b"}', '{"id":NaN}', '{"id":"a","time_stamp":NaN}', '{"id":"ok","time_stamp":"7"}']
     log = records(spark, texts)
-    assert [r.offset for r in decode_events(log).collect()] == [5]
-    assert {r.raw_text for r in quarantine_bad_messages(log).collect()} == set(texts[:5])
+    assert [r.offset for r in decode_events(log).collect()] == [10]
+    assert {r.raw_text for r in quarantine_bad_messages(log).collect()} == set(texts[:10])
 
 
 def test_option_lists_keep_objects_at_their_positions(spark):
     # Deliberately mixed and damaged lists, made up for the test.
-    options = ['[1,{"option_id":"a"}]', '[{"option_id":"a"}] junk', '{"option_id":"b","option_label":"\U0001F600 "}', "[]", "", None, "null"]
+    options = ['[1,{"option_id":"a"}]', '[{"option_id":"a"}] junk', '{"option_id":"b","option_label":"\U0001F600 "}', "[]", "", None, "null",
+               '[{"option_id":"a"}]] junk', '{"option_id":"a"}]', '["{\\"option_id\\":\\"q\\"}"]', '"[{\\"option_id\\":\\"q\\"}]"']
     facts = spark.createDataFrame([(str(i), None, o) for i, o in enumerate(options)], "id string, date_key date, option string")
     got = sorted((r.id, r.pos, r.option_id, r.option_label) for r in option_items(facts).collect())
     assert got == [("0", 1, "a", None), ("2", 0, "b", "\U0001F600 ")]

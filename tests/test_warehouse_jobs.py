@@ -87,5 +87,9 @@ def test_an_export_replaces_its_days_and_keeps_others(spark, tmp_path):
     warehouse.initialize(spark.createDataFrame(rows, FACT_SCHEMA), {})
     for first, last in [(days[0], days[1]), (days[1], days[2]), (days[1], days[2])]:
         load_jobs.export_facts(warehouse, first, last, str(tmp_path / "out"))
-    exported = spark.read.schema(FACT_SCHEMA).parquet(str(tmp_path / "out")).select(*FACT_SCHEMA.fieldNames())
-    assert as_multiset(exported.collect()) == as_multiset(rows[:3])
+    exported = lambda: spark.read.schema(FACT_SCHEMA).parquet(str(tmp_path / "out")).select(*FACT_SCHEMA.fieldNames())
+    assert as_multiset(exported().collect()) == as_multiset(rows[:3])
+    fewer = JdbcWarehouse(spark, f"jdbc:derby:{tmp_path}/later;create=true", properties)
+    fewer.initialize(spark.createDataFrame(rows[1:2], FACT_SCHEMA), {})
+    load_jobs.export_facts(fewer, days[1], days[2], str(tmp_path / "out"))
+    assert as_multiset(exported().collect()) == as_multiset(rows[:2])
