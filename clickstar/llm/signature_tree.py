@@ -227,17 +227,6 @@ def neighbourhoods(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame, D
     return sketches, classes, connected_components(near)
 
 
-def one_of_each_neighbourhood(docs: DataFrame, words: int = 5) -> DataFrame:
-    """The smallest doc_id of every neighbourhood, for statistics in which copies count once.
-
-    Sketches alone decide, so texts that are somewhat less alike than near
-    duplicates may count once too.  Texts without words are left out.
-    """
-    _, classes, hoods = neighbourhoods(docs, words)
-    later = hoods.where("node <> component").select(F.col("node").alias("id"))
-    return classes.join(later, "id", "left_anti").select(F.col("id").alias("doc_id"))
-
-
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles are at least ``percent`` % alike.
 

@@ -131,21 +131,62 @@ def test_copies_of_a_clean_text_reject_no_document(spark):
     assert [r.doc_id for r in judge_documents(rows).where("not kept and not base_failed").collect()] == []
 
 
+def brute_force_chances(texts):
+    """Interpolated modified Kneser-Ney chances of a byte after two others, by the textbook formulas."""
+    strings = ["  " + " ".join(WORD.findall(t)) + " " for t in texts]
+    triples = Counter(s.encode()[i : i + 3] for s in strings for i in range(len(s.encode()) - 2))
+    levels = [triples]
+    while len(levels) < 3:
+        levels.append(Counter(gram[1:] for gram in levels[-1]))
+    off = []
+    for level in levels:
+        n = [sum(c == i for c in level.values()) for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1]) if all(n) else None
+        off.append([min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.01), i - 0.01) for i in (1, 2, 3)] if all(n) else [0.5] * 3)
+
+    def chance(gram, order=0):
+        if order == 3:
+            return 1 / 256
+        level, lower = levels[order], chance(gram[1:], order + 1)
+        same = [c for g, c in level.items() if g[:-1] == gram[:-1]]
+        if not same:
+            return lower
+        take = lambda c: off[order][min(c, 3) - 1]
+        own = level[gram] - take(level[gram]) if gram in level else 0
+        return (own + sum(map(take, same)) * lower) / sum(same)
+
+    return chance
+
+
 def test_perplexity_equals_brute_force(spark):
-    # Made-up prose of 3,000 words, more than a model of fixed size would tell apart; the last text is a copy.
-    pick = random.Random(6)
-    vocabulary = [f"{sentence(i, 1)}{i}" for i in range(3000)]
-    made = [pick.choices(vocabulary, [1 / (i + 1) for i in range(3000)], k=100) for _ in range(60)]
-    grams = lambda words: Counter(words) + Counter(zip(words, words[1:]))
-    counts = sum(map(grams, made), Counter())
-    rows = spark.createDataFrame([(i, " ".join(w), "en") for i, w in enumerate([*made, made[0]])], "doc_id bigint, text string, lang string")
+    # Made-up texts; the model learns from each group of copies once, and judges all.
+    made = [sentence(i, 40) for i in range(30)]
+    rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*made, made[0], made[0]])], "doc_id bigint, text string, lang string")
     got = {r.doc_id: r.log_perplexity for r in judge_documents(rows).collect()}
-    for i, words in enumerate([*made, made[0]]):
-        others, nats = counts - grams(words), 0
-        for a, b in zip(words, words[1:]):
-            single = max(others[b] - 0.5, 0.5) / 6000
-            nats -= math.log(0.2 * (others[a, b] / others[a] if others[a] else single) + 0.8 * single)
-        assert got[i] == pytest.approx(nats / 99)
+    chance, known = brute_force_chances(made), {}
+    for i, text in enumerate([*made, made[0], made[0]]):
+        if i % 5 and i < 30:
+            continue
+        data, words, nats = f"  {text} ".encode(), [], []
+        for j in range(len(data) - 2):
+            gram = data[j : j + 3]
+            nats.append(-math.log(known.setdefault(gram, None) or known.update({gram: chance(gram)}) or known[gram]))
+            if gram.endswith(b" "):
+                words.append(sum(nats) / len(nats))
+                nats = []
+        assert got[i] == pytest.approx(sorted(words)[len(words) // 2], rel=1e-5)
+
+
+def test_gibberish_is_rejected_and_prose_with_a_quotation_stays(spark):
+    # Made-up prose of common words, words of stray letters and symbols, and prose with a long key in it.
+    pick = random.Random(8)
+    words = [sentence(2000 + i, 1) for i in range(300)]
+    prose = lambda n: " ".join(pick.choices(words, [1 / (i + 1) for i in range(300)], k=n))
+    rows = [(i, prose(150), "en") for i in range(300)]
+    rows += [(1000 + i, " ".join("".join(pick.choices("zqxkvwj#%&$*|", k=6)) for _ in range(150)), "en") for i in range(10)]
+    rows += [(2000 + i, prose(100) + " " + "".join(pick.choices("0123456789XYZ", k=300)) + " " + prose(50), "en") for i in range(10)]
+    rejected = {r.doc_id for r in judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).where("not kept and not base_failed").collect()}
+    assert rejected == set(range(1000, 1010))
 
 
 def test_mix_reaches_targets_and_never_exceeds_epochs(docs, none):
