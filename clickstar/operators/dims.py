@@ -78,6 +78,25 @@ def dim_store(facts: DataFrame) -> DataFrame:
     return facts.groupBy("store_id", "tld").agg(F.min("date_key").alias("first_day"))
 
 
+def names_with_days(older: DataFrame, newer: DataFrame, change_day: str) -> DataFrame:
+    """Country names with the days on which they hold: those of ``newer`` from ``change_day`` on, those of ``older`` before.
+
+    Both tables need tld and country_name.  Returns tld, country_name, first_day and
+    last_day, NULL where the name has no first or last day.  A domain that one table
+    lacks, or that both name alike, has one row.
+    """
+    old = dedup_by_key(older, "tld", ["country_name"]).select("tld", F.struct("country_name").alias("_old"))
+    new = dedup_by_key(newer, "tld", ["country_name"]).select("tld", F.struct("country_name").alias("_new"))
+    name = lambda source, first, last: F.struct(
+        F.coalesce(*source)["country_name"].alias("country_name"), first.cast("date").alias("first_day"), last.cast("date").alias("last_day")
+    )
+    always, change = F.lit(None), F.lit(change_day).cast("date")
+    renamed = F.array(name([F.col("_old")], always, F.date_sub(change, 1)), name([F.col("_new")], change, always))
+    one = F.array(name([F.col("_new"), F.col("_old")], always, always))
+    names = F.when(F.col("_old") != F.col("_new"), renamed).otherwise(one)
+    return old.join(new, "tld", "full").select("tld", F.inline(names))
+
+
 def dim_date(facts: DataFrame) -> DataFrame:
     """Calendar rows for every day from the first to the last ``date_key``.
 

@@ -158,3 +158,15 @@ def stale_dim_tld_rows(stored_tld: DataFrame, catalog: DataFrame) -> DataFrame:
     return joined.where(~F.col("country_name").eqNullSafe(F.col("catalog_country"))).select(
         "tld", F.col("country_name").alias("stored_country"), "catalog_country"
     )
+
+
+def differing_rows(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows whose number differs between two tables with the same columns, with both numbers.
+
+    NULL equals NULL.  Each side is counted before the shuffle, so repeated
+    rows cost nothing; equal tables give no rows.  An altered row gives two: as
+    expected and as found.
+    """
+    sides = expected.withColumn("_side", F.lit(0)).unionByName(found.withColumn("_side", F.lit(1)))
+    count = lambda side: F.count(F.when(F.col("_side") == side, 1))
+    return sides.groupBy(expected.columns).agg(count(0).alias("expected"), count(1).alias("found")).where("expected <> found")

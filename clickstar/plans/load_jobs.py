@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickstar.functions.times import date_key_of
 from clickstar.operators.decode import decode_events, quarantine_bad_messages
 from clickstar.operators.enrich import enrich_events
-from clickstar.operators.dims import dim_store, new_members
+from clickstar.operators.dims import dim_store, names_with_days, new_members
 from clickstar.operators.upkeep import repair_dimensions
 from clickstar.plans import jobs, reports
 from clickstar.plans.sql_reports import run_sql_reports
@@ -258,6 +258,24 @@ def export_facts_from_database_job(
     return spark.read.schema(FACT_SCHEMA).parquet(f"{work}/facts").select(*FACT_COLUMNS)
 
 
+def country_names_over_time_job(spark: SparkSession, tables_dir: str, change_day: str = "2025-02-15") -> DataFrame:
+    """Views per day and domain; countries keep their stored name before ``change_day`` and have the catalog's from then on."""
+    path = f"{new_work_dir(spark, 'country-names')}/names"
+    names_with_days(jobs.stored_dim(spark, tables_dir, "tld"), jobs.tld_catalog(spark, tables_dir), change_day).write.parquet(path)
+    return reports.views_by_dated_country(jobs.stored_facts(spark, tables_dir), spark.read.parquet(path))
+
+
+FEBRUARY_WEEKS = [("2025-02-03", "2025-02-09"), ("2025-02-10", "2025-02-16"), ("2025-02-03", "2025-02-16")]
+
+
+def visitors_in_period_job(spark: SparkSession, tables_dir: str, periods: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Different visitors per country in ranges of days (by default two weeks and both together), from stored daily sketches."""
+    path = f"{new_work_dir(spark, 'visitors')}/daily"
+    sketches = reports.daily_visitor_sketches(jobs.stored_facts(spark, tables_dir), jobs.stored_dim(spark, tables_dir, "tld"))
+    sketches.write.partitionBy("date_key").parquet(path)
+    return reports.visitors_in_period(spark.read.parquet(path), periods or FEBRUARY_WEEKS)
+
+
 def _file_sink(df: DataFrame, path: str, checkpoint: str) -> None:
     query = (
         df.writeStream.format("parquet")

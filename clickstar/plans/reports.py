@@ -173,3 +173,33 @@ def referrer_host_views(facts: DataFrame) -> DataFrame:
     """
     referred = facts.where(F.col("referrer_url").isNotNull() & (F.col("referrer_url") != ""))
     return referred.groupBy("date_key", page_host_of("referrer_url").alias("referrer_host")).agg(_views())
+
+
+def views_by_dated_country(facts: DataFrame, names: DataFrame) -> DataFrame:
+    """Views per day and domain with the country name that held on the day; a fact without a day takes the latest name.
+
+    ``names`` is a table of ``names_with_days``.
+    """
+    views = facts.groupBy("date_key", "tld").agg(_views())
+    day = F.coalesce("date_key", F.lit("9999-12-31").cast("date"))
+    holds = (day >= F.coalesce("first_day", day)) & (day <= F.coalesce("last_day", day))
+    names = bounded_broadcast(names.withColumnRenamed("tld", "_tld"))
+    return views.join(names, (F.col("tld") == F.col("_tld")) & holds, "left").select("date_key", "tld", "country_name", "view_count")
+
+
+def daily_visitor_sketches(facts: DataFrame, dim_tld: DataFrame) -> DataFrame:
+    """One sketch of the different devices per day and country, of at most 16 KB however many they are."""
+    seen = _with_country(facts.where("device_id IS NOT NULL AND date_key IS NOT NULL").select("date_key", "tld", "device_id"), dim_tld)
+    return seen.groupBy("date_key", "country_name").agg(F.hll_sketch_agg("device_id", F.lit(14)).alias("visitors"))
+
+
+def visitors_in_period(sketches: DataFrame, periods: list[tuple[str, str]]) -> DataFrame:
+    """Different visitors per country in ranges of days, both ends included, from ``daily_visitor_sketches`` alone.
+
+    A device counts once per range and country, whatever its days.  The
+    standard error is below 1 %.
+    """
+    ranges = F.array(*[F.struct(F.lit(a).cast("date").alias("first_day"), F.lit(b).cast("date").alias("last_day")) for a, b in periods])
+    rows = sketches.select("*", F.inline(ranges)).where(F.col("date_key").between(F.col("first_day"), F.col("last_day")))
+    merged = rows.groupBy("first_day", "last_day", "country_name").agg(F.hll_union_agg("visitors").alias("visitors"))
+    return merged.withColumn("visitors", F.hll_sketch_estimate("visitors"))
