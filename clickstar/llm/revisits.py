@@ -44,7 +44,7 @@ def latest_response_before(records: DataFrame) -> DataFrame:
     """
     order = ["url", "time"]
     rows = cut(records.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
-    response = F.when(F.col("is_response") & F.col("url").isNotNull(), F.struct("time", "record_id", "headers"))
+    response = F.when(F.col("is_response") & F.col("url").isNotNull() & F.col("time").isNotNull(), F.struct("time", "record_id", "headers"))
     inside = Window.partitionBy("_part", "url").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
     parts = Window.partitionBy("url").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     last = rows.groupBy("_part", "url").agg(F.max(response).alias("_last")).withColumn("_before", F.max("_last").over(parts))
@@ -64,6 +64,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Outcomes: ``resolved``; ``changed`` if the validators differ (ETag, weakly
     compared, else Last-Modified); ``unverified`` if the two share no
     validator; ``missing`` without an earlier response, or with a null url or date.
+    A response without a date is earlier than none.
     Headers are merged only for resolved records and null otherwise.  Of
     responses with one time the largest record_id counts; repeated revisits
     are each resolved.

@@ -270,9 +270,11 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (4, "a.org/x?a=2&b=1", at(3), False, [("ETag", '"2"')]),
         (5, "a.org/x?a=2&b=1", at(4), False, None),
         (6, None, at(4), False, [("ETag", '"2"')]),
+        (7, "a.org/dateless", None, True, [("ETag", '"3"')]),
+        (8, "a.org/dateless", at(5), False, [("ETag", '"3"')]),
     ]
     rows = spark.createDataFrame(rows, "record_id int, url string, date string, is_response boolean, headers array<struct<name string, value string>>")
     got = {r.record_id: r for r in resolve_revisits(rows.withColumn("date", rows["date"].cast("timestamp"))).collect()}
-    assert {k: (r.refers_to, r.outcome) for k, r in got.items()} == {2: (1, "resolved"), 4: (1, "changed"), 5: (3, "unverified"), 6: (None, "missing")}
+    assert {k: (r.refers_to, r.outcome) for k, r in got.items()} == {2: (1, "resolved"), 4: (1, "changed"), 5: (3, "unverified"), 6: (None, "missing"), 8: (None, "missing")}
     assert {h.name: h.value for h in got[2].headers} == {"etag": 'W/"1"', "content-length": "9", "age": "2"}
     assert rows.select(canonical_url(rows["url"])).first()[0] == "a.org/x?a=2&b=1"
