@@ -222,16 +222,41 @@ def _embedded_database(spark: SparkSession, work: str) -> JdbcWarehouse:
     return JdbcWarehouse(spark, f"jdbc:derby:{work}/derby;create=true", properties)
 
 
+def _seed_database(spark: SparkSession, tables_dir: str, warehouse: JdbcWarehouse) -> None:
+    stored = {name: jobs.stored_dim(spark, tables_dir, name) for name in ("browser", "os", "tld")}
+    warehouse.initialize(jobs.stored_facts(spark, tables_dir), stored)
+
+
 def star_load_jdbc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill into an embedded Derby database created in the work folder."""
     warehouse = _embedded_database(spark, new_work_dir(spark, "jdbc-load"))
-    stored = {name: jobs.stored_dim(spark, tables_dir, name) for name in ("browser", "os", "tld")}
-    warehouse.initialize(jobs.stored_facts(spark, tables_dir), stored)
+    _seed_database(spark, tables_dir, warehouse)
     rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
     load_batch(warehouse, jobs.broker_log(spark, tables_dir), rules, catalog)
     return warehouse.facts()
 
 
+def reload_database_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The facts of a database after a load that failed once its facts were written, its repetition, and a load under new rules."""
+    warehouse = _embedded_database(spark, new_work_dir(spark, "jdbc-reload"))
+    _seed_database(spark, tables_dir, warehouse)
+    rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
+    log = jobs.broker_log(spark, tables_dir)
+
+    def stop_after_facts(table: str) -> None:
+        if table == "fact_event":
+            raise InjectedStop("stopped after the facts were written")
+
+    warehouse.before_commit = stop_after_facts
+    try:
+        load_batch(warehouse, log, rules, catalog)
+    except InjectedStop:
+        warehouse.before_commit = None
+    for version in (rules, rules.preceded_by("browser", CLIENT_LABELS)):
+        load_batch(warehouse, log, version, catalog)
+    return warehouse.facts()
+
+
 def export_facts(warehouse: JdbcWarehouse, first_day: dt.date, last_day: dt.date, path: str) -> None:
     """Copy a range of days from a database to files partitioned by day.
 

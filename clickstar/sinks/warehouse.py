@@ -26,15 +26,16 @@ loads.  Reports filtering one day read one ``date_key`` folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickstar.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
-from clickstar.sources.jdbc import append_jdbc, read_jdbc_partitions, read_jdbc_table
+from clickstar.sources.jdbc import jdbc_columns, quoted, read_jdbc_partitions, read_jdbc_table, transaction, write_jdbc
 from clickstar.sources.tables import read_or_empty
 
 LOAD_ID = "load_id"
@@ -48,7 +49,7 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-FINISHED_LOADS = "table_name string, load_id string"
+LOAD_ID_TYPE = "VARCHAR(200)"  # in a database, where it is compared
 
 # Which version of a table, or of one day of the facts, counts since a switch, and the loads that it took in.
 SWITCHES = "number bigint, table_name string, part string, version string, loads array<string>"
@@ -268,52 +269,108 @@ class ParquetWarehouse:
 class JdbcWarehouse:
     """The star schema as tables of a relational database reached over JDBC.
 
-    The table ``finished_loads`` names every load whose rows were written; such a
-    load is not written again, be it with new labels.  JDBC offers no partition
-    overwrite, so a write retried after a failure may repeat rows.  Dimension
-    rows are inserted once, because every load first reads the stored keys.
+    Facts and quarantined records carry their load in a column ``load_id``; rows
+    that were there before it have none and are never touched.  A load's
+    rows first go to a table of their own, in parallel.  One database transaction
+    then puts them in the place of that load's earlier rows, so a load that fails
+    anywhere can be repeated, and one that runs again with new labels replaces
+    its own facts only.  Dimension rows are inserted once, because every load
+    first reads the stored keys.
+
+    ``before_commit`` is called with the table's name when a transaction has made
+    its changes; an error that it raises undoes them.
     """
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str], prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str],
+        prefix: str = "",
+        before_commit: Callable[[str], None] | None = None,
+    ):
         self.spark = spark
         self.url = url
         self.properties = dict(properties)
         self.prefix = prefix
+        self.before_commit = before_commit
 
     def table(self, name: str) -> str:
         return f"{self.prefix}{name}"
 
+    def _quoted(self, column: str) -> str:
+        return quoted(self.spark, self.url, column)
+
+    def _columns(self, table: str) -> list[str]:
+        return jdbc_columns(self.spark, self.url, table, self.properties)
+
+    def _read(self, table: str, schema: T.StructType) -> DataFrame:
+        return read_jdbc_table(self.spark, self.url, table, self.properties, schema)
+
     def facts(self) -> DataFrame:
-        return read_jdbc_table(self.spark, self.url, self.table("fact_event"), self.properties, FACT_SCHEMA)
+        """The fact table; each of its days is read by a task of its own."""
+        table = self.table("fact_event")
+        if not self._columns(table):
+            return self.spark.createDataFrame([], FACT_SCHEMA)
+        days = self._read(f"(SELECT DISTINCT {self._quoted('date_key')} FROM {table}) stored_days", T.StructType([FACT_SCHEMA["date_key"]]))
+        return self._facts_of([row["date_key"] for row in days.collect()])
+
+    def _facts_of(self, days: list[dt.date | None]) -> DataFrame:
+        column = self._quoted("date_key")
+        where = [f"{column} IS NULL" if day is None else f"{column} = {{d '{day.isoformat()}'}}" for day in days]
+        return read_jdbc_partitions(self.spark, self.url, self.table("fact_event"), self.properties, FACT_SCHEMA, where)
 
     def facts_between(self, first_day: dt.date, last_day: dt.date) -> DataFrame:
         """The facts of a range of days, both included; the database selects them, one query a day."""
-        days = [first_day + dt.timedelta(n) for n in range((last_day - first_day).days + 1)]
-        where = [f"\"date_key\" = {{d '{day.isoformat()}'}}" for day in days]
-        return read_jdbc_partitions(self.spark, self.url, self.table("fact_event"), self.properties, FACT_SCHEMA, where)
+        return self._facts_of([first_day + dt.timedelta(n) for n in range((last_day - first_day).days + 1)])
 
     def dimension(self, name: str) -> DataFrame:
-        return read_jdbc_table(self.spark, self.url, self.table(f"dim_{name}"), self.properties, DIMENSIONS[name][2])
+        return self._read(self.table(f"dim_{name}"), DIMENSIONS[name][2])
 
     def quarantine(self) -> DataFrame:
-        return read_jdbc_table(self.spark, self.url, self.table("quarantine"), self.properties, QUARANTINE_SCHEMA)
+        return self._read(self.table("quarantine"), QUARANTINE_SCHEMA)
 
     def append_dimension(self, name: str, rows: DataFrame) -> None:
-        append_jdbc(rows.select(*DIMENSIONS[name][2].fieldNames()), self.url, self.table(f"dim_{name}"), self.properties)
+        write_jdbc(rows.select(*DIMENSIONS[name][2].fieldNames()), self.url, self.table(f"dim_{name}"), self.properties)
 
-    def _append_once(self, name: str, rows: DataFrame, load_id: str) -> None:
-        finished = self.table("finished_loads")
-        load = self.spark.createDataFrame([(name, load_id)], FINISHED_LOADS)
-        loads = read_jdbc_table(self.spark, self.url, finished, self.properties, load.schema)
-        if loads.join(F.broadcast(load), load.columns).isEmpty():
-            append_jdbc(rows, self.url, self.table(name), self.properties)
-            append_jdbc(load, self.url, finished, self.properties)
+    def _prepare(self, name: str, schema: T.StructType) -> None:
+        """Create a table that is missing, or add the column of loads to one that lacks it."""
+        table, with_load = self.table(name), _with_field(schema, LOAD_ID)
+        stored = self._columns(table)
+        if LOAD_ID in stored:
+            return
+        if not stored:
+            write_jdbc(self.spark.createDataFrame([], with_load), self.url, table, self.properties, column_types=f"{LOAD_ID} {LOAD_ID_TYPE}")
+        index = f"{table.replace('.', '_')}_by_load"
+        with transaction(self.spark, self.url, self.properties) as run:
+            if stored:
+                run(f"ALTER TABLE {table} ADD COLUMN {self._quoted(LOAD_ID)} {LOAD_ID_TYPE}")
+            run(f"CREATE INDEX {index} ON {table} ({self._quoted(LOAD_ID)})")
+
+    def _replace_load(self, name: str, rows: DataFrame, load_id: str) -> None:
+        """Put rows in the place of those that the load wrote to the table before."""
+        self._prepare(name, rows.schema)
+        table = self.table(name)
+        incoming = f"{table}_{hashlib.sha256(load_id.encode()).hexdigest()[:8]}"
+        sent = Observation()
+        rows = rows.withColumn(LOAD_ID, F.lit(load_id)).observe(sent, F.count(F.lit(1)).alias("rows"))
+        write_jdbc(rows, self.url, incoming, self.properties, "overwrite", f"{LOAD_ID} {LOAD_ID_TYPE}")
+        columns = ", ".join(map(self._quoted, rows.columns))
+        with transaction(self.spark, self.url, self.properties) as run:
+            run(f"DELETE FROM {table} WHERE {self._quoted(LOAD_ID)} = '{load_id}'")
+            added = run(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {incoming}")
+            if added != sent.get["rows"]:  # a task that was lost after its rows arrived has sent them twice
+                raise RuntimeError(f"{added} rows of {name} arrived instead of {sent.get['rows']}; repeat the load")
+            if self.before_commit is not None:
+                self.before_commit(name)
+        with transaction(self.spark, self.url, self.properties) as run:
+            run(f"DROP TABLE {incoming}")
 
     def write_facts(self, facts: DataFrame, load_id: str, cluster_by_day: bool = False) -> None:
-        self._append_once("fact_event", facts.select(*FACT_COLUMNS), load_id)
+        self._replace_load("fact_event", facts.select(*FACT_COLUMNS), load_id)
 
     def write_quarantine(self, rejected: DataFrame, load_id: str) -> None:
-        self._append_once("quarantine", rejected.select(*QUARANTINE_SCHEMA.fieldNames()), load_id)
+        self._replace_load("quarantine", rejected.select(*QUARANTINE_SCHEMA.fieldNames()), load_id)
 
     def initialize(self, facts: DataFrame | None, dims: Mapping[str, DataFrame], load_id: str = "initial") -> None:
         if facts is not None:

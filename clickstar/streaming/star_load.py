@@ -147,9 +147,8 @@ def log_name(records: DataFrame) -> str:
 def load_batch(warehouse, records: DataFrame, rules: AgentRules, catalog: DataFrame) -> None:
     """Backfill: load a bounded set of records as one load, named after the records.
 
-    Loading the same log again doubles nothing: in files its facts take the place
-    of the earlier ones, in a database the earlier ones stay.  Another log never
-    replaces them; records that two logs share are loaded with each.  The decoded records are
+    Loading the same log again doubles nothing: its facts take the place of the
+    earlier ones.  Another log never replaces them; records that two logs share are loaded with each.  The decoded records are
     cached (memory, spilling to disk) while the four tables are written; a log
     too large for that is better loaded by ``start_star_load`` over the stored
     records with ``available_now=True``, which cuts it into bounded batches.

@@ -1,5 +1,6 @@
 """Star-schema loads: stream equals batch, replays and restarts change nothing."""
 
+import datetime as dt
 import time
 
 import pytest
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.agents import AgentRules
 from clickstar.plans import jobs, load_jobs
+from clickstar.schema import FACT_SCHEMA
 from clickstar.sinks.warehouse import JdbcWarehouse, ParquetWarehouse
 from clickstar.sources.broker import read_broker_log, read_event_stream
+from clickstar.sources.jdbc import write_jdbc
 from clickstar.sources.tables import read_table, table_path
 from clickstar.streaming.star_load import StarLoader, load_batch, start_star_load, stream_name_for
 from tests.compare import as_multiset, data_dir
@@ -161,6 +164,52 @@ def test_jdbc_load_matches_parquet_load(spark, tables, batch_result, tmp_path):
         assert as_multiset(warehouse.dimension(d).collect()) == dims[d]
 
 
+def small_database(spark, folder):
+    return JdbcWarehouse(spark, f"jdbc:derby:{folder}/derby;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"})
+
+
+def facts_named(spark, *ids):
+    day = dt.date(2025, 3, 1)
+    return spark.createDataFrame([(i, day if i else None) for i in ids], "id string, date_key date").select(
+        *[F.col(f.name) if f.name in ("id", "date_key") else F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA]
+    )
+
+
+def test_a_database_load_replaces_its_own_facts_in_one_step(spark, tmp_path):
+    warehouse = small_database(spark, tmp_path)
+    ids = lambda: sorted((r["id"] for r in warehouse.facts().collect()), key=str)
+    assert ids() == []
+    warehouse.write_facts(facts_named(spark, "a", "a", None, ""), "first")
+    warehouse.write_facts(facts_named(spark, "b"), "second")
+    warehouse.write_facts(facts_named(spark, "b", "c"), "second")
+    assert ids() == ["", None, "a", "a", "b", "c"]
+
+    def stop(table):
+        raise RuntimeError("injected stop")
+
+    warehouse.before_commit = stop
+    for load in ("first", "third"):
+        with pytest.raises(RuntimeError, match="injected stop"):
+            warehouse.write_facts(facts_named(spark, "x"), load)
+    assert ids() == ["", None, "a", "a", "b", "c"]
+    warehouse.before_commit = None
+    warehouse.write_facts(facts_named(spark), "first")
+    assert ids() == ["b", "c"]
+
+
+def test_facts_that_a_database_held_before_its_first_load_stay(spark, tmp_path):
+    warehouse = small_database(spark, tmp_path)
+    write_jdbc(facts_named(spark, "old"), warehouse.url, "fact_event", warehouse.properties)
+    for _ in range(2):
+        warehouse.write_facts(facts_named(spark, "new"), "load")
+    assert sorted(r["id"] for r in warehouse.facts().collect()) == ["new", "old"]
+
+
+def test_database_reload_equals_reload_in_files(spark, tables):
+    in_files = load_jobs.reload_with_new_rules_job(spark, tables)
+    assert as_multiset(load_jobs.reload_database_facts_job(spark, tables).collect()) == as_multiset(in_files.collect())
+
+
 def test_stream_jobs_read_a_log_of_one_file_or_of_several(spark, tables, tmp_path):
     for name in ("agent_rules", "tld_catalog", "stored_fact_event", "stored_dim_browser", "stored_dim_os", "stored_dim_tld"):
         read_table(spark, tables, name).write.parquet(table_path(str(tmp_path), name))
