@@ -20,14 +20,14 @@ from clickstar.operators.decode import decode_events, quarantine_bad_messages
 from clickstar.operators.enrich import enrich_events
 from clickstar.operators.dims import dim_store, names_with_days, new_members
 from clickstar.operators.upkeep import repair_dimensions
-from clickstar.plans import jobs, reports
+from clickstar.plans import jobs, kept_reports, reports
 from clickstar.plans.sql_reports import run_sql_reports
 from clickstar.runtime import new_work_dir
 from clickstar.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
 from clickstar.sinks.warehouse import JdbcWarehouse, ParquetWarehouse, register_star_views
 from clickstar.sources.broker import RECORD_COLUMNS, read_event_stream
 from clickstar.sources.tables import read_or_empty, read_table
-from clickstar.streaming import live
+from clickstar.streaming import live, visit_reports
 from clickstar.streaming.star_load import StarLoader, load_batch, start_star_load, stream_name_for
 
 
@@ -113,6 +113,16 @@ def sql_reports_after_load_job(
     return run_sql_reports(spark, dt.date.fromisoformat(str(day)) if day else None)
 
 
+def refresh_changed_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports of all days, made before the log was loaded and refreshed after it for the days that changed."""
+    work = new_work_dir(spark, "kept-reports")
+    warehouse = seeded_warehouse(spark, tables_dir, work)
+    kept_reports.refresh_reports(warehouse, f"{work}/reports")
+    load_batch(warehouse, jobs.broker_log(spark, tables_dir), jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir))
+    kept_reports.refresh_reports(warehouse, f"{work}/reports")
+    return kept_reports.read_reports(warehouse, f"{work}/reports")
+
+
 def _stream_into(spark: SparkSession, tables_dir: str, warehouse, checkpoint: str, **kwargs) -> None:
     rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
     _run(start_star_load(log_stream(spark, tables_dir), warehouse, rules, catalog, checkpoint, available_now=True, **kwargs))
@@ -363,6 +373,14 @@ def stream_daily_top_products_job(spark: SparkSession, tables_dir: str) -> DataF
     return live.read_daily_top_products(spark, f"{work}/top")
 
 
+def stream_finished_visits_job(spark: SparkSession, tables_dir: str, pause: int = 1800) -> DataFrame:
+    """Every visit in the log, reported by a stream and corrected as late events came."""
+    work = new_work_dir(spark, "visit-stream")
+    events = decode_events(log_stream(spark, tables_dir))
+    _run(visit_reports.start_visit_reports(events, f"{work}/visits", f"{work}/checkpoint", pause, True))
+    return visit_reports.read_visit_reports(spark, f"{work}/visits")
+
+
 def daily_traffic_reports_job(
     spark: SparkSession, tables_dir: str, day: str | dt.date | None = jobs.REPORT_DAY, out_dir: str | None = None
 ) -> DataFrame:

@@ -148,6 +148,16 @@ class ParquetWarehouse:
         rows = self._current_facts().select(day_name().alias("day"), "date_key", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
         return rows.groupBy("day", "date_key", "path", "bytes").agg(F.count(F.lit(1)).alias("facts"))
 
+    def fact_digests(self) -> DataFrame:
+        """A digest of the fact files of each day (day, digest), from their names alone; any write to a day changes it."""
+        if not self._folders("fact_event"):
+            return self.spark.createDataFrame([], "day string, digest string")
+        # Listed as binary files, none is opened.
+        files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path("fact_event"))
+        day = F.regexp_extract("path", "/date_key=([^/]*)/", 1)
+        names = F.sum(F.xxhash64(F.element_at(F.split("path", "/"), -1)).cast("decimal(38,0)")).cast("string")
+        return files.groupBy(day.alias("day")).agg(F.concat_ws(":", F.count(F.lit(1)), names).alias("digest"))
+
     def replaced_facts(self) -> DataFrame:
         """Folders of facts that no reader sees any more (date_key, load_id); they may be deleted."""
         replaced = F.regexp_extract(LOAD_ID, VERSION_OF_LOAD, 1) != self._day_version()
