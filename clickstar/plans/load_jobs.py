@@ -79,6 +79,12 @@ def batch_star_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.facts()
 
 
+def product_history_job(spark: SparkSession, tables_dir: str, product_id: str = "90736") -> DataFrame:
+    """Every stored fact about one product, from a warehouse that keeps each file in order of products."""
+    warehouse = seeded_warehouse(spark, tables_dir, new_work_dir(spark, "product-history"), with_dims=False)
+    return reports.product_history(warehouse.facts(), product_id)
+
+
 # Clients that are no browsers, by the name and version they send.
 CLIENT_LABELS = (
     (r"Uptimebot/(\d+(?:\.\d+)*)", "Uptimebot"),

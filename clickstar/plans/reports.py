@@ -36,6 +36,11 @@ def facts_for_day(facts: DataFrame, day: str | dt.date | None = None) -> DataFra
     return facts.where(F.col("date_key") == day_literal(day))
 
 
+def product_history(facts: DataFrame, product_id: str) -> DataFrame:
+    """All facts about one product, of any day and none; a warehouse of files reads only the pages that hold it."""
+    return facts.where(F.col("product_id") == product_id)
+
+
 def _with_country(facts: DataFrame, dim_tld: DataFrame) -> DataFrame:
     lookup = bounded_broadcast(unique_lookup(dim_tld, "tld", ["country_name"]))
     return facts.join(lookup, "tld", "left")

@@ -20,7 +20,9 @@ name of the load, day by day, so readers still prune by folder.
 Facts are written with a dynamic partition overwrite on ``(date_key,
 load_id)``: a load that runs again - a retried or replayed micro-batch -
 replaces exactly its own files, NULL days included, and never touches other
-loads.  Reports filtering one day read one ``date_key`` folder.
+loads.  Reports filtering one day read one ``date_key`` folder.  Within a file
+the facts are ordered by product, so a query for one product reads only the
+pages that hold it, whatever its days.
 """
 
 from __future__ import annotations
@@ -196,12 +198,12 @@ class ParquetWarehouse:
     def write_facts(self, facts: DataFrame, load_id: str, cluster_by_day: bool = False) -> None:
         """Write one load's facts, replacing that load's earlier files if any.
 
-        ``cluster_by_day`` range-partitions the rows by (date_key, id) first.
+        ``cluster_by_day`` range-partitions the rows by (date_key, product_id) first.
         A backfill spans many days, and without it every task would write a
         small file into every day it holds; with it each day's rows land in a
         few tasks and adaptive execution sizes the files.  A busy day is split
-        on ``id``, and a per-row position breaks ties, so even one id repeated
-        on a third of the rows is spread over many tasks.  A micro-batch
+        by product, and a per-row position breaks ties, so even one product with
+        a third of the rows is spread over many tasks.  A micro-batch
         covers a day or two and is written as it is.
 
         Days that were rewritten since they took this load in keep their facts.
@@ -214,7 +216,7 @@ class ParquetWarehouse:
         if cluster_by_day:
             rows = (
                 rows.withColumn("_row", F.monotonically_increasing_id())
-                .repartitionByRange("date_key", "id", "_row")
+                .repartitionByRange("date_key", "product_id", "_row")
                 .drop("_row")
             )
         self._write_fact_files(rows.withColumn(LOAD_ID, F.concat(self._day_version(), F.lit(load_id))), load_id)
@@ -223,7 +225,8 @@ class ParquetWarehouse:
         folders = f"fact_event/date_key=*/{LOAD_ID}=*{load_id}"
         earlier = self._folders(folders)
         (
-            rows.write.mode("overwrite")
+            rows.sortWithinPartitions("date_key", LOAD_ID, "product_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date_key", LOAD_ID)
             .parquet(self.path("fact_event"))
