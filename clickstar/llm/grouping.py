@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from clickstar.runtime import shared_dir
 
+MOST_BITS = 28  # as a power of two: 32 MB
+
 
 def cut(df: DataFrame) -> DataFrame:
     """Store the rows in the cluster's shared checkpoint folder and go on from there."""
@@ -20,6 +22,24 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def split_by_ids(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is surely not among ``ids``, and all others, without moving a row.
+
+    ``ids`` has the column ``key``.  Each id sets one bit of a broadcast array with 16 to 32
+    bits an id, so about one row in twenty that is not among them comes with the others,
+    which therefore still need a join.  Above ``MOST_BITS`` it is more rows, never a wrong one.
+    """
+    places = 1 << min(MOST_BITS, max(10, (16 * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(places))
+    at, bit = F.shiftright(place, 6).cast("int"), (place % 64).cast("int")
+    found = ids.select(at.alias("at"), bit.alias("bit")).groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+    bits = np.zeros(places // 64, np.int64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    table = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_bits": pa.array([bits])})))
+    among = F.getbit(F.get("_bits", at), bit) == 1
+    return rows.join(table, among, "left_anti"), rows.join(table, among, "left_semi")
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``key`` so that no group is spread over two tables."""
     held: list[pa.RecordBatch] = []

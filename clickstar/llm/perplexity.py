@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.grouping import cut
+from clickstar.llm.grouping import cut, split_by_ids
 from clickstar.llm.signature_tree import near_duplicate_groups
 from clickstar.llm.words import Words, flat_bytes, ngrams, split_words, text_pieces
 
@@ -196,8 +196,10 @@ def judge_documents(docs: DataFrame, width: float = 3.0, errors: float = 2.0) ->
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.expr(LANGUAGE).alias("lang"))
     docs = docs.withColumn("id", F.coalesce("doc_id", F.xxhash64("text")))
     groups = near_duplicate_groups(docs.select(F.col("id").alias("doc_id"), "text"))
-    once = cut(groups.where("doc_id = component_id").select(F.col("doc_id").alias("id")).distinct())
-    models = train(docs.join(once, "id", "left_semi").dropDuplicates(["id"]))
+    ids = cut(groups.groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("rows"), F.expr("bool_or(doc_id = component_id)").alias("counts")))
+    once = ids.where("counts").select("id")
+    single, others = split_by_ids(docs, ids.where("rows > 1 or not counts").select("id"), "id")
+    models = train(single.unionByName(others.join(once, "id", "left_semi").dropDuplicates(["id"]).select(docs.columns)))
     schema = ", ".join(["doc_id bigint, id bigint, lang string", *(f"{s} bigint" for s in STATS), *(f"{m} double" for m in MEASURES)])
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     stats = cut(docs.select("doc_id", "id", "text", "lang").mapInArrow(measure(models), schema).withColumn("base_failed", failed))
@@ -213,5 +215,6 @@ def judge_documents(docs: DataFrame, width: float = 3.0, errors: float = 2.0) ->
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """``docs`` less those that the quality rules reject; rows without an id are judged by none and stay."""
-    rejected = judge_documents(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    rejected = cut(judge_documents(docs).where("not kept").select("doc_id").distinct())
+    kept, others = split_by_ids(docs, rejected, "doc_id")
+    return kept.unionByName(others.join(rejected, "doc_id", "left_anti"))

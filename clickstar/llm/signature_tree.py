@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.grouping import connected_components, cut, group_bounds, in_cells, whole_groups
+from clickstar.llm.grouping import connected_components, cut, group_bounds, in_cells, split_by_ids, whole_groups
 from clickstar.llm.words import mix, text_pieces, text_shingles
 
 HASHES, BANDS = 64, 16
@@ -240,7 +240,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
     sketches, classes, hoods = neighbourhoods(docs, words)
 
     cells = in_cells(hoods, "component", "node", CELL).select("cell", "side", F.col("node").alias("id"))
-    texts = cells.join(docs.withColumnRenamed("doc_id", "id"), "id").select("cell", "side", "id", "text")
+    _, near = split_by_ids(docs.withColumnRenamed("doc_id", "id"), hoods.select(F.col("node").alias("id")), "id")
+    texts = cells.join(near, "id").select("cell", "side", "id", "text")
     links = texts.repartition("cell").sortWithinPartitions("cell").mapInArrow(link_texts(words, percent), "a bigint, b bigint")
     groups = connected_components(links)
 

@@ -11,6 +11,7 @@ import pytest
 from clickstar.llm.backoff import score_likelihood
 from clickstar.llm.contamination import find_contained_items
 from clickstar.llm.factorisation import score_quality
+from clickstar.llm.grouping import split_by_ids
 from clickstar.llm.mixing import mix_sources, repeat_documents
 from clickstar.llm.perplexity import judge_documents
 from clickstar.llm.preferences import format_preferences
@@ -278,3 +279,12 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {k: (r.refers_to, r.outcome) for k, r in got.items()} == {2: (1, "resolved"), 4: (1, "changed"), 5: (3, "unverified"), 6: (None, "missing"), 8: (None, "missing")}
     assert {h.name: h.value for h in got[2].headers} == {"etag": 'W/"1"', "content-length": "9", "age": "2"}
     assert rows.select(canonical_url(rows["url"])).first()[0] == "a.org/x?a=2&b=1"
+
+
+def test_rows_are_split_by_ids_without_moving_them(spark):
+    rows = spark.range(20000).selectExpr("cast(if(id % 100 = 7, null, id) as int) AS doc_id", "id AS place")
+    ids = spark.range(0, 20000, 37).toDF("doc_id")
+    without, others = split_by_ids(rows, ids, "doc_id")
+    assert without.count() + others.count() == 20000 and without.join(ids, "doc_id").count() == 0
+    assert others.join(ids, "doc_id").count() == rows.join(ids, "doc_id").count() and others.count() < 2500
+    assert "Exchange hashpartitioning" not in without.unionByName(others)._jdf.queryExecution().executedPlan().toString()
