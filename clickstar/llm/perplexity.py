@@ -104,9 +104,8 @@ def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for piece in (p for b in batches for p in text_pieces(b, "text", PIECE)):
         triples, text, _ = letters(*flat_bytes(piece.column("text")))
         for lang, at in by_language(piece.column("lang"), text):
-            counts = np.bincount(triples[at])
-            found = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(counts[found])], ["lang", "triple", "n"])
+            found, counts = np.unique(triples[at], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int64()), pa.array(counts)], ["lang", "triple", "n"])
 
 
 def train(texts: DataFrame) -> dict[str, KneserNey]:
@@ -160,7 +159,7 @@ def measure(models: dict[str, KneserNey]):
             triples, text, ends = letters(data, offsets)
             nats = np.zeros(len(triples))
             for lang, at in by_language(piece.column("lang"), text):
-                known = np.flatnonzero(np.bincount(triples[at]))
+                known = np.unique(triples[at])
                 nats_of[known] = -np.log(models[lang].chance(known)) if lang in models else np.log(256)
                 nats[at] = nats_of[triples[at]]
             word = np.cumsum(ends) - ends
