@@ -25,7 +25,7 @@ from clickstar.llm.signature_tree import near_duplicate_groups
 from clickstar.llm.words import Words, flat_bytes, ngrams, split_words, text_pieces
 
 ORDER = 3
-PIECE = 4 << 20  # bytes of text taken apart at a time
+PIECE = 1 << 20  # bytes of text taken apart at a time
 BLANKS = " \t\n\v\f\r"
 BLANK = np.isin(np.arange(256), list(BLANKS.encode()))
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
