@@ -5,10 +5,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickstar.llm.backoff import score_likelihood
+from clickstar.llm.backoff import FrequentWords, pairs_of_texts, score_likelihood
 from clickstar.llm.contamination import find_contained_items
 from clickstar.llm.factorisation import score_quality
 from clickstar.llm.grouping import split_by_ids
@@ -249,6 +250,22 @@ def test_likelihood_equals_brute_force(docs, texts, frequent):
         assert got[i].log_score == pytest.approx(sum(score(a, b) for a, b in zip([None, *ws], ws)))
 
 
+def test_word_pairs_travel_in_few_rows_and_bytes():
+    # Made-up texts in which every word is rare, the largest case; a pair's two fingerprints alone have ten bytes.
+    made = [" ".join(f"{random.Random(i * 1000 + j).getrandbits(40):x}" for j in range(500)) for i in range(1000)]
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": made})
+    none, held = np.empty(0, np.int64), lambda value: type("Held", (), {"value": value})
+    model = FrequentWords(none, none, np.array([1000]), 500_000)
+    rows = [b for b in pairs_of_texts(held(model), held(np.zeros(1 << 20, np.int64)), 2)(iter([texts]))]
+    size = sum(len(pa.compress(b"".join(b.column(c).to_pylist()), "lz4", asbytes=True)) for b in rows for c in b.schema.names[1:])
+    assert sum(b.num_rows for b in rows) < 10_000 and size < 14 * 500_000
+
+
+def test_rows_without_an_id_are_scored_together(spark):
+    rows = spark.createDataFrame([(None, "a b"), (None, "a b c"), (1, "a"), (1, "b")], "doc_id bigint, text string")
+    assert {r.doc_id: r.n_words for r in score_likelihood(rows).collect()} == {None: 5, 1: 2}
+
+
 def test_preference_pairs_give_both_conversations_back(spark):
     common = [("user", "hi"), ("assistant", "hello"), ("user", None)]
     chosen, rejected = [*common, ("assistant", "good")], [*common, ("assistant", "bad"), ("user", "oh")]
