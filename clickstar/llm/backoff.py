@@ -38,7 +38,7 @@ BUCKETS = 1 << 12  # of words and pairs
 SHARDS = 1 << 8  # of documents, numbered after the buckets
 HELD = 1 << 20  # pairs packed at a time
 NO_ID = -(1 << 63)  # stands for a null doc_id
-COLUMNS = ["a", "b", "doc", "times", "score"]
+COLUMNS = ["a", "b", "doc", "times", "score", "square"]
 PACKED = "bucket int, " + ", ".join(f"{c} binary" for c in COLUMNS)
 
 
@@ -103,7 +103,7 @@ def pack(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
 def unpack(rows: pa.Table, name: str) -> np.ndarray:
     """All values of a packed column, row after row."""
     parts = [np.frombuffer(x, np.uint8).reshape(8, -1).T for x in rows[name].to_pylist()]
-    return np.concatenate(parts).reshape(-1).view(np.float64 if name == "score" else np.int64)
+    return np.concatenate(parts).reshape(-1).view(np.float64 if name in ("score", "square") else np.int64)
 
 
 def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, pa.Table]]]:

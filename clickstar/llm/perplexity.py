@@ -1,14 +1,8 @@
-"""Quality rules: text statistics and the perplexity of a per-language letter model.
+"""Quality rules: text statistics and the perplexity of a per-language word model.
 
-The model is an interpolated modified Kneser-Ney model of three UTF-8 bytes.
-Spark counts the triples of all texts; exact and near copies count once.  Three
-bytes have 2**24 values, so a language's model has a proven bound, and real text
-uses a small part of it.  It is kept as sorted arrays of packed triples, pairs and
-bytes with their chances, and sent to every task.
-
-A text is measured by its median word, so a quotation, an address or a key in it
-does not count against it.  A document is rejected if its perplexity lies outside
-the band of its language: too high for gibberish and stray symbols, too low for filler.
+The rules are those of ``judge_documents``; the model is in ``kneser_ney``.  A document is
+rejected if its perplexity lies outside the band of its language: too high for
+gibberish and stray symbols, too low for filler.
 """
 
 from __future__ import annotations
@@ -21,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.llm.grouping import cut, split_by_ids
+from clickstar.llm.kneser_ney import measure_texts
 from clickstar.llm.signature_tree import near_duplicate_groups
 from clickstar.llm.words import Words, flat_bytes, ngrams, split_words, text_pieces
 
-ORDER = 3
 PIECE = 1 << 20  # bytes of text taken apart at a time
 BLANKS = " \t\n\v\f\r"
 BLANK = np.isin(np.arange(256), list(BLANKS.encode()))
@@ -34,98 +28,6 @@ STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = ["log_perplexity", "error"]
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """What modified Kneser-Ney takes off each count: one amount for 1, one for 2 and one for 3 and more."""
-    n = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(float)
-    if not n.all():  # too little text to estimate them
-        return np.full(len(counts), 0.5)
-    share = n[0] / (n[0] + 2 * n[1])
-    amounts = np.array([i - (i + 1) * share * n[i] / n[i - 1] for i in (1, 2, 3)])
-    return np.clip(amounts, 0.01, [0.99, 1.99, 2.99])[np.minimum(counts, 3) - 1]
-
-
-class KneserNey:
-    """Chances of a byte after the two before it, in sorted arrays.
-
-    The lower orders count in how many contexts a byte occurs, not how often, and
-    each order passes what it discounts on to the next lower one.
-    """
-
-    def __init__(self, triples: np.ndarray, counts: np.ndarray):
-        """``triples`` are packed into 24 bits, sorted and distinct."""
-        self.orders = []  # (n-grams, chances without the lower order, contexts, shares left to it)
-        grams, counts = triples.astype(np.int64), counts.astype(np.int64)
-        levels = [(grams, counts)]
-        for size in range(ORDER - 1, 0, -1):
-            levels.append(np.unique(levels[-1][0] & ((1 << 8 * size) - 1), return_counts=True))
-        for grams, counts in levels:
-            contexts, of = np.unique(grams >> 8, return_inverse=True)
-            off, total = discounts(counts), np.bincount(of, counts)
-            self.orders.append((grams, (counts - off) / total[of], contexts, np.bincount(of, off) / total))
-
-    def chance(self, triples: np.ndarray) -> np.ndarray:
-        result = np.full(len(triples), 1 / 256)
-        for size, (grams, chances, contexts, left) in enumerate(reversed(self.orders), 1):
-            if len(grams):
-                gram = triples.astype(np.int64) & ((1 << 8 * size) - 1)
-                at, context = np.searchsorted(grams, gram) % len(grams), np.searchsorted(contexts, gram >> 8) % len(contexts)
-                seen = np.where(grams[at] == gram, chances[at], 0)
-                result = np.where(contexts[context] == gram >> 8, seen + left[context] * result, result)
-        return result
-
-
-def letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The byte triples of several texts, the text of each and whether it ends a word.
-
-    White space counts as one blank; each text begins after two blanks and ends with one.
-    """
-    number = np.arange(len(offsets) - 1, dtype=np.int32)
-    data, text = np.insert(data, offsets[1:], 32), np.repeat(number, np.diff(offsets) + 1)
-    blank = BLANK[data]
-    begins = np.append(True, text[1:] != text[:-1])
-    kept = ~blank | ~(np.append(True, blank[:-1]) | begins)
-    codes, text, blank = np.where(blank, 32, data)[kept].astype(np.int32), text[kept], blank[kept]
-    begins = np.append(True, text[1:] != text[:-1])[: len(text)]
-    before = lambda codes: np.where(begins, np.int32(32), np.roll(codes, 1))
-    one = before(codes)
-    two = before(one)
-    return two << 16 | one << 8 | codes, text, blank
-
-
-def by_language(langs: pa.Array, text: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
-    """Each language of several texts, and which letters are in it."""
-    langs = langs.dictionary_encode()
-    of_letter = langs.indices.to_numpy()[text]
-    for number, lang in enumerate(langs.dictionary.to_pylist()):
-        yield lang, np.flatnonzero(of_letter == number)
-
-
-def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in (p for b in batches for p in text_pieces(b, "text", PIECE)):
-        triples, text, _ = letters(*flat_bytes(piece.column("text")))
-        for lang, at in by_language(piece.column("lang"), text):
-            found, counts = np.unique(triples[at], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int64()), pa.array(counts)], ["lang", "triple", "n"])
-
-
-def train(texts: DataFrame) -> dict[str, KneserNey]:
-    """A model for each language of ``texts`` (text, lang)."""
-    counts = texts.select("text", "lang").mapInArrow(count_triples, "lang string, triple bigint, n bigint").groupBy("lang", "triple").agg(F.sum("n").alias("n"))
-    table = counts.toArrow().sort_by([("lang", "ascending"), ("triple", "ascending")])
-    langs, triples, n = table["lang"].to_numpy(), table["triple"].to_numpy(), table["n"].to_numpy()
-    return {lang: KneserNey(triples[langs == lang], n[langs == lang]) for lang in table["lang"].unique().to_pylist()}
-
-
-def median_and_error(values: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's median value (the upper one of two) and its standard error; ``text`` ascends."""
-    size, order = np.bincount(text, minlength=n), np.lexsort((values, text))
-    middle = np.minimum(np.cumsum(size) - size + size // 2, max(len(values) - 1, 0))
-    count = np.maximum(size, 1)
-    mean = np.bincount(text, values, minlength=n) / count
-    spread = np.maximum(np.bincount(text, values * values, minlength=n) / count - mean * mean, 0)
-    return values[order][middle] if len(values) else mean, np.sqrt(np.pi / 2 * spread / count)
-
-
 def repeated_lines(text: str | None) -> int:
     """Lines with a word that equal an earlier line."""
     lines = [line for line in (text or "").split("\n") if line.strip(BLANKS)]
@@ -147,43 +49,28 @@ def repeated_words(words: Words) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(inside)])[words.first])
 
 
-def measure(models: dict[str, KneserNey]):
-    """A function for ``mapInArrow``: statistics and measures (null without words) of each text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nats_of = np.zeros(1 << 24, np.float32)
-        for piece in (p for b in batches for p in text_pieces(b, "text", PIECE)):
-            data, offsets = flat_bytes(piece.column("text"))
-            words, n = split_words(data, offsets), piece.num_rows
-            sums = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
-            triples, text, ends = letters(data, offsets)
-            nats = np.zeros(len(triples))
-            for lang, at in by_language(piece.column("lang"), text):
-                known = np.unique(triples[at])
-                nats_of[known] = -np.log(models[lang].chance(known)) if lang in models else np.log(256)
-                nats[at] = nats_of[triples[at]]
-            word = np.cumsum(ends) - ends
-            measures = median_and_error(np.bincount(word, nats) / np.bincount(word), text[ends], n)
-            stats = [
-                words.counts.astype(np.int64),
-                sums(((data & 0xC0) != 0x80) & ~BLANK[data]),
-                sums(SYMBOLS[data]),
-                np.array([repeated_lines(t) for t in piece.column("text").to_pylist()], np.int64),
-                repeated_words(words),
-            ]
-            columns = [piece.column("doc_id"), piece.column("id"), piece.column("lang"), *map(pa.array, stats)]
-            columns += [pa.array(x, mask=words.counts == 0) for x in measures]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "id", "lang", *STATS, *MEASURES])
-
-    return run
+def count_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in (p for b in batches for p in text_pieces(b, "text", PIECE)):
+        data, offsets = flat_bytes(piece.column("text"))
+        words = split_words(data, offsets)
+        sums = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
+        stats = [
+            words.counts.astype(np.int64),
+            sums(((data & 0xC0) != 0x80) & ~BLANK[data]),
+            sums(SYMBOLS[data]),
+            np.array([repeated_lines(t) for t in piece.column("text").to_pylist()], np.int64),
+            repeated_words(words),
+        ]
+        columns = [piece.column("doc_id"), piece.column("id"), piece.column("lang"), *map(pa.array, stats)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "id", "lang", *STATS])
 
 
 def judge_documents(docs: DataFrame, width: float = 3.0, errors: float = 2.0) -> DataFrame:
     """Apply the quality rules to every document.
 
     ``docs`` needs doc_id, text and lang.  Returns, per row, doc_id, lang (the
-    model's language), the statistics in ``STATS``, log_perplexity (of a letter in the
-    median word) with its standard error, base_failed (under 50 words, or more
+    model's language), the statistics in ``STATS``, log_perplexity (of
+    its words) with its standard error, base_failed (under 50 words, or more
     than half of them in repeated three-word windows) and kept.
 
     The limits lie ``width`` times as far from a language's median as the quartile on
@@ -191,6 +78,7 @@ def judge_documents(docs: DataFrame, width: float = 3.0, errors: float = 2.0) ->
     it lies outside by more than ``errors`` standard errors, so a short text is not
     judged by a few odd words.  Of each group of near-duplicates, one counts in the model and the limits, and
     all are judged.  Null and blank texts fail; a null or unknown language counts as ''.
+    Rows that share an id have the perplexity of all their words together.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.expr(LANGUAGE).alias("lang"))
     docs = docs.withColumn("id", F.coalesce("doc_id", F.xxhash64("text")))
@@ -198,10 +86,13 @@ def judge_documents(docs: DataFrame, width: float = 3.0, errors: float = 2.0) ->
     ids = cut(groups.groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("rows"), F.expr("bool_or(doc_id = component_id)").alias("counts")))
     once = ids.where("counts").select("id")
     single, others = split_by_ids(docs, ids.where("rows > 1 or not counts").select("id"), "id")
-    models = train(single.unionByName(others.join(once, "id", "left_semi").dropDuplicates(["id"]).select(docs.columns)))
-    schema = ", ".join(["doc_id bigint, id bigint, lang string", *(f"{s} bigint" for s in STATS), *(f"{m} double" for m in MEASURES)])
+    counted = cut(others.join(once, "id", "left_semi").dropDuplicates(["id"]).select(docs.columns))
+    texts = [rows.withColumn("use", F.lit(use)) for rows, use in ((single, 3), (counted, 1), (others, 2))]
+    measures = measure_texts(texts[0].unionByName(texts[1]).unionByName(texts[2]))
+    schema = ", ".join(["doc_id bigint, id bigint, lang string", *(f"{s} bigint" for s in STATS)])
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
-    stats = cut(docs.select("doc_id", "id", "text", "lang").mapInArrow(measure(models), schema).withColumn("base_failed", failed))
+    stats = docs.select("doc_id", "id", "text", "lang").mapInArrow(count_statistics, schema).withColumn("base_failed", failed)
+    stats = cut(stats.join(measures, "id", "left"))
 
     quantile = lambda column, q: F.percentile_approx(column, q, 10000)
     limit = lambda column, q: quantile(column, 0.5) + width * (quantile(column, q) - quantile(column, 0.5))

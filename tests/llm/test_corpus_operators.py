@@ -13,6 +13,7 @@ from clickstar.llm.backoff import FrequentWords, pairs_of_texts, score_likelihoo
 from clickstar.llm.contamination import find_contained_items
 from clickstar.llm.factorisation import score_quality
 from clickstar.llm.grouping import split_by_ids
+from clickstar.llm.kneser_ney import measure_texts
 from clickstar.llm.mixing import mix_sources, repeat_documents
 from clickstar.llm.perplexity import judge_documents
 from clickstar.llm.preferences import format_preferences
@@ -134,28 +135,24 @@ def test_copies_of_a_clean_text_reject_no_document(spark):
 
 
 def brute_force_chances(texts):
-    """Interpolated modified Kneser-Ney chances of a byte after two others, by the textbook formulas."""
-    strings = ["  " + " ".join(WORD.findall(t)) + " " for t in texts]
-    triples = Counter(s.encode()[i : i + 3] for s in strings for i in range(len(s.encode()) - 2))
-    levels = [triples]
-    while len(levels) < 3:
-        levels.append(Counter(gram[1:] for gram in levels[-1]))
-    off = []
+    """Interpolated modified Kneser-Ney chances of a word after another, by the textbook formulas."""
+    pairs = Counter(p for t in texts for p in zip([None, *WORD.findall(t)], WORD.findall(t)))
+    levels, off = [pairs, Counter(b for _, b in pairs)], []
     for level in levels:
         n = [sum(c == i for c in level.values()) for i in range(1, 5)]
         y = n[0] / (n[0] + 2 * n[1]) if all(n) else None
         off.append([min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.01), i - 0.01) for i in (1, 2, 3)] if all(n) else [0.5] * 3)
 
-    def chance(gram, order=0):
-        if order == 3:
-            return 1 / 256
-        level, lower = levels[order], chance(gram[1:], order + 1)
-        same = [c for g, c in level.items() if g[:-1] == gram[:-1]]
-        if not same:
+    def share(level, taken, item, lower):
+        if not level:
             return lower
-        take = lambda c: off[order][min(c, 3) - 1]
-        own = level[gram] - take(level[gram]) if gram in level else 0
-        return (own + sum(map(take, same)) * lower) / sum(same)
+        take = lambda c: taken[min(c, 3) - 1]
+        own = level[item] - take(level[item]) if item in level else 0
+        return (own + sum(map(take, level.values())) * lower) / sum(level.values())
+
+    def chance(a, b):
+        after = {y: c for (x, y), c in pairs.items() if x == a}
+        return share(after, off[0], b, share(levels[1], off[1], b, 1 / (len(levels[1]) + 1)))
 
     return chance
 
@@ -165,18 +162,26 @@ def test_perplexity_equals_brute_force(spark):
     made = [sentence(i, 40) for i in range(30)]
     rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*made, made[0], made[0]])], "doc_id bigint, text string, lang string")
     got = {r.doc_id: r.log_perplexity for r in judge_documents(rows).collect()}
-    chance, known = brute_force_chances(made), {}
+    chance = brute_force_chances(made)
     for i, text in enumerate([*made, made[0], made[0]]):
-        if i % 5 and i < 30:
-            continue
-        data, words, nats = f"  {text} ".encode(), [], []
-        for j in range(len(data) - 2):
-            gram = data[j : j + 3]
-            nats.append(-math.log(known.setdefault(gram, None) or known.update({gram: chance(gram)}) or known[gram]))
-            if gram.endswith(b" "):
-                words.append(sum(nats) / len(nats))
-                nats = []
-        assert got[i] == pytest.approx(sorted(words)[len(words) // 2], rel=1e-5)
+        words = WORD.findall(text)
+        assert got[i] == pytest.approx(-sum(math.log(chance(a, b)) for a, b in zip([None, *words], words)) / len(words), rel=1e-5)
+
+
+@pytest.mark.parametrize("frequent, pairs", [(1 << 16, 1 << 20), (1 << 16, 1), (50, 30), (1, 1)])
+def test_word_model_is_exact_for_rare_and_frequent_words_of_each_language(spark, frequent, pairs):
+    # Made-up texts of common words in two languages; some only count in the model, some are only measured.
+    pick, words = random.Random(3), [sentence(3000 + i, 1) for i in range(60)]
+    made = [" ".join(pick.choices(words, [1 / (i + 1) for i in range(60)], k=50)) for _ in range(40)]
+    rows = [(i, t, ("en", "")[i % 2], (3, 3, 1, 2, 2, 1)[i % 6]) for i, t in enumerate([*made, None, "unseen words", "unseen words"])]
+    got = {r.id: r for r in measure_texts(spark.createDataFrame(rows, "id bigint, text string, lang string, use int"), frequent, pairs).collect()}
+    assert set(got) == {i for i, t, _, use in rows if t and use > 1}
+    for lang in ("en", ""):
+        chance = brute_force_chances([t or "" for _, t, l, use in rows if l == lang and use != 2])
+        for i, text, _, _ in (r for r in rows if r[0] in got and r[2] == lang):
+            nats = [-math.log(chance(a, b)) for a, b in zip([None, *text.split()], text.split())]
+            assert got[i].log_perplexity == pytest.approx(np.mean(nats))
+            assert got[i].error == pytest.approx(np.std(nats) / len(nats) ** 0.5, abs=1e-6)
 
 
 def test_gibberish_is_rejected_and_prose_with_a_quotation_stays(spark):
