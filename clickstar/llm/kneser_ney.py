@@ -10,6 +10,9 @@ words it follows, is discounted alike, and leaves the rest to all words evenly.
   scored where the text is.  Each of these tables is bounded and broadcast.
 * The second one sends all other pairs with their text to where the second word's
   pairs meet, and from there to the first word's, if these two are rare.
+
+Two frequent words have a key of 36 bits for their pair.  Its first 12 bits are the
+bucket that the pair travels in, so three bytes tell the pair there.
 """
 
 from __future__ import annotations
@@ -30,7 +33,12 @@ LANGS = 1 << 10
 LANG = "CASE WHEN lang = '' THEN 0 ELSE (ascii(lang) - 96) * 32 + ascii(substr(lang, 2)) - 96 END"  # two letters a to z
 FREQUENT = 1 << 18  # words
 FREQUENT_PAIRS = 1 << 20
-PAIRS, FIRST, SECOND, RARE, FREQUENT_PAIR = range(5)  # what a row of the tally counts
+KEYS = FREQUENT * FREQUENT
+KEYED = 2 * BUCKETS  # number of the first bucket with pairs of two frequent words
+INSIDE = KEYS // BUCKETS  # keys in such a bucket
+SPREAD = 0x9E3779B97 % KEYS | 1  # an odd factor deals neighbours to different buckets and can be undone
+UNSPREAD = pow(SPREAD, -1, KEYS)
+PAIRS, WORD, RARE, FREQUENT_PAIR = range(4)  # what a row of the tally counts
 VALUES = [f"v{i}" for i in range(6)]
 TALLY = "kind int, word bigint, " + ", ".join(f"{v} bigint" for v in VALUES)
 
@@ -49,6 +57,7 @@ class Model:
     """What is known of languages, frequent words and frequent pairs."""
 
     known: np.ndarray  # sorted fingerprints of the frequent words; their places are their numbers
+    lang_of: np.ndarray = None  # and their languages
     off: np.ndarray = None  # discounts of pairs by language
     off_words: np.ndarray = None  # and of words
     total: np.ndarray = None  # different pairs by language
@@ -89,43 +98,87 @@ def text_pairs(model: Model, piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndar
     return text, lang[text], a, b
 
 
+def in_lots(parts: Iterator[tuple[np.ndarray, ...]], size: int) -> Iterator[list[np.ndarray]]:
+    """Join arrays of the same length until they hold ``size`` values each."""
+    held, n = [], 0
+    for part in parts:
+        held.append(part)
+        n += len(part[0])
+        if n >= size:
+            lot, held, n = [np.concatenate(x) for x in zip(*held)], [], 0
+            yield lot
+    if n:
+        yield [np.concatenate(x) for x in zip(*held)]
+
+
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word comes first in a pair."""
-    for piece in (p for b in batches for p in text_pieces(b, "text", PIECE)):
-        _, lang, a, _ = text_pairs(Model(np.empty(0, np.int64)), piece)
-        word, at, times = np.unique(a, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(lang[at]), pa.array(times)], ["word", "lang", "n"])
+    """How often words come first in a pair, as far as they do so twice in a lot of texts; word 0 stands for the others."""
+    pieces = (p for b in batches for p in text_pieces(b, "text", PIECE))
+    pairs = (text_pairs(Model(np.empty(0, np.int64)), piece) for piece in pieces)
+    for (both,) in in_lots(((~a * LANGS + lang,) for _, lang, a, _ in pairs), 2 * HELD):
+        both.sort()
+        bounds = group_bounds(both)
+        word, times = both[bounds[:-1]], np.diff(bounds)
+        often = times > 1
+        columns = [np.append(~(word[often] // LANGS), 0), np.append(word[often] % LANGS, 0), np.append(times[often], (~often).sum())]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "lang", "n"])
+
+
+def pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a * FREQUENT + b) * SPREAD & (KEYS - 1)
+
+
+def words_of(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second word of the pairs with these keys."""
+    return np.divmod(key * UNSPREAD & (KEYS - 1), FREQUENT)
+
+
+def pack_keys(key: np.ndarray, more: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Pairs of frequent words, each with a small number."""
+    return pack(KEYED + key // INSIDE, a=more * INSIDE + key % INSIDE, **columns)
+
+
+def unpack_keys(group: list[tuple[int, pa.Table]]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of ``pack_keys``, and the number of each."""
+    parts = [(int(bucket) - KEYED, unpack(rows, "a")) for bucket, rows in group]
+    key = np.concatenate([bucket * INSIDE + value % INSIDE for bucket, value in parts])
+    return key, np.concatenate([value // INSIDE for _, value in parts])
+
+
+def by_kind(group: list[tuple[int, pa.Table]]) -> tuple[list, list, list]:
+    """Buckets of pairs with a rare word, of documents' sums, and of pairs of frequent words."""
+    kinds = [], [], []
+    for bucket, rows in group:
+        kinds[int(bucket >= BUCKETS) + int(bucket >= KEYED)].append((bucket, rows))
+    return kinds
 
 
 def sorted_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order by second and first word, and where each pair and each second word begins in it."""
     order = np.lexsort((a, b))
-    word = group_bounds(b[order])
-    return order, np.union1d(word, group_bounds(a[order])), word
+    a, b = a[order], b[order]
+    new = np.flatnonzero((a[1:] != a[:-1]) | (b[1:] != b[:-1])) + 1
+    return order, np.concatenate([[0], new, [len(a)]]), group_bounds(b)
 
 
 def count_pairs(model):
     """A function for ``mapInArrow``: pairs of many texts at once with their counts, packed."""
 
-    def merge(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        lang, a, b = map(np.concatenate, zip(*held))
-        order, pair, _ = sorted_pairs(a, b)
-        one, times = order[pair[:-1]], np.diff(pair)
-        alike = np.argsort(lang[one].astype(np.int16), kind="stable")
-        one, times = one[alike], times[alike]
-        return pack(bucket_of_pair(a[one], b[one]), a=a[one], b=b[one], times=times * LANGS + lang[one])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for piece in (p for b in batches for p in text_pieces(b, "text", PIECE)):
-            _, *pairs = text_pairs(model.value, piece)
-            if len(pairs[0]):
-                held.append(pairs)
-            if sum(len(x[0]) for x in held) >= 4 * HELD:
-                yield merge(held)
-                held = []
-        if held:
-            yield merge(held)
+        pieces = (p for b in batches for p in text_pieces(b, "text", PIECE))
+        for lang, a, b in in_lots(((lang.astype(np.int16), a, b) for _, lang, a, b in (text_pairs(model.value, p) for p in pieces)), 2 * HELD):
+            rare = (a < 0) | (b < 0)
+            key = pair_keys(a[~rare], b[~rare])
+            lang, a, b = lang[rare], a[rare], b[rare]
+            key.sort()
+            bounds = group_bounds(key) if len(key) else np.zeros(1, np.int64)
+            yield pack_keys(key[bounds[:-1]], np.diff(bounds))
+            if len(a):
+                order, pair, _ = sorted_pairs(a, b)
+                one, times = order[pair[:-1]], np.diff(pair)
+                alike = np.argsort(lang[one], kind="stable")
+                one, times = one[alike], times[alike]
+                yield pack(bucket_of_pair(a[one], b[one]), a=a[one], b=b[one], times=times * LANGS + lang[one])
 
     return run
 
@@ -138,30 +191,51 @@ def tally_rows(kind: int, word: np.ndarray, amount: np.ndarray, times: np.ndarra
     return pa.RecordBatch.from_arrays([pa.array(np.full(len(word), kind), pa.int32()), pa.array(word), *map(pa.array, values.T.copy())], ["kind", "word", *VALUES])
 
 
-def tally(least: int):
+def tally(model, least: int):
     """A function for ``mapInArrow`` over whole buckets: what the broadcast tables are made of."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = model.value
+        words = np.zeros((6, len(m.known)), np.int64)  # pairs that begin with each; those seen once, twice, more often; words it follows
+
+        def add(a: np.ndarray, b: np.ndarray, times: np.ndarray) -> None:
+            size, first, times = len(m.known), a[a >= 0], times[a >= 0]
+            words[0] += np.bincount(first, times, size).astype(np.int64)
+            for i in (1, 2, 3):
+                words[i] += np.bincount(first[np.minimum(times, 3) == i], minlength=size)
+            words[4] += np.bincount(b[b >= 0], minlength=size)
+
         for group in buckets(batches):
-            for_all = pa.concat_tables([rows for _, rows in group])
-            a, b, times = (unpack(for_all, c) for c in ("a", "b", "times"))
-            order, pair, word = sorted_pairs(a, b)
-            one = order[pair[:-1]]
-            a, b, lang, times = a[one], b[one], times[one] % LANGS, np.add.reduceat(times[order] // LANGS, pair[:-1])
-            yield tally_rows(PAIRS, lang, times, times)
-            yield tally_rows(FIRST, a[a >= 0], times[a >= 0], times[a >= 0])
-            yield tally_rows(SECOND, b[b >= 0], np.ones((b >= 0).sum()), times[b >= 0])
-            first = np.searchsorted(pair, word)
-            follows, rare = np.diff(first), b[first[:-1]] < 0
-            yield tally_rows(RARE, lang[first[:-1]][rare], follows[rare], follows[rare])
-            often = (a >= 0) & (b >= 0) & (times >= least)
-            yield tally_rows(FREQUENT_PAIR, a[often] * FREQUENT + b[often], times[often], times[often])
+            rare, _, keyed = by_kind(group)
+            if keyed:
+                key, times = unpack_keys(keyed)
+                order = np.argsort(key)
+                key, times = key[order], times[order]
+                bounds = group_bounds(key)
+                (a, b), times = words_of(key[bounds[:-1]]), np.add.reduceat(times, bounds[:-1])
+                add(a, b, times)
+                yield tally_rows(PAIRS, m.lang_of[a], times, times)
+                often = times >= least
+                yield tally_rows(FREQUENT_PAIR, a[often] * FREQUENT + b[often], times[often], times[often])
+            if rare:
+                rows = pa.concat_tables([rows for _, rows in rare])
+                a, b, times = (unpack(rows, c) for c in ("a", "b", "times"))
+                order, pair, word = sorted_pairs(a, b)
+                one = order[pair[:-1]]
+                a, b, lang, times = a[one], b[one], times[one] % LANGS, np.add.reduceat(times[order] // LANGS, pair[:-1])
+                add(a, b, times)
+                yield tally_rows(PAIRS, lang, times, times)
+                first = np.searchsorted(pair, word)
+                follows, alone = np.diff(first), b[first[:-1]] < 0
+                yield tally_rows(RARE, lang[first[:-1]][alone], follows[alone], follows[alone])
+        found = np.flatnonzero(words.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), WORD), pa.int32()), pa.array(found), *map(pa.array, words[:, found])], ["kind", "word", *VALUES])
 
     return run
 
 
 def build(known: np.ndarray, lang_of: np.ndarray, table: pa.Table) -> Model:
-    """All but the frequent pairs from the summed tally; ``lang_of`` tells the frequent words' languages."""
+    """All but the frequent pairs from the summed tally."""
     kind, word = table["kind"].to_numpy(), table["word"].to_numpy()
     values = np.stack([table[v].to_numpy() for v in VALUES], axis=1)
 
@@ -170,16 +244,16 @@ def build(known: np.ndarray, lang_of: np.ndarray, table: pa.Table) -> Model:
         out[word[kind == what]] = values[kind == what]
         return out
 
-    pairs, first, second, words = by(PAIRS, LANGS), by(FIRST, len(known)), by(SECOND, len(known)), by(RARE, LANGS)
-    follows = second[:, 0]
+    pairs, first, words = by(PAIRS, LANGS), by(WORD, len(known)), by(RARE, LANGS)
+    follows = first[:, 4]
     np.add.at(words, (lang_of, np.minimum(follows, 5)), follows > 0)
     np.add.at(words[:, 0], lang_of, follows)
     off, off_words = (np.array([discounts(n[1:]) for n in counts]) for counts in (pairs, words))
     total, different = np.maximum(words[:, 0], 1), words[:, 1:].sum(axis=1)
     taken = words[:, 1] * off_words[:, 1] + words[:, 2] * off_words[:, 2] + words[:, 3:].sum(axis=1) * off_words[:, 3]
     floor = np.where(different > 0, taken / total, 1) / (different + 1)
-    left = first[:, 1] * off[lang_of, 1] + first[:, 2] * off[lang_of, 2] + first[:, 3:].sum(axis=1) * off[lang_of, 3]
-    return Model(known, off, off_words, total, floor, first[:, 0], left, follows)
+    left = first[:, 1] * off[lang_of, 1] + first[:, 2] * off[lang_of, 2] + first[:, 3] * off[lang_of, 3]
+    return Model(known, lang_of, off, off_words, total, floor, first[:, 0], left, follows)
 
 
 def pack_sums(doc: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
@@ -227,20 +301,23 @@ def send_pairs(model):
             if not found.all():
                 held.append([x[~found] for x in (a, b, doc, use * LANGS + lang)])
             if sum(len(x[0]) for x in held) >= HELD:
-                yield pack_held(held)
+                yield from pack_held(held)
                 held = []
         if held:
-            yield pack_held(held)
+            yield from pack_held(held)
 
     return run
 
 
-def pack_held(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+def pack_held(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Pairs of one language and use side by side, so that they compress well."""
     a, b, doc, times = map(np.concatenate, zip(*held))
+    rare = (a < 0) | (b < 0)
+    yield pack_keys(pair_keys(a[~rare], b[~rare]), times[~rare] // LANGS, doc=doc[~rare])
+    a, b, doc, times = a[rare], b[rare], doc[rare], times[rare]
     order = np.argsort(times.astype(np.int16), kind="stable")
     a, b, doc, times = a[order], b[order], doc[order], times[order]
-    return pack(bucket_of_pair(a, b), a=a, b=b, doc=doc, times=times)
+    yield pack(bucket_of_pair(a, b), a=a, b=b, doc=doc, times=times)
 
 
 def score_pairs(model):
@@ -253,13 +330,21 @@ def score_pairs(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
         for group in buckets(batches):
-            sums = [sums_of(rows) for bucket, rows in group if bucket >= BUCKETS]
+            rare, sums, keyed = by_kind(group)
             if sums:
-                yield pack_parts(sums)
-            group = [rows for bucket, rows in group if bucket < BUCKETS]
-            if not group:
+                yield pack_parts([sums_of(rows) for _, rows in sums])
+            if keyed:
+                key, use = unpack_keys(keyed)
+                order = np.argsort(key)
+                key, use, doc = key[order], use[order], np.concatenate([unpack(rows, "doc") for _, rows in keyed])[order]
+                pair = group_bounds(key)
+                counts = np.repeat(np.add.reduceat(use & 1, pair[:-1]), np.diff(pair))[use >= 2]
+                (a, b), doc = words_of(key[use >= 2]), doc[use >= 2]
+                lang = m.lang_of[a]
+                yield pack_sums(doc, nats(m.discounted(lang, counts), m.own_chance(lang, m.follows[b]), m.count[a], m.left[a]))
+            if not rare:
                 continue
-            rows = pa.concat_tables(group)
+            rows = pa.concat_tables([rows for _, rows in rare])
             a, b, doc, times = (unpack(rows, c) for c in ("a", "b", "doc", "times"))
             order, pair, word = sorted_pairs(a, b)
             a, b, doc, lang, use = a[order], b[order], doc[order], times[order] % LANGS, times[order] // LANGS
@@ -334,12 +419,13 @@ def measure_texts(texts: DataFrame, frequent: int = FREQUENT, pairs: int = FREQU
     words = cut(counted.mapInArrow(count_words, "word bigint, lang bigint, n bigint").groupBy("word").agg(F.min("lang").alias("lang"), F.sum("n").alias("n")))
     total = words.agg(F.sum("n")).first()[0] or 1
     most = lambda rows, n, limit: rows.where(F.col(n) * 8 * limit >= total).sort(F.desc(n), "word").limit(limit)  # those below are rare in any case
-    table = most(words, "n", frequent).select("word", "lang").toArrow().sort_by("word")
+    table = most(words.where("word < 0"), "n", frequent).select("word", "lang").toArrow().sort_by("word")
     known, lang_of = table["word"].to_numpy(), table["lang"].to_numpy()
 
     dealt = lambda rows: rows.repartition("bucket").sortWithinPartitions("bucket")
-    packed = dealt(counted.mapInArrow(count_pairs(spark.sparkContext.broadcast(Model(known))), PACKED))
-    sums = packed.mapInArrow(tally(-(-total // (8 * pairs))), TALLY).groupBy("kind", "word").agg(*(F.sum(v).alias(v) for v in VALUES))
+    model = spark.sparkContext.broadcast(Model(known, lang_of))
+    packed = dealt(counted.mapInArrow(count_pairs(model), PACKED))
+    sums = packed.mapInArrow(tally(model, -(-total // (8 * pairs))), TALLY).groupBy("kind", "word").agg(*(F.sum(v).alias(v) for v in VALUES))
     sums = cut(sums)
     often = most(sums.where(F.col("kind") == FREQUENT_PAIR), "v0", pairs).select("word", "v0").toArrow().sort_by("word")
     model = build(known, lang_of, sums.where(F.col("kind") != FREQUENT_PAIR).toArrow())

@@ -3,7 +3,9 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from clickstar.llm.backoff import FrequentWords, pairs_of_texts, score_likelihoo
 from clickstar.llm.contamination import find_contained_items
 from clickstar.llm.factorisation import score_quality
 from clickstar.llm.grouping import split_by_ids
-from clickstar.llm.kneser_ney import measure_texts
+from clickstar.llm.kneser_ney import Model, count_pairs, measure_texts
 from clickstar.llm.mixing import mix_sources, repeat_documents
 from clickstar.llm.perplexity import judge_documents
 from clickstar.llm.preferences import format_preferences
@@ -184,6 +186,18 @@ def test_word_model_is_exact_for_rare_and_frequent_words_of_each_language(spark,
             assert got[i].error == pytest.approx(np.std(nats) / len(nats) ** 0.5, abs=1e-6)
 
 
+def test_pairs_of_many_texts_are_counted_in_bounded_memory():
+    pick = np.random.default_rng(5)
+    made = pa.array([" ".join(map(str, pick.integers(0, 1 << 20, 10_000))) for _ in range(450)])
+    batch = pa.RecordBatch.from_arrays([made, pa.array(np.zeros(len(made), np.int64))], ["text", "lang"])
+    tracemalloc.start()
+    for _ in count_pairs(SimpleNamespace(value=Model(np.empty(0, np.int64))))(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400 << 20
+
+
 def test_gibberish_is_rejected_and_prose_with_a_quotation_stays(spark):
     # Made-up prose of common words, words of stray letters and symbols, and prose with a long key in it.
     pick = random.Random(8)
