@@ -256,8 +256,12 @@ def build(known: np.ndarray, lang_of: np.ndarray, table: pa.Table) -> Model:
     return Model(known, lang_of, off, off_words, total, floor, first[:, 0], left, follows)
 
 
+def part(doc: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, ...]:
+    return doc, np.ones(len(doc)), score, score * score
+
+
 def pack_sums(doc: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
-    return pack_parts([(doc, np.ones(len(doc)), score, score * score)])
+    return pack_parts([part(doc, score)])
 
 
 def sum_parts(parts: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
@@ -331,8 +335,7 @@ def score_pairs(model):
         m = model.value
         for group in buckets(batches):
             rare, sums, keyed = by_kind(group)
-            if sums:
-                yield pack_parts([sums_of(rows) for _, rows in sums])
+            parts = [sums_of(rows) for _, rows in sums]
             if keyed:
                 key, use = unpack_keys(keyed)
                 order = np.argsort(key)
@@ -341,8 +344,9 @@ def score_pairs(model):
                 counts = np.repeat(np.add.reduceat(use & 1, pair[:-1]), np.diff(pair))[use >= 2]
                 (a, b), doc = words_of(key[use >= 2]), doc[use >= 2]
                 lang = m.lang_of[a]
-                yield pack_sums(doc, nats(m.discounted(lang, counts), m.own_chance(lang, m.follows[b]), m.count[a], m.left[a]))
+                parts.append(part(doc, nats(m.discounted(lang, counts), m.own_chance(lang, m.follows[b]), m.count[a], m.left[a])))
             if not rare:
+                yield pack_parts(parts)
                 continue
             rows = pa.concat_tables([rows for _, rows in rare])
             a, b, doc, times = (unpack(rows, c) for c in ("a", "b", "doc", "times"))
@@ -355,7 +359,7 @@ def score_pairs(model):
             counts = np.repeat(count, np.diff(pair))
             here, on = (use >= 2) & (a >= 0), np.flatnonzero((use >= 2) & (a < 0))
             high, own = m.discounted(lang[here], counts[here]), m.own_chance(lang[here], follows[here])
-            yield pack_sums(doc[here], nats(high, own, m.count[a[here]], m.left[a[here]]))
+            yield pack_parts([*parts, part(doc[here], nats(high, own, m.count[a[here]], m.left[a[here]]))])
             on = on[np.argsort(doc[on])]
             one = pair[:-1][(count > 0) & (a[pair[:-1]] < 0)]
             yield pack(bucket_of_word(a[one]), a=a[one], times=count[(count > 0) & (a[pair[:-1]] < 0)] * LANGS + lang[one])
