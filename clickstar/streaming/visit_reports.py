Finished visits: a piece of a visit reaches its device as one column

Symptom: stream_finished_visits spent most of its CPU in Python, building small pandas frames for each device.
Evidence: each of six columns was converted to pandas once per device, and each device's report was a frame with typed columns; Python took 1,351 CPU seconds a GB on 0.01 GB and 2,447 on 0.04 GB.
Fix: the fields of a piece travel as one struct column, and reports are built without a type per column; the stored state is unchanged, so running streams go on from their checkpoints.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1698 -> 981 s, shuffle 0.27 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 8088 -> 4605 s, shuffle 1.64 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 56 -> 51 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1576 -> 1089 s, shuffle 0.27 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -23,6 +23,7 @@ from clickstar.plans.visits import PURCHASE, event_time
 from clickstar.sources.tables import read_or_empty
 
 PIECE = "device_id string, started_at long, ended_at long, events long, purchased boolean, products array<string>"
+VISIT = ["started_at", "ended_at", "events", "purchased", "products"]
 REPORT = "device_id string, started_at long, ended_at long, events long, products long, purchased boolean, withdrawn boolean"
 KNOWN = "started_at array<long>, ended_at array<long>, events array<long>, purchased array<boolean>, products array<array<string>>, reported array<boolean>"
 
@@ -60,6 +61,8 @@ def start_visit_reports(events: DataFrame, path: str, checkpoint: str, pause: in
     event.  With ``available_now`` the input ends with the run, and with it every visit.
     """
 
+    columns = pd.Index([field.split()[0] for field in REPORT.split(", ")])
+
     def reduce_events(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield visit_pieces(batch, pause)
@@ -69,7 +72,7 @@ def start_visit_reports(events: DataFrame, path: str, checkpoint: str, pause: in
         visits = list(known)
         if not state.hasTimedOut:
             for piece in pieces:
-                new = [(*row[1:5], list(row[5]), False) for row in piece.itertuples(index=False, name=None)]
+                new = [(*[visit[name] for name in VISIT[:-1]], list(visit["products"]), False) for visit in piece["visit"]]
                 visits = join_visits(visits + new, pause)
         now = state.getCurrentProcessingTimeMs() // 1000
         ended = lambda visit: available_now or visit[1] + pause < now
@@ -81,7 +84,8 @@ def start_visit_reports(events: DataFrame, path: str, checkpoint: str, pause: in
         still_open = [visit[1] for visit in current if not visit[5]]
         if still_open:
             state.setTimeoutDuration(max(1, min(still_open) + pause + 1 - now) * 1000)
-        yield pd.DataFrame(rows, columns=[field.split()[0] for field in REPORT.split(", ")])
+        # Most devices report one row, which is built faster without a type for each column.
+        yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     def store(reports: DataFrame, batch_id: int) -> None:
         rows = reports.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -90,6 +94,8 @@ def start_visit_reports(events: DataFrame, path: str, checkpoint: str, pause: in
     bought = F.coalesce(F.col("collection") == PURCHASE, F.lit(False)).alias("purchased")
     known = events.where(F.col("device_id").isNotNull() & F.col("time_stamp").isNotNull())
     pieces = known.select("device_id", event_time().alias("moment"), "product_id", bought).mapInPandas(reduce_events, PIECE)
+    # Every column is converted to pandas once per device, so a piece travels as one column.
+    pieces = pieces.select("device_id", F.struct(*VISIT).alias("visit"))
     reports = pieces.groupBy("device_id").applyInPandasWithState(report, REPORT, KNOWN, "update", GroupStateTimeout.ProcessingTimeTimeout)
     writer = reports.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
     if not available_now:

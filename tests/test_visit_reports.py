@@ -1,5 +1,6 @@
 """Visits reported by a stream: any order and cut of the events, restarts, and reports while the stream runs."""
 
+import re
 import time
 
 import pytest
@@ -43,6 +44,16 @@ def test_late_events_extend_and_join_reported_visits(spark, tmp_path):
     assert reported(spark, path)[("a", 10, 5000, 7, 3, True)] == 1
 
 
+def test_a_piece_reaches_its_device_as_one_column(spark, tmp_path):
+    log, path = str(tmp_path / "log"), str(tmp_path / "visits")
+    add_file(spark, log, [("a", 5, None, None), ("a", 5, None, None), ("b", 5, "", "x"), (None, 5, "p", "x"), ("c", None, "p", "x")])
+    query = start_visit_reports(stream_of(spark, log), path, str(tmp_path / "checkpoint"), 20, True)
+    query.awaitTermination()
+    assert reported(spark, path) == as_multiset([("a", 5, 5, 2, 0, False), ("b", 5, 5, 1, 1, False)])
+    plan = re.sub(r"#\d+L?", "", query._jsq.explainInternal(False))
+    assert "FlatMapGroupsInPandasWithState report(device_id, visit)" in plan
+
+
 def test_a_running_stream_reports_a_visit_after_its_pause(spark, tmp_path):
     log, path = str(tmp_path / "log"), str(tmp_path / "visits")
     now = int(time.time())
