Reloads decode the log once and label each fact once

Symptom: reload_with_new_rules read and decoded the broker log anew for each load, and ran the agent rules twice over every event.
Evidence: it read 2,487,085 rows for 572,011 rows out on 0.05 GB, with 1,530 JVM CPU seconds a GB; naming a log scanned it once more, and the range shuffle before the write ran all labelling again for its sample.
Fix: loads within one block share the decoded records, the log's name comes from them, and the agent rules run after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1351 -> 1063 s, shuffle 2.44 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 7.46 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 176 -> 210 MB; at 6 GB of input CPU 5664 -> 4034 s, shuffle 14.63 -> 13.71 GB, spill 0.00 -> 0.00 GB, read 36.98 -> 44.78 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 1254 -> 1029 s, shuffle 2.43 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 7.44 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 176 -> 210 MB.

@@ -28,7 +28,7 @@ from clickstar.sinks.warehouse import JdbcWarehouse, ParquetWarehouse, register_
 from clickstar.sources.broker import RECORD_COLUMNS, read_event_stream
 from clickstar.sources.tables import read_or_empty, read_table
 from clickstar.streaming import live, visit_reports
-from clickstar.streaming.star_load import StarLoader, load_batch, start_star_load, stream_name_for
+from clickstar.streaming.star_load import StarLoader, decoded_once, load_batch, start_star_load, stream_name_for
 
 
 class InjectedStop(RuntimeError):
@@ -102,8 +102,9 @@ def reload_with_new_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame
     work = new_work_dir(spark, "reload")
     warehouse = seeded_warehouse(spark, tables_dir, work)
     rules, catalog = jobs.agent_rules(spark, tables_dir), jobs.tld_catalog(spark, tables_dir)
-    for version in (rules, rules.preceded_by("browser", CLIENT_LABELS)):
-        load_batch(warehouse, jobs.broker_log(spark, tables_dir), version, catalog)
+    with decoded_once(jobs.broker_log(spark, tables_dir)) as log:
+        for version in (rules, rules.preceded_by("browser", CLIENT_LABELS)):
+            load_batch(warehouse, log, version, catalog)
     return warehouse.facts()
 
 

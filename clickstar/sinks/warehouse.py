@@ -195,15 +195,21 @@ class ParquetWarehouse:
         rows.select(*DIMENSIONS[name][2].fieldNames()).write.mode("overwrite").parquet(self.path(table))
         self._made |= self._folders(table) - earlier
 
+    def clustered_by_day(self, rows: DataFrame) -> DataFrame:
+        """Range-partition rows by (date_key, product_id), for a write that spans many days.
+
+        Without it every task would write a small file into every day it holds;
+        with it each day's rows land in a few tasks and adaptive execution sizes
+        the files.  A busy day is split by product, and a per-row position breaks
+        ties, so even one product with a third of the rows is spread over many tasks.
+        """
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        return numbered.repartitionByRange("date_key", "product_id", "_row").drop("_row")
+
     def write_facts(self, facts: DataFrame, load_id: str, cluster_by_day: bool = False) -> None:
         """Write one load's facts, replacing that load's earlier files if any.
 
-        ``cluster_by_day`` range-partitions the rows by (date_key, product_id) first.
-        A backfill spans many days, and without it every task would write a
-        small file into every day it holds; with it each day's rows land in a
-        few tasks and adaptive execution sizes the files.  A busy day is split
-        by product, and a per-row position breaks ties, so even one product with
-        a third of the rows is spread over many tasks.  A micro-batch
+        ``cluster_by_day`` clusters the rows first (``clustered_by_day``).  A micro-batch
         covers a day or two and is written as it is.
 
         Days that were rewritten since they took this load in keep their facts.
@@ -214,11 +220,7 @@ class ParquetWarehouse:
         if closed:
             rows = rows.where(~day_name().isin(closed))
         if cluster_by_day:
-            rows = (
-                rows.withColumn("_row", F.monotonically_increasing_id())
-                .repartitionByRange("date_key", "product_id", "_row")
-                .drop("_row")
-            )
+            rows = self.clustered_by_day(rows)
         self._write_fact_files(rows.withColumn(LOAD_ID, F.concat(self._day_version(), F.lit(load_id))), load_id)
 
     def _write_fact_files(self, rows: DataFrame, load_id: str) -> None:
@@ -379,6 +381,10 @@ class JdbcWarehouse:
         with transaction(self.spark, self.url, self.properties) as run:
             run(f"DROP TABLE {incoming}")
 
+    def clustered_by_day(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are; the database places them itself."""
+        return rows
+
     def write_facts(self, facts: DataFrame, load_id: str, cluster_by_day: bool = False) -> None:
         self._replace_load("fact_event", facts.select(*FACT_COLUMNS), load_id)
 

@@ -17,13 +17,16 @@ overwrites earlier facts.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.functions.agents import AgentRules
+from clickstar.functions.times import date_key_of
 from clickstar.operators import dims as dim_ops
 from clickstar.operators.decode import ACCEPTED, RAW_TEXT, accepted_events, parse_records, rejected_records
 from clickstar.operators.enrich import DomainCatalog, agent_labels, enrich_tld, enrich_user_agent
@@ -38,8 +41,38 @@ def stream_name_for(checkpoint: str) -> str:
     return "s" + hashlib.sha256(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
+@dataclass(frozen=True)
+class DecodedRecords:
+    """One row per broker record: its position and time, its decoded fields, and the raw text of a rejected one."""
+
+    rows: DataFrame
+
+
+@contextmanager
+def decoded_once(records: DataFrame | DecodedRecords) -> Iterator[DecodedRecords]:
+    """Decode a bounded set of broker records for all loads within the block, and keep the rows until it ends."""
+    if isinstance(records, DecodedRecords):
+        yield records  # the block that decoded them also releases them
+        return
+    # Keep only what the writes need: raw text for rejected records, the
+    # decoded fields for accepted ones.
+    rows = parse_records(records).select(
+        "partition",
+        "offset",
+        "timestamp",
+        F.when(~F.col(ACCEPTED), F.col(RAW_TEXT)).alias(RAW_TEXT),
+        *EVENT_FIELDS,
+        ACCEPTED,
+    )
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield DecodedRecords(rows)
+    finally:
+        rows.unpersist()
+
+
 class StarLoader:
-    """Loads one bounded DataFrame of broker records into a warehouse."""
+    """Loads one bounded set of broker records into a warehouse."""
 
     def __init__(
         self,
@@ -104,37 +137,33 @@ class StarLoader:
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         self.load(records, batch_id)
 
-    def load(self, records: DataFrame, batch_id: int) -> None:
-        # Keep only what the writes need: raw text for rejected records, the
-        # decoded fields for accepted ones.
-        parsed = parse_records(records).select(
-            "partition",
-            "offset",
-            "timestamp",
-            F.when(~F.col(ACCEPTED), F.col(RAW_TEXT)).alias(RAW_TEXT),
-            *EVENT_FIELDS,
-            ACCEPTED,
-        )
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        labels = None
+    def load(self, records: DataFrame | DecodedRecords, batch_id: int) -> None:
+        with decoded_once(records) as decoded:
+            self._load(decoded.rows, batch_id)
+
+    def _load(self, parsed: DataFrame, batch_id: int) -> None:
+        load_id = self.load_id(batch_id)
+        events = accepted_events(parsed)
+        if not self.dimensions_only:
+            self.warehouse.write_quarantine(rejected_records(parsed), load_id)
+        # The batch's distinct agents, labelled once, feed the agent dimensions.
+        labels = agent_labels(events, self.rules).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            load_id = self.load_id(batch_id)
-            events = accepted_events(parsed)
-            if not self.dimensions_only:
-                self.warehouse.write_quarantine(rejected_records(parsed), load_id)
-            # The batch's distinct agents, labelled once, feed the agent dimensions.
-            labels = agent_labels(events, self.rules).persist(StorageLevel.MEMORY_AND_DISK)
             self._append_dimensions(events, labels)
             if self.after_dimensions is not None:
                 self.after_dimensions(batch_id)
             if not self.dimensions_only:
-                with_agents = enrich_user_agent(events, self.rules)
-                enriched = enrich_tld(with_agents, self.catalog)
-                self.warehouse.write_facts(fact_event(enriched), load_id, self.cluster_by_day)
+                self.warehouse.write_facts(self._facts(events), load_id)
         finally:
-            if labels is not None:
-                labels.unpersist()
-            parsed.unpersist()
+            labels.unpersist()
+
+    def _facts(self, events: DataFrame) -> DataFrame:
+        """The facts of a batch, clustered for the warehouse if asked for."""
+        located = enrich_tld(events, self.catalog)
+        if self.cluster_by_day:
+            # Spark runs what lies below this step twice, first for a sample, so the agent rules come after it.
+            located = self.warehouse.clustered_by_day(located.withColumn("date_key", date_key_of("local_time")))
+        return fact_event(enrich_user_agent(located, self.rules))
 
 
 def log_name(records: DataFrame) -> str:
@@ -144,7 +173,7 @@ def log_name(records: DataFrame) -> str:
     return f"log-{n:x}-{int(total) % 2**64:016x}"
 
 
-def load_batch(warehouse, records: DataFrame, rules: AgentRules, catalog: DataFrame) -> None:
+def load_batch(warehouse, records: DataFrame | DecodedRecords, rules: AgentRules, catalog: DataFrame) -> None:
     """Backfill: load a bounded set of records as one load, named after the records.
 
     Loading the same log again doubles nothing: its facts take the place of the
@@ -153,7 +182,8 @@ def load_batch(warehouse, records: DataFrame, rules: AgentRules, catalog: DataFr
     too large for that is better loaded by ``start_star_load`` over the stored
     records with ``available_now=True``, which cuts it into bounded batches.
     """
-    StarLoader(warehouse, rules, catalog, log_name(records), cluster_by_day=True).load(records, 0)
+    with decoded_once(records) as decoded:
+        StarLoader(warehouse, rules, catalog, log_name(decoded.rows), cluster_by_day=True).load(decoded, 0)
 
 
 def start_star_load(

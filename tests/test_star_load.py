@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstar.functions.agents import AgentRules
+from clickstar.operators.decode import parse_records
 from clickstar.plans import jobs, load_jobs
 from clickstar.schema import FACT_SCHEMA
 from clickstar.sinks.warehouse import JdbcWarehouse, ParquetWarehouse
 from clickstar.sources.broker import read_broker_log, read_event_stream
 from clickstar.sources.jdbc import write_jdbc
 from clickstar.sources.tables import read_table, table_path
+from clickstar.streaming import star_load
 from clickstar.streaming.star_load import StarLoader, load_batch, start_star_load, stream_name_for
 from tests.compare import as_multiset, data_dir
 
@@ -101,6 +103,29 @@ def test_batch_load_twice_changes_nothing(spark, tables, batch_result):
     assert snapshot(warehouse) == before
 
 
+def test_a_reload_decodes_the_log_once(spark, tables, monkeypatch):
+    decoded = []
+    monkeypatch.setattr(star_load, "parse_records", lambda records: decoded.append(records) or parse_records(records))
+    load_jobs.reload_with_new_rules_job(spark, tables)
+    assert len(decoded) == 1
+
+
+def test_decoded_records_name_their_log_as_the_log_itself(spark, tables):
+    log = read_broker_log(spark, table_path(tables, "event_log"))
+    for records in (log, log.unionByName(log), log.where("false")):
+        with star_load.decoded_once(records) as decoded:
+            assert star_load.log_name(decoded.rows) == star_load.log_name(records)
+
+
+def test_agent_rules_run_after_the_facts_are_clustered(spark, tables, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(ParquetWarehouse, "write_facts", lambda self, facts, *args: written.append(facts))
+    rules, catalog = lookups(spark, tables)
+    load_batch(ParquetWarehouse(spark, str(tmp_path)), read_broker_log(spark, table_path(tables, "event_log")), rules, catalog)
+    above, below = written[0]._jdf.queryExecution().executedPlan().toString().split("Exchange rangepartitioning", 1)
+    assert "_browser_rule" in above and "_browser_rule" not in below
+
+
 def test_batch_loads_of_different_logs_add_up(spark, tables, batch_result, tmp_path):
     warehouse = new_warehouse(spark, tables, str(tmp_path / "wh"))
     rules, catalog = lookups(spark, tables)
