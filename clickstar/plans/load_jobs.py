@@ -170,8 +170,9 @@ def replay_micro_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     loader = StarLoader(warehouse, rules, catalog, stream_name_for(checkpoint))
 
     def load_and_replay(records: DataFrame, batch_id: int) -> None:
-        loader.load(records, batch_id)
-        loader.load(records, batch_id)
+        with decoded_once(records) as decoded:
+            loader.load(decoded, batch_id)
+            loader.load(decoded, batch_id)
 
     writer = log_stream(spark, tables_dir).writeStream.foreachBatch(load_and_replay)
     _run(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

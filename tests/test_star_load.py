@@ -110,6 +110,13 @@ def test_a_reload_decodes_the_log_once(spark, tables, monkeypatch):
     assert len(decoded) == 1
 
 
+def test_a_replay_decodes_its_batch_once(spark, tables, monkeypatch):
+    decoded = []
+    monkeypatch.setattr(star_load, "parse_records", lambda records: decoded.append(records) or parse_records(records))
+    load_jobs.replay_micro_batch_job(spark, tables)
+    assert len(decoded) == 1
+
+
 def test_decoded_records_name_their_log_as_the_log_itself(spark, tables):
     log = read_broker_log(spark, table_path(tables, "event_log"))
     for records in (log, log.unionByName(log), log.where("false")):
